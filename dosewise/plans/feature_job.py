@@ -24,10 +24,12 @@ from dosewise.operators import features as feature_ops
 from dosewise.operators.joins import broadcast_if_small
 from dosewise.operators.profile import describe_columns_by_year
 from dosewise.session import job_folder
-from dosewise.sources.claims import is_claim_part, parse_claims, part_inventory
+from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, part_inventory
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
-from dosewise.sources.tables import ClaimSources, VersionedTable, write_table, write_years
+from dosewise.sources.tables import (
+    ClaimSources, VersionedTable, append_new_keys, write_table, write_years,
+)
 
 STAGE_OPIOID = "opioid_fill"
 STAGE_REJECTED = "rejected"
@@ -49,14 +51,24 @@ class FeatureJobResult:
 
     @property
     def opioid_fills(self) -> DataFrame:
+        """Stage one: opioid fills in parsed-column order, read per load year."""
         stage = self.read("claims_stage").where(F.col("kind") == STAGE_OPIOID)
-        return stage.drop("kind", "line", "field_count", "expected_count")
+        rest = [c for c in stage.columns if c not in
+                ("kind", "line", "field_count", "expected_count", *LEAD_COLUMNS)]
+        return stage.select(*LEAD_COLUMNS, *rest)
 
     @property
     def quarantine(self) -> DataFrame:
         stage = self.read("claims_stage").where(F.col("kind") == STAGE_REJECTED)
         return stage.select("claim_year", "part_file", "line", "field_count", "expected_count")
 
+    @property
+    def converted(self) -> DataFrame:
+        """Stage two: converted fills, stored per load year."""
+        stored = self.read("converted")
+        rest = [c for c in stored.columns if c not in dose_ops.CONVERTED_COLUMNS]
+        return stored.select(*dose_ops.CONVERTED_COLUMNS, *rest)
+
     @property
     def doses(self) -> DataFrame:
         return VersionedTable(self.spark, self.path("doses")).read()
@@ -131,7 +143,7 @@ def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
     old_lines = sources.unmatched_ndc_ledger
     ledger.write(updated_ledger(old_lines, result.read("unmatched_codes")))
 
-    converted = result.read("converted")
+    converted = result.converted
     write_table(describe_columns_by_year(converted, DESCRIBED_DOSE_COLUMNS),
                 result.path("converted_profile"))
 
@@ -199,7 +211,7 @@ def opioid_fills_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted_fills_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_job(spark, data_dir).read("converted")
+    return feature_job(spark, data_dir).converted
 
 
 def doses_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +248,10 @@ def part_inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opioid_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return opioid_code_list(ClaimSources(spark, data_dir).ndc_code_file)
+
+
+def resume_dose_features(spark: SparkSession, doses: DataFrame, path: str) -> DataFrame:
+    """Dose features that resume after a stop: only patients not yet stored at
+    ``path`` are computed into the table and appended; stored patients keep
+    their stored values, and a rerun appends nothing."""
+    return append_new_keys(spark, feature_ops.dose_features(doses), path, "pat_id")
