@@ -13,6 +13,9 @@ Stages, each stored so that the next reads a table rather than a long lineage:
 
 from __future__ import annotations
 
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,8 @@ from dosewise.sources.tables import (
     ClaimSources, VersionedTable, append_new_keys, write_table, write_years,
 )
 
+log = logging.getLogger(__name__)
+
 STAGE_OPIOID = "opioid_fill"
 STAGE_REJECTED = "rejected"
 DESCRIBED_DOSE_COLUMNS = ("dayssup", "numerator_value", "mme_conversion_factor", "MME")
@@ -118,47 +123,62 @@ def updated_ledger(old_lines: DataFrame, unmatched: DataFrame) -> DataFrame:
             .agg(F.max("old").alias("from_ledger")))
 
 
+@contextmanager
+def _timed(step: str):
+    start = time.perf_counter()
+    yield
+    log.info("feature job: %s took %.1f s", step, time.perf_counter() - start)
+
+
 def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
                     years: list[int] | None = None) -> FeatureJobResult:
     """Run every stage of the feature job and store its tables under ``out_dir``."""
     result = FeatureJobResult(spark, out_dir.rstrip("/"))
-    layouts = Layouts.from_headers(sources.claim_headers)
-
-    (stage_claims(sources, layouts, years).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "claim_year").parquet(result.path("claims_stage")))
-
-    write_table(part_file_checks(sources, result.quarantine), result.path("part_checks"))
-    totals = result.read("part_checks").agg(
-        F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected")).collect()[0]
+    with _timed("layouts"):
+        layouts = Layouts.from_headers(sources.claim_headers)
+
+    with _timed("claim scan"):
+        (stage_claims(sources, layouts, years).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("kind", "claim_year").parquet(result.path("claims_stage")))
+
+    with _timed("part checks"):
+        write_table(part_file_checks(sources, result.quarantine), result.path("part_checks"))
+        totals = result.read("part_checks").agg(
+            F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected")).collect()[0]
     if totals["lines"] and totals["lines"] == totals["rejected"]:
         raise RuntimeError("every claim line was rejected: check the year layouts")
 
     fills = result.opioid_fills
     strengths = sources.drug_strengths
-    write_years(dose_ops.mme_conversion(fills, strengths), result.path("converted"))
-    write_table(dose_ops.unmatched_codes(fills, strengths), result.path("unmatched_codes"))
-
-    ledger = VersionedTable(spark, result.path("code_ledger"))
-    old_lines = sources.unmatched_ndc_ledger
-    ledger.write(updated_ledger(old_lines, result.read("unmatched_codes")))
+    with _timed("mme conversion"):
+        write_years(dose_ops.mme_conversion(fills, strengths), result.path("converted"))
+    with _timed("unmatched codes and ledger"):
+        write_table(dose_ops.unmatched_codes(fills, strengths), result.path("unmatched_codes"))
+        ledger = VersionedTable(spark, result.path("code_ledger"))
+        ledger.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes")))
 
     converted = result.converted
-    write_table(describe_columns_by_year(converted, DESCRIBED_DOSE_COLUMNS),
-                result.path("converted_profile"))
+    with _timed("converted profile"):
+        write_table(describe_columns_by_year(converted, DESCRIBED_DOSE_COLUMNS),
+                    result.path("converted_profile"))
 
-    VersionedTable(spark, result.path("doses")).write(dose_ops.clean_doses(converted))
+    with _timed("doses"):
+        VersionedTable(spark, result.path("doses")).write(dose_ops.clean_doses(converted))
     doses = result.doses
-    write_table(feature_ops.dose_features(doses), result.path("dose_features"))
-    write_table(feature_ops.prescriber_features(doses), result.path("prescriber_features"))
+    with _timed("dose and prescriber features"):
+        write_table(feature_ops.dose_features(doses), result.path("dose_features"))
+        write_table(feature_ops.prescriber_features(doses), result.path("prescriber_features"))
 
     dose_f = result.read("dose_features")
     presc_f = result.read("prescriber_features")
-    write_table(feature_ops.merge_patient_features(dose_f, presc_f), result.path("patient_features"))
-    merged = result.read("patient_features")
-    write_table(feature_ops.with_placeholder_labels(merged), result.path("placeholder_labeled"))
-    write_table(feature_ops.feature_merge_report(dose_f, presc_f, merged),
-                result.path("merge_report"))
+    with _timed("merge"):
+        write_table(feature_ops.merge_patient_features(dose_f, presc_f),
+                    result.path("patient_features"))
+        merged = result.read("patient_features")
+        write_table(feature_ops.with_placeholder_labels(merged), result.path("placeholder_labeled"))
+        write_table(feature_ops.feature_merge_report(dose_f, presc_f, merged),
+                    result.path("merge_report"))
     return result
 
 

@@ -1,22 +1,30 @@
 """Reference SQL of the claim queries, for checking the Spark jobs with DuckDB.
 
-Each ``.sql`` file beside this module states what one query returns over the
-raw input tables, registered as views under their table names.
+Each ``NAME.sql`` file beside this module states what the query ``NAME``
+returns over the raw input tables, registered as views under their table
+names. Steps shared by several queries live in ``_claim_steps.sql`` and are
+put in where a file says ``{{claim_steps}}``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+SHARED = {"{{claim_steps}}": "_claim_steps"}
+
 
 def read_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The complete SQL of one query, shared steps put in."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for marker, fragment in SHARED.items():
+        if marker in text:
+            text = text.replace(
+                marker, resources.files(__package__).joinpath(f"{fragment}.sql").read_text())
+    return text
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has one."""
-    out = {}
-    for entry in sorted(resources.files(__package__).iterdir()):
-        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    names = sorted(e.name[:-4] for e in resources.files(__package__).iterdir()
+                   if e.name.endswith(".sql") and not e.name.startswith("_"))
+    return {n: read_sql(n) for n in names}
