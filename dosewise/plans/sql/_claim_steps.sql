@@ -11,17 +11,21 @@ hdr AS (
 ),
 claim_part_lines AS (
   SELECT CAST(nullif(regexp_extract(part_file, 'claims_([0-9]{4})', 1), '') AS INTEGER) AS claim_year,
-         part_file, line, string_split(line, '|') AS f
+         part_file, line, string_split(line, '|') AS f, row_number() OVER () AS rid
   FROM claim_lines
   WHERE part_file LIKE '%.csv'
 ),
+-- Field names, in order, of years without a header file.
+fallback_layout AS (
+  SELECT ['pat_id', 'claimno', 'linenum', 'rectype', 'tos_flag', 'pos', 'conf_num', 'patstat', 'billtype', 'ndc', 'from_dt', 'to_dt', 'diag1', 'diag2', 'diag3', 'diag4', 'diag5', 'proc1', 'proc2', 'dayssup', 'qty', 'copay', 'pay_typ', 'prscbr_id', 'prscbr_gender', 'prscbr_yob', 'prscbr_zip3', 'specialty', 'pharm_blk', 'pharm_zip3'] AS names
+),
 laid AS (
-  SELECT l.claim_year, l.part_file, l.line, l.f,
-         coalesce(h.names, ['pat_id', 'claimno', 'linenum', 'rectype', 'tos_flag', 'pos', 'conf_num', 'patstat', 'billtype', 'ndc', 'from_dt', 'to_dt', 'diag1', 'diag2', 'diag3', 'diag4', 'diag5', 'proc1', 'proc2', 'dayssup', 'qty', 'copay', 'pay_typ', 'prscbr_id', 'prscbr_gender', 'prscbr_yob', 'prscbr_zip3', 'specialty', 'pharm_blk', 'pharm_zip3']) AS names
+  SELECT l.claim_year, l.part_file, l.line, l.f, l.rid,
+         coalesce(h.names, (SELECT names FROM fallback_layout)) AS names
   FROM claim_part_lines l LEFT JOIN hdr h ON l.claim_year = h.claim_year
 ),
 parsed AS (
-  SELECT claim_year, part_file, f, names,
+  SELECT claim_year, part_file, f, names, rid,
     nullif(f[list_position(names, 'pat_id')], '') AS pat_id,
     nullif(f[list_position(names, 'claimno')], '') AS claimno,
     nullif(f[list_position(names, 'linenum')], '') AS linenum,
@@ -131,4 +135,46 @@ patient_features AS (
          p.prscbr_last_2_years, p.prscrbr_last_180_days
   FROM dose_features d JOIN prescriber_features p
     ON d.pat_id = p.pat_id AND d.most_recent_date IS NOT DISTINCT FROM p.most_recent_date
+),
+-- Diagnosis events: a stripped, upper-cased diagnosis value matches a listed
+-- code when it fits the code's anchored pattern, each X standing for a digit.
+dx_patterns AS (
+  SELECT DISTINCT ICD_Code,
+         '^' || regexp_replace(regexp_replace(ICD_Code, '([\\.\[\]{}()*+?^$|\-])', '\\\1', 'g'),
+                               '[Xx]', '[0-9]', 'g') || '$' AS pattern,
+         -- Every match has the code's length and starts with the text before its first X.
+         length(ICD_Code) AS width, regexp_extract(ICD_Code, '^[^Xx]*') AS head
+  FROM diagnosis_codes WHERE ICD_Code IS NOT NULL
+),
+dx_values AS (
+  SELECT rid, unnest([diag1, diag2, diag3, diag4, diag5]) AS v, unnest([1, 2, 3, 4, 5]) AS pos
+  FROM parsed WHERE pat_id IS NOT NULL
+),
+dx_matched AS (
+  SELECT DISTINCT d.rid, d.pos, regexp_replace(d.v, '^\s+|\s+$', '', 'g') AS v
+  FROM dx_values d JOIN dx_patterns p
+    ON length(regexp_replace(d.v, '^\s+|\s+$', '', 'g')) = p.width
+   AND starts_with(upper(regexp_replace(d.v, '^\s+|\s+$', '', 'g')), p.head)
+   AND regexp_full_match(upper(regexp_replace(d.v, '^\s+|\s+$', '', 'g')), p.pattern)
+  WHERE d.v IS NOT NULL AND regexp_replace(d.v, '^\s+|\s+$', '', 'g') <> ''
+),
+diagnosis_events AS (
+  SELECT p.claim_year, p.pat_id, p.claimno,
+         CAST(try_strptime(p.from_dt, '%Y-%m-%d') AS DATE) AS service_date,
+         list(m.v ORDER BY m.pos) AS matched
+  FROM parsed p JOIN dx_matched m ON p.rid = m.rid
+  GROUP BY p.rid, p.claim_year, p.pat_id, p.claimno, p.from_dt
+),
+diagnosed_patients AS (
+  SELECT pat_id, matched_icd_codes, service_date, 1 AS oud_label FROM (
+    SELECT pat_id, array_to_string(matched, '|') AS matched_icd_codes, service_date,
+           row_number() OVER (PARTITION BY pat_id ORDER BY service_date NULLS LAST,
+                              array_to_string(matched, '|')) AS k
+    FROM diagnosis_events WHERE claim_year BETWEEN 2006 AND 2022)
+  WHERE k = 1
+),
+labeled AS (
+  SELECT f.*, CAST(coalesce(d.oud_label, 0) AS INTEGER) AS oud_label,
+         d.matched_icd_codes AS oud_icd_codes, d.service_date AS first_oud_date
+  FROM patient_features f LEFT JOIN diagnosed_patients d ON f.pat_id = d.pat_id
 )
