@@ -231,11 +231,13 @@ def opioid_fills_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted_fills_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_job(spark, data_dir).converted
+    """Converted fills: claim keys, strength, factor and MME."""
+    return feature_job(spark, data_dir).converted.select(*dose_ops.CONVERTED_COLUMNS)
 
 
 def doses_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_job(spark, data_dir).doses
+    """The doses table: converted fills with daily MME."""
+    return feature_job(spark, data_dir).doses.select(*dose_ops.DOSE_COLUMNS)
 
 
 def unmatched_codes_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first(df: DataFrame, cols: list[str]) -> DataFrame:
-    """The listed columns first, then the rest unchanged."""
-    return df.select(*cols, *[c for c in df.columns if c not in cols])
+    """Only the listed columns, in that order: the report's own layout."""
+    return df.select(*cols)
 
 
 def describe_dose_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def dose_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.random_sample(_features(spark, data_dir), 100, 42)
+    return _first(cohorts.random_sample(_features(spark, data_dir), 100, 42), ["pat_id"])
 
 
 def stratified_dose_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def high_risk_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.pattern_cohorts(_features(spark, data_dir), 10, 42)
+    return _first(cohorts.pattern_cohorts(_features(spark, data_dir), 10, 42), ["pattern", "pat_id"])
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
