@@ -31,6 +31,20 @@ KEY = "pat_id"
 SEED = 42
 VECTOR = "_x"
 WEIGHT = "_w"
+# Iterative fitters run one distributed pass per step; each pass costs a task
+# per partition, so training rows are packed into partitions of about this
+# many rows (a patient row holds six numbers and a label).
+ROWS_PER_FIT_PARTITION = 500_000
+
+
+def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """The rows in ``ceil(rows / rows_per_partition)`` partitions, never more than now.
+
+    Small training tables then run each optimizer pass as one task, and large
+    ones keep one task per ``rows_per_partition`` rows; nothing is shuffled.
+    """
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
 
 
 def assembler(columns: Sequence[str] = FEATURES, out: str = VECTOR) -> VectorAssembler:
@@ -112,6 +126,10 @@ class KernelSVM:
     reg: float = 0.01
     seed: int = SEED
     calibration_share: float = 0.2
+    # The hinge loss is not smooth, so quasi-Newton steps need many line-search
+    # passes; a relative tolerance of 1e-4 stops once the margin has settled.
+    max_iter: int = 100
+    tol: float = 1e-4
 
     def _features(self, df: DataFrame, gamma: float) -> DataFrame:
         rng = np.random.default_rng(self.seed)
@@ -138,12 +156,13 @@ class KernelSVM:
         part = F.pmod(seeded_hash(self.seed + 1, KEY), F.lit(1000)) < int(self.calibration_share * 1000)
         fit_rows, calib_rows = tr.where(~part), tr.where(part)
         svm = Pipeline(stages=[assembler(rff), LinearSVC(featuresCol=VECTOR, labelCol=LABEL,
-                                                          regParam=self.reg, maxIter=200)])
-        svm_model = svm.fit(fit_rows)
+                                                          regParam=self.reg, maxIter=self.max_iter,
+                                                          tol=self.tol)])
+        svm_model = svm.fit(sized_for_fit(fit_rows))
         margin = vector_to_array(F.col("rawPrediction"))[1]
         calib = svm_model.transform(calib_rows).select(margin.alias("m"), LABEL)
         platt = Pipeline(stages=[assembler(["m"]), LogisticRegression(
-            featuresCol=VECTOR, labelCol=LABEL, regParam=0.0)]).fit(calib)
+            featuresCol=VECTOR, labelCol=LABEL, regParam=0.0)]).fit(sized_for_fit(calib))
         te = svm_model.transform(self._features(test, gamma)).select(
             KEY, LABEL, margin.alias("m"))
         return scored_rows(platt.transform(te), name)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -37,6 +38,10 @@ LABEL = prepare.LABEL
 KEY = prepare.KEY
 FOLDS = 5
 SEED = 42
+# Independent fits (models of a suite, folds of a cross-validation, networks)
+# are submitted from this many driver threads at once, as CrossValidator's
+# ``parallelism`` does; each fit's own work is distributed by Spark.
+PARALLEL_FITS = 8
 
 # A fitter takes rows with a ``split`` column ('train' rows are fitted, 'test'
 # rows scored) and returns the scored test rows and the fitted model.
@@ -76,7 +81,7 @@ def logistic_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
     scaled = prepare.standard_scale(imputed)[0]
     weighted = _with_weight(scaled, prepare.weight_column(prepare.class_weights(scaled)))
     model = models.logistic("balanced", sum_weights=_sum_weights(weighted),
-                            weighted=True).fit(_train(weighted))
+                            weighted=True).fit(models.sized_for_fit(_train(weighted)))
     return models.scored_rows(model.transform(_test(weighted)), "logistic_balanced"), model
 
 
@@ -86,20 +91,20 @@ def logistic_plain(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
     capped = prepare.cap_outliers(imputed)[0]
     scaled = prepare.robust_scale(capped)[0]
     n = float(_train(scaled).count())
-    model = models.logistic("plain", sum_weights=n).fit(_train(scaled))
+    model = models.logistic("plain", sum_weights=n).fit(models.sized_for_fit(_train(scaled)))
     return models.scored_rows(model.transform(_test(scaled)), "logistic_plain"), model
 
 
 def forest_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
     imputed = prepare.impute_median(raw)[0]
     weighted = _with_weight(imputed, prepare.weight_column(prepare.class_weights(imputed)))
-    model = models.forest("balanced", weighted=True).fit(_train(weighted))
+    model = models.forest("balanced", weighted=True).fit(models.sized_for_fit(_train(weighted)))
     return models.scored_rows(model.transform(_test(weighted)), "forest_balanced"), model
 
 
 def forest_plain(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
     imputed = prepare.impute_median(raw)[0]
-    model = models.forest("plain").fit(_train(imputed))
+    model = models.forest("plain").fit(models.sized_for_fit(_train(imputed)))
     return models.scored_rows(model.transform(_test(imputed)), "forest_plain"), model
 
 
@@ -113,14 +118,14 @@ def weighted_boosting(raw: DataFrame, boost: float | None = None) -> tuple[DataF
         boost = float(row[0][0]) if row and row[0][0] is not None else 1.0
     weight = F.when(F.col(LABEL) == 1, F.lit(boost)).otherwise(F.lit(1.0))
     weighted = _with_weight(imputed, weight)
-    model = models.boosting("weighted", weighted=True).fit(_train(weighted))
+    model = models.boosting("weighted", weighted=True).fit(models.sized_for_fit(_train(weighted)))
     return models.scored_rows(model.transform(_test(weighted)), "weighted_boosting"), model
 
 
 def default_boosting(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
     imputed = prepare.impute_median(raw)[0]
     capped = prepare.cap_outliers(imputed)[0]
-    model = models.boosting("default").fit(_train(capped))
+    model = models.boosting("default").fit(models.sized_for_fit(_train(capped)))
     return models.scored_rows(model.transform(_test(capped)), "boosting"), model
 
 
@@ -157,17 +162,19 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
     """Per model and fold, the ROC AUC of a fit on the other folds; then fold-null
     rows with the mean and population std of the fold AUCs."""
     folded = prepare.stratified_folds(train_rows.drop("split"), k=k, seed=seed).cache()
-    parts = []
-    for name, fit in fitters.items():
-        for fold in range(k):
-            raw = folded.withColumn("split", F.when(F.col("fold") == fold, "test")
-                                    .otherwise("train")).drop("fold")
-            scored, _ = fit(raw)
-            parts.append(metrics.roc_auc(scored).select(
-                F.lit(name).alias("model"), F.lit(fold).alias("fold"), F.col("roc_auc").alias("auc")))
-    per_fold = _union(parts)
+
+    def fold_auc(name: str, fit: Fitter, fold: int) -> tuple:
+        raw = folded.withColumn("split", F.when(F.col("fold") == fold, "test")
+                                .otherwise("train")).drop("fold")
+        scored, _ = fit(raw)
+        row = metrics.roc_auc(scored).collect()
+        return (name, fold, row[0]["roc_auc"] if row else None)
+
+    calls = [lambda n=name, f=fit, i=fold: fold_auc(n, f, i)
+             for name, fit in fitters.items() for fold in range(k)]
+    results = _in_parallel(calls)
     spark = train_rows.sparkSession
-    per_fold = spark.createDataFrame(per_fold.collect(), per_fold.schema)
+    per_fold = spark.createDataFrame(results, "model string, fold int, auc double")
     folded.unpersist()
     summary = per_fold.groupBy("model").agg(F.avg("auc").alias("mean"),
                                             F.stddev_pop("auc").alias("std"))
@@ -178,6 +185,14 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
                                         F.lit(None).cast("double").alias("auc"), "mean", "std")))
 
 
+def _in_parallel(calls: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+    """Run independent fits from several driver threads; results keep call order."""
+    if len(calls) <= 1 or workers <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(workers, len(calls))) as pool:
+        return [f.result() for f in [pool.submit(c) for c in calls]]
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -209,8 +224,8 @@ def run_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     write_table(rows, result.path("split"))
     rows = result.read("split").cache()
     scored_parts, importances, coefs = [], [], []
-    for name, fit in fitters.items():
-        scored, model = fit(rows)
+    fits = _in_parallel([lambda f=fit: f(rows) for fit in fitters.values()])
+    for name, (scored, model) in zip(fitters, fits):
         scored_parts.append(scored)
         if model is not None:
             last = model.stages[-1]
@@ -271,37 +286,37 @@ def three_way_rows(labeled: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def train_in_rounds(spark: SparkSession, name: str, layers: Sequence[int], rows: DataFrame,
-                    history_path: str, rule: RoundRule = RoundRule(),
-                    wide: bool = False, best_model_path: str | None = None
-                    ) -> tuple[DataFrame, list[tuple]]:
+                    rule: RoundRule = RoundRule(), wide: bool = False,
+                    best_model_path: str | None = None
+                    ) -> tuple[DataFrame, list[tuple], list[tuple]]:
     """Train a network round by round, stopping after ``patience`` rounds without a
     lower validation loss, and score the test rows with the lowest-loss round.
     The model of the best validation AUC so far is saved at ``best_model_path``.
 
     Each round continues from the previous round's weights. After every round
-    the train and validation rows are scored and stored, so the training
-    history is computed once from stored scores. Returns the scored test rows
-    and ``(round, val_loss)`` per round.
+    the train and validation rows are scored and reduced to loss, ROC AUC,
+    precision and recall per split in one distributed pass; only those numbers
+    reach the driver. Returns the scored test rows, ``(round, val_loss)`` per
+    round and the history rows ``(model, round, split, metric, value)``.
     """
     cols = prepare.present_features(rows)
-    train = models.balanced_resample(_train(rows)).cache()
+    train = models.sized_for_fit(models.balanced_resample(_train(rows))).cache()
     fit_eval = rows.where(F.col("split").isin("train", "validation"))
     weights, model = None, None
     best_loss: tuple[float, int, PipelineModel | None] = (math.inf, 0, None)
     best_auc: tuple[float, int] = (-math.inf, 0)
     losses: list[tuple] = []
+    history: list[tuple] = []
     for r in range(1, rule.max_rounds + 1):
         model = models.network([len(cols), *layers[1:]], max_iter=rule.iterations_per_round,
                                initial_weights=weights, columns=cols).fit(train)
         weights = model.stages[-1].weights
-        scored_eval = _score_network(model, fit_eval, name, wide, train, cols)
-        (scored_eval.withColumn("round", F.lit(r)).write.mode("append")
-         .partitionBy("model").parquet(history_path))
-        val = spark.read.parquet(history_path).where(
-            (F.col("model") == name) & (F.col("round") == r) & (F.col("split") == "validation"))
-        stats = (metrics.log_loss(val).join(metrics.roc_auc(val), "model", "left")
-                 .select("loss", "roc_auc").collect()[0])
-        loss, auc = float(stats["loss"]), stats["roc_auc"]
+        scored_eval = _score_network(model, fit_eval, name, wide, train, cols).cache()
+        stats = metrics.grouped_metrics(scored_eval, ["model", "split"]).collect()
+        scored_eval.unpersist()
+        history += [(name, r, row["split"], row["metric"], row["value"]) for row in stats]
+        val = {row["metric"]: row["value"] for row in stats if row["split"] == "validation"}
+        loss, auc = float(val["loss"]), val.get("auc")
         losses.append((r, loss))
         if auc is not None and auc > best_auc[0]:
             best_auc = (auc, r)
@@ -314,7 +329,7 @@ def train_in_rounds(spark: SparkSession, name: str, layers: Sequence[int], rows:
     final = best_loss[2] if best_loss[2] is not None else model
     test_scored = _score_network(final, _test(rows), name, wide, train, cols)
     train.unpersist()
-    return test_scored, losses
+    return test_scored, losses, history
 
 
 def _score_network(model: PipelineModel, rows: DataFrame, name: str, wide: bool,
@@ -326,7 +341,7 @@ def _score_network(model: PipelineModel, rows: DataFrame, name: str, wide: bool,
         return models.scored_rows(out, name).join(rows.select(KEY, "split"), KEY)
     logit_train = models.network_logit(model, train)
     wide_model = models.logistic("plain", [*cols, "_logit"],
-                                 sum_weights=float(logit_train.count())).fit(logit_train)
+                                 sum_weights=float(logit_train.count())).fit(models.sized_for_fit(logit_train))
     out = wide_model.transform(models.network_logit(model, rows))
     return models.scored_rows(out, name).join(rows.select(KEY, "split"), KEY)
 
@@ -337,24 +352,24 @@ def run_neural_suite(spark: SparkSession, labeled: DataFrame, out_dir: str,
     require_two_classes(labeled)
     write_table(three_way_rows(labeled), result.path("split"))
     rows = result.read("split").cache()
-    history_path = result.path("round_scores")
-    write_table(spark.createDataFrame(
-        [], f"{KEY} string, {LABEL} int, score double, predicted int, split string, "
-            "round int, model string"), history_path)
     specs = {"feedforward": (models.FEEDFORWARD_LAYERS, False),
              "wide_deep": (models.FEEDFORWARD_LAYERS, True),
              "embedded": (models.DEEPER_LAYERS, False)}
-    scored_parts, round_rows = [], []
-    for name, (layers, wide) in specs.items():
-        scored, losses = train_in_rounds(spark, name, layers, rows, history_path, rule, wide,
-                                         best_model_path=result.path(f"best_auc_model/{name}"))
+    runs = _in_parallel([
+        lambda n=name, l=layers, w=wide: train_in_rounds(
+            spark, n, l, rows, rule, w, best_model_path=result.path(f"best_auc_model/{n}"))
+        for name, (layers, wide) in specs.items()])
+    scored_parts, round_rows, history_rows = [], [], []
+    for name, (scored, losses, history) in zip(specs, runs):
         scored_parts.append(scored.drop("split"))
         best_round = min(losses, key=lambda x: (x[1], x[0]))[0]
         round_rows += [(name, r, loss, r == best_round) for r, loss in losses]
+        history_rows += history
     write_table(_union(scored_parts), result.path("scored"))
+    write_table(spark.createDataFrame(
+        history_rows, "model string, round int, split string, metric string, value double"),
+        result.path("history"))
     rounds = spark.createDataFrame(round_rows, "model string, round int, val_loss double, best boolean")
-    history = metrics.grouped_metrics(spark.read.parquet(history_path), ["model", "round", "split"])
-    write_table(history, result.path("history"))
     val_auc = (result.read("history").where((F.col("split") == "validation")
                                             & (F.col("metric") == "auc"))
                .select("model", "round", F.col("value").alias("val_auc")))
