@@ -13,6 +13,9 @@ from dosewise.operators import cohorts, prepare, profile
 from dosewise.operators.features import FEATURES
 from dosewise.plans.feature_job import feature_job
 from dosewise.plans.label_job import label_job
+from dosewise.sources import claims as claim_sources
+from dosewise.sources.layouts import Layouts
+from dosewise.sources.tables import ClaimSources
 
 CORRELATED = FEATURES + ("oud_label",)
 
@@ -160,3 +163,26 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.class_weights(prepare.stratified_split(_labeled(spark, data_dir)))
+
+
+def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, cases and prevalence in the train and test parts of the 80/20 split,
+    to confirm that the split kept the outcome's share."""
+    split = prepare.stratified_split(_labeled(spark, data_dir))
+    return profile.class_balance_by(split, "split")
+
+
+def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, claim parts, lines, bytes and wrong-width part lines per load-year folder."""
+    sources = ClaimSources(spark, data_dir)
+    inventory = claim_sources.part_inventory(sources.claim_lines,
+                                             Layouts.from_headers(sources.claim_headers))
+    return claim_sources.folder_inventory(inventory)
+
+
+def claim_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A first look at a new export: a few accepted claim lines as named fields."""
+    sources = ClaimSources(spark, data_dir)
+    parsed = claim_sources.parse_claims(sources.claim_lines,
+                                        Layouts.from_headers(sources.claim_headers))
+    return claim_sources.preview_claims(parsed, n)
