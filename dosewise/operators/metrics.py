@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions.numeric import four_decimals, mean_std_text
+from dosewise.operators.joins import broadcast_if_small
 
 THRESHOLD = 0.5
 LABEL = "oud_label"
 CRITERIA = ("sensitivity", "precision", "f1", "roc_auc")
+# Curve metrics take running sums over distinct scores in this many score
+# ranges per model; range edges are approximate quantiles of the distinct scores.
+SCORE_RANGES = 256
+RANGE_ACCURACY = 10_000
 SUMMARY_METRICS = ("accuracy", "sensitivity", "specificity", "precision", "f1", "roc_auc",
                    "average_precision")
 
@@ -53,19 +58,42 @@ def threshold_metrics(scored: DataFrame, threshold: float = THRESHOLD,
                     _safe(tn, tn + fp).alias("specificity"), prec.alias("precision"), f1.alias("f1"))
 
 
-def score_steps(scored: DataFrame, label: str = LABEL) -> DataFrame:
+def score_steps(scored: DataFrame, label: str = LABEL, ranges: int = SCORE_RANGES) -> DataFrame:
     """Per model and distinct score: class counts at the score and running counts
-    of rows scoring at or above it, plus the model's class totals."""
+    of rows scoring at or above it, plus the model's class totals.
+
+    Rows are first collapsed to one per distinct score (map-side). The distinct
+    scores of a model are then cut into about ``ranges`` ranges of similar size
+    at approximate quantiles, so running sums are taken in many small windows
+    instead of one window per model; each range starts from the counts of the
+    ranges above it, which come from a small table of per-range totals. Equal
+    scores always fall in one range, so ties stay one step.
+    """
     y = F.col(label)
     per_score = scored.groupBy("model", "score").agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
-    down = Window.partitionBy("model").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    cuts = [i / ranges for i in range(1, ranges)]
+    edges = per_score.groupBy("model").agg(
+        F.percentile_approx("score", cuts, RANGE_ACCURACY).alias("_edges"))
+    above = F.size(F.filter("_edges", lambda e: e > F.col("score")))
+    tagged = (per_score.join(broadcast_if_small(edges), "model", "inner")
+              .withColumn("_r", F.when(F.col("score").isNull(), F.lit(ranges)).otherwise(above))
+              .drop("_edges"))
+    totals = tagged.groupBy("model", "_r").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
+    before = Window.partitionBy("model").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("model")
-    return per_score.select(
-        "model", "score", "pos", "neg",
-        F.sum("pos").over(down).alias("cum_pos"), F.sum("neg").over(down).alias("cum_neg"),
-        F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"))
+    offsets = totals.select(
+        "model", "_r",
+        F.coalesce(F.sum("_rp").over(before), F.lit(0)).alias("_op"),
+        F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_on"),
+        F.sum("_rp").over(whole).alias("P"), F.sum("_rn").over(whole).alias("N"))
+    down = Window.partitionBy("model", "_r").orderBy(F.col("score").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (tagged.join(broadcast_if_small(offsets), ["model", "_r"], "inner")
+            .select("model", "score", "pos", "neg",
+                    (F.col("_op") + F.sum("pos").over(down)).alias("cum_pos"),
+                    (F.col("_on") + F.sum("neg").over(down)).alias("cum_neg"),
+                    "P", "N"))
 
 
 def roc_auc(scored: DataFrame, label: str = LABEL) -> DataFrame:

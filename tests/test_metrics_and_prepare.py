@@ -100,3 +100,14 @@ def test_fitted_steps_use_train_rows(spark):
     scaled, _ = prepare.standard_scale(out, ["x"])
     train = [r["x"] for r in scaled.where(F.col("split") == "train").collect()]
     assert sum(train) == pytest.approx(0.0)
+
+
+def test_running_counts_across_score_ranges(spark):
+    rows = _rows(5, 500, "a") + [("a", "z", 1, None)]
+    df = spark.createDataFrame(rows, SCORED)
+    for ranges in (1, 3, 64):
+        steps = metrics.score_steps(df, ranges=ranges).where("score IS NOT NULL").collect()
+        for r in steps:
+            at_or_above = [y for _, _, y, s in rows if s is not None and s >= r["score"]]
+            assert r["cum_pos"] == sum(at_or_above)
+            assert r["cum_neg"] == len(at_or_above) - sum(at_or_above)
