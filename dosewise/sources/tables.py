@@ -68,6 +68,38 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise
 
 
+def read_table(spark: SparkSession, path: str, schema: str | None = None,
+               columns: list[str] | None = None, fmt: str = "csv",
+               header: bool = True) -> DataFrame:
+    """Read a stored table: a headered CSV with a given schema (DDL text) or with
+    inferred types, or any other format; optionally only some columns.
+
+    Passing a schema avoids the extra pass that type inference makes over the
+    whole file, and a column subset is pruned at the scan.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", str(header).lower())
+        reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    elif schema:
+        reader = reader.schema(schema)
+    df = reader.load(path)
+    return df.select(*columns) if columns else df
+
+
+def load_or_build(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
+    """The table stored at ``path``; when nothing is stored there, ``build()`` makes
+    it, it is stored, and the stored copy is returned.
+
+    A second call reads the stored table and does not build again.
+    """
+    found = read_if_exists(spark, path, fmt)
+    if found is not None:
+        return found
+    write_table(build(), path, fmt)
+    return spark.read.format(fmt).load(path) if fmt != "csv" else read_table(spark, path)
+
+
 def write_years(df: DataFrame, path: str, year_col: str = "claim_year", fmt: str = "parquet") -> str:
     """Store one output per load year; only the years present in ``df`` are replaced."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
