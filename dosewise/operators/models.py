@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.functions.sampling import seeded_hash
+from dosewise.operators.ranking import seeded_ranks
 from dosewise.operators.features import FEATURES
 
 LABEL = "oud_label"
@@ -153,8 +153,16 @@ class KernelSVM:
             gamma = 1.0 / (len(self.columns) * (var or 1.0))
         rff = [f"_rff{k}" for k in range(self.components)]
         tr = self._features(train, gamma)
-        part = F.pmod(seeded_hash(self.seed + 1, KEY), F.lit(1000)) < int(self.calibration_share * 1000)
-        fit_rows, calib_rows = tr.where(~part), tr.where(part)
+        # Calibration rows: floor(share * c) seeded rows of each class of size c,
+        # so the margin fit keeps rows of both classes.
+        ranked = seeded_ranks(tr, KEY, [LABEL], self.seed + 1)
+        held = F.col("_rank") <= F.floor(F.lit(self.calibration_share) * F.col("_group_rows"))
+        ranked = ranked.withColumn("_held", held).drop("_rank", "_group_rows")
+        fit_rows = ranked.where(~F.col("_held")).drop("_held")
+        calib_rows = ranked.where(F.col("_held")).drop("_held")
+        if calib_rows.select(LABEL).distinct().limit(2).count() < 2:
+            # Too few rows to hold out both classes: calibrate on the fitting rows.
+            calib_rows = fit_rows
         svm = Pipeline(stages=[assembler(rff), LinearSVC(featuresCol=VECTOR, labelCol=LABEL,
                                                           regParam=self.reg, maxIter=self.max_iter,
                                                           tol=self.tol)])

@@ -217,7 +217,18 @@ class SuiteResult:
 
 def run_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str, Fitter],
                     out_dir: str, cross_validate: bool = True) -> SuiteResult:
-    """Fit each model on one stratified split, score the test rows and compare."""
+    """Fit each model on one stratified split, score the test rows and compare;
+    with ``cross_validate`` also add five-fold cross-validated AUCs."""
+    result = fit_split_suite(spark, labeled, fitters, out_dir)
+    if cross_validate:
+        add_cross_validation(result, fitters)
+    return result
+
+
+def fit_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str, Fitter],
+                    out_dir: str) -> SuiteResult:
+    """Fit each model on one stratified split, store the scored test rows, the
+    importances and coefficients, and a summary without cross-validation."""
     result = SuiteResult(spark, out_dir.rstrip("/"))
     require_two_classes(labeled)
     rows = split_rows(labeled)
@@ -235,14 +246,7 @@ def run_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
                 coefs += models.coefficients(model, name, prepare.present_features(rows))
     write_table(_union(scored_parts), result.path("scored"))
     scored = result.read("scored")
-    cv = None
-    if cross_validate:
-        write_table(cross_validated_auc(_train(rows), fitters), result.path("cv_auc"))
-        cv = result.read("cv_auc").where(F.col("fold").isNull())
-    order = list(fitters)
-    summary = metrics.model_summary(scored, cv)
-    write_table(summary, result.path("summary"))
-    write_table(metrics.best_models(result.read("summary"), order), result.path("best_models"))
+    _write_summary(result, list(fitters), None)
     write_table(metrics.screening_impact(scored), result.path("screening_impact"))
     write_table(metrics.classification_report(scored), result.path("classification_report"))
     write_table(_ranked(spark, importances, "importance", absolute=False),
@@ -253,6 +257,22 @@ def run_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     return result
 
 
+def add_cross_validation(result: SuiteResult, fitters: dict[str, Fitter]) -> SuiteResult:
+    """Cross-validate every model on the stored split's training rows and store the
+    fold AUCs, then the summary and best models with their mean and spread."""
+    rows = result.read("split").cache()
+    write_table(cross_validated_auc(_train(rows), fitters), result.path("cv_auc"))
+    rows.unpersist()
+    _write_summary(result, list(fitters), result.read("cv_auc").where(F.col("fold").isNull()))
+    return result
+
+
+def _write_summary(result: SuiteResult, order: list[str], cv: DataFrame | None) -> None:
+    summary = metrics.model_summary(result.read("scored"), cv)
+    write_table(summary, result.path("summary"))
+    write_table(metrics.best_models(result.read("summary"), order), result.path("best_models"))
+
+
 def _ranked(spark: SparkSession, rows: list[tuple], value: str, absolute: bool) -> DataFrame:
     """Rank features per model by descending value (or magnitude), ties by feature order."""
     data = []
@@ -385,23 +405,35 @@ def run_neural_suite(spark: SparkSession, labeled: DataFrame, out_dir: str,
 _RUNS: dict[tuple, SuiteResult] = {}
 
 
-def suite(spark: SparkSession, data_dir: str, name: str) -> SuiteResult:
-    """The stored tables of one suite for ``data_dir``, fitted once per session."""
+SPLIT_SUITES = {"weighted": WEIGHTED_SUITE, "baseline": BASELINE_SUITE}
+
+
+def suite(spark: SparkSession, data_dir: str, name: str,
+          cross_validate: bool = True) -> SuiteResult:
+    """The stored tables of one suite for ``data_dir``, fitted once per session.
+
+    Models are fitted once; asking for cross-validation later adds it to the
+    stored fits instead of fitting the models again.
+    """
     key = (spark.sparkContext.applicationId, data_dir, name)
     if key not in _RUNS:
         labeled = label_job(spark, data_dir).read("labeled")
         out = job_folder(spark, f"suite_{name}", data_dir)
-        if name == "weighted":
-            _RUNS[key] = run_split_suite(spark, labeled, WEIGHTED_SUITE, out)
-        elif name == "baseline":
-            _RUNS[key] = run_split_suite(spark, labeled, BASELINE_SUITE, out)
+        if name in SPLIT_SUITES:
+            _RUNS[key] = fit_split_suite(spark, labeled, SPLIT_SUITES[name], out)
         elif name == "neural":
             _RUNS[key] = run_neural_suite(spark, labeled, out)
         else:
             raise ValueError(f"unknown suite {name!r}")
+    if cross_validate and name in SPLIT_SUITES and key not in _VALIDATED:
+        add_cross_validation(_RUNS[key], SPLIT_SUITES[name])
+        _VALIDATED.add(key)
     return _RUNS[key]
 
 
+_VALIDATED: set[tuple] = set()
+
+
 # Query entry points: each takes a session and the folder of input tables.
 
 def _summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -421,7 +453,7 @@ def neural_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str, suite_name: str, *names: str) -> DataFrame:
-    return (suite(spark, data_dir, suite_name).read("scored")
+    return (suite(spark, data_dir, suite_name, cross_validate=False).read("scored")
             .where(F.col("model").isin(list(names)))
             .select("model", KEY, LABEL, "score", "predicted"))
 
@@ -477,10 +509,10 @@ def cross_validated_auc_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suite(spark, data_dir, "weighted").read("feature_importances").unionByName(
-        suite(spark, data_dir, "baseline").read("feature_importances"))
+    return suite(spark, data_dir, "weighted", False).read("feature_importances").unionByName(
+        suite(spark, data_dir, "baseline", False).read("feature_importances"))
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suite(spark, data_dir, "weighted").read("coefficients").unionByName(
-        suite(spark, data_dir, "baseline").read("coefficients"))
+    return suite(spark, data_dir, "weighted", False).read("coefficients").unionByName(
+        suite(spark, data_dir, "baseline", False).read("coefficients"))

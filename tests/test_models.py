@@ -38,3 +38,12 @@ def test_one_class_input_is_rejected(spark):
         assert "both classes" in str(err)
     else:
         raise AssertionError("one-class input was accepted")
+
+
+def test_kernel_svm_recovers_planted_signal(spark):
+    rows = _planted(spark, n=300, seed=7)
+    scored, _ = model_suites.kernel_svm(rows)
+    (auc,) = metrics.roc_auc(scored).collect()
+    assert auc["roc_auc"] > 0.9
+    got = scored.collect()
+    assert all(0.0 <= r["score"] <= 1.0 and r["predicted"] == int(r["score"] > 0.5) for r in got)
