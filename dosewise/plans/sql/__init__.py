@@ -1,4 +1,4 @@
-"""Reference SQL of the claim queries, for checking the Spark jobs with DuckDB.
+"""DuckDB SQL of the claim queries: what each query returns, for checking the Spark jobs.
 
 Each ``NAME.sql`` file beside this module states what the query ``NAME``
 returns over the raw input tables, registered as views under their table

@@ -1,4 +1,4 @@
-"""Every claim query with reference SQL returns what DuckDB computes from the
+"""Every claim query with DuckDB SQL returns what DuckDB computes from the
 same raw tables, on the small tables and on the tables with odd rows."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from dosewise.plans import feature_job, label_job, reports
+from dosewise.plans import feature_job, label_job, reports, stream_job
 from dosewise.plans.sql import oracle_queries
 from tests.conftest import as_bag, assert_same_rows
 
@@ -23,6 +23,7 @@ QUERIES = {
     "filter_opioid_claims": feature_job.opioid_fills_table,
     "mme_conversion": feature_job.converted_fills_table,
     "clean_doses": feature_job.doses_table,
+    "claim_stream_doses": stream_job.claim_stream_doses,
     "dose_features": feature_job.dose_features_table,
     "prescriber_features": feature_job.prescriber_features_table,
     "unmatched_codes": feature_job.unmatched_codes_table,
