@@ -15,7 +15,11 @@ SHARED = {"{{claim_steps}}": "_claim_steps"}
 
 def read_sql(name: str) -> str:
     """The complete SQL of one query, shared steps put in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return with_shared_steps(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+
+
+def with_shared_steps(text: str) -> str:
+    """SQL text with every shared-step marker replaced by the steps' SQL."""
     for marker, fragment in SHARED.items():
         if marker in text:
             text = text.replace(
