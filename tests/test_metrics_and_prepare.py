@@ -111,3 +111,33 @@ def test_running_counts_across_score_ranges(spark):
             at_or_above = [y for _, _, y, s in rows if s is not None and s >= r["score"]]
             assert r["cum_pos"] == sum(at_or_above)
             assert r["cum_neg"] == len(at_or_above) - sum(at_or_above)
+
+
+def test_fitted_statistics_match_numpy_on_the_small_tables(spark, small_dir):
+    import numpy as np
+
+    from dosewise.operators.features import FEATURES
+    from dosewise.plans import label_job
+
+    labeled = label_job.labeled_dataset_table(spark, small_dir)
+    split = prepare.stratified_split(labeled).select("pat_id", "oud_label", "split", *FEATURES)
+    pdf = split.toPandas()
+    train = pdf[pdf["split"] == "train"]
+    medians = {r["feature"]: r["median"] for r in prepare.impute_median(split)[1].collect()}
+    caps = {r["feature"]: r["cap"] for r in prepare.cap_outliers(split)[1].collect()}
+    scale = {r["feature"]: r for r in prepare.standard_scale(split)[1].collect()}
+    robust = {r["feature"]: r for r in prepare.robust_scale(split)[1].collect()}
+    for c in FEATURES:
+        values = train[c].dropna().astype(float).to_numpy()
+        assert medians[c] == pytest.approx(np.median(values))
+        assert caps[c] == pytest.approx(np.percentile(values, 99.5))
+        assert scale[c]["mean"] == pytest.approx(values.mean())
+        assert scale[c]["std"] == pytest.approx(values.std())
+        q1, q2, q3 = np.percentile(values, [25, 50, 75])
+        assert robust[c]["median"] == pytest.approx(q2)
+        assert robust[c]["iqr"] == pytest.approx(q3 - q1)
+    weights = {r["oud_label"]: r for r in prepare.class_weights(split).collect()}
+    n = len(train)
+    for label, r in weights.items():
+        c = int((train["oud_label"] == label).sum())
+        assert r["rows"] == c and r["weight"] == pytest.approx(n / (2 * c))
