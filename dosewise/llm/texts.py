@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Texts of one slice are handled together; longer texts make smaller slices.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 # Everything but ASCII digits, letters and non-ASCII bytes becomes a space; A-Z becomes a-z.
 ALPHANUMERIC = bytes(

@@ -7,7 +7,6 @@ While training, those probabilities come from models that did not see the row.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from dosewise.llm.texts import ALPHANUMERIC, as_bytes, slices
 
 # Labelled rows that training takes at most: those of the smallest hash of their doc_id.
-TRAINING_ROWS = 8000
-FEATURES = 1500
+TRAINING_ROWS = 6000
+FEATURES = 600
 FOLDS = 5
 LIMIT = 0.5
 
@@ -43,7 +42,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + penalty * weights
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        curve = (x * (p * (1 - p) + 1e-6).astype(x.dtype)[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -65,44 +64,61 @@ class Category:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def telling_features(docs: list[set[bytes]], y: np.ndarray, most: int) -> dict[bytes, int]:
-    """The ``most`` features whose presence departs furthest from the category's share."""
-    present, positive = Counter(), Counter()
-    for features, label in zip(docs, y):
-        present.update(features)
-        if label:
-            positive.update(features)
-    share = y.mean()
-    ranked = sorted((-(positive[f] - n * share) ** 2 / n, f) for f, n in present.items() if n >= 3)
-    return {f: i for i, (_, f) in enumerate(ranked[:most])}
-
-
-def fit_category(name: str, docs: list[set[bytes]], earlier: np.ndarray, y: np.ndarray) -> Category:
-    features = telling_features(docs, y, FEATURES)
-    x = np.zeros((len(docs), len(features) + earlier.shape[1]), np.float32)
-    for row, doc in enumerate(docs):
-        x[row, [features[f] for f in doc if f in features]] = 1
-    x[:, len(features):] = earlier
-    return Category(name, features, fit_logistic(x, y))
-
-
-def fit_chain(word_lists: list[list[bytes]], labels: dict[str, np.ndarray]) -> list[Category]:
-    """One classifier per category, in the order of ``labels``."""
-    docs = [{f for w in words for f in features_of(w)} for words in word_lists]
-    fold = np.arange(len(docs)) % FOLDS
-    chain, earlier = [], np.zeros((len(docs), 0))
+class FeatureTable:
+    """The features of all training texts by number, and each text as an array of numbers."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        numbers: dict[bytes, int] = {}
+        of_word: dict[bytes, np.ndarray] = {}
+        self.docs = []
+        for text in texts:
+            parts = [np.empty(0, np.int32)]
+            for word in text.split():
+                if word not in of_word:
+                    of_word[word] = np.array([numbers.setdefault(f, len(numbers)) for f in features_of(word)], np.int32)
+                parts.append(of_word[word])
+            self.docs.append(np.unique(np.concatenate(parts)))
+        self.names = list(numbers)
+
+    def telling(self, rows: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` features whose presence departs furthest from the category's share."""
+        def count(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(np.concatenate([np.empty(0, np.int32), *(self.docs[i] for i in chosen)]).astype(np.int64), minlength=len(self.names))
+
+        present, positive = count(rows), count(rows[y > 0])
+        strength = np.where(present >= 3, (positive - present * y.mean()) ** 2 / np.maximum(present, 1), 0)
+        best = np.argsort(-strength, kind="stable")[:most]
+        return np.sort(best[strength[best] > 0])
+
+
+def fit_category(name: str, table: FeatureTable, rows: np.ndarray, earlier: np.ndarray, y: np.ndarray) -> Category:
+    """Fits one link of the chain on the given rows; ``earlier`` and ``y`` are theirs."""
+    chosen = table.telling(rows, y, FEATURES)
+    x = np.zeros((len(rows), len(chosen) + earlier.shape[1]), np.float32)
+    for row, doc in enumerate(rows):
+        x[row, :len(chosen)] = np.isin(chosen, table.docs[doc])
+    x[:, len(chosen):] = earlier
+    return Category(name, {table.names[f]: i for i, f in enumerate(chosen)}, fit_logistic(x, y))
+
+
+def fit_chain(texts: list[bytes], labels: dict[str, np.ndarray]) -> list[Category]:
+    """One classifier per category, in the order of ``labels``; a text is its words."""
+    table = FeatureTable(texts)
+    everyone = np.arange(len(texts))
+    chain, earlier = [], np.zeros((len(texts), 0))
     for name, y in labels.items():
-        chain.append(fit_category(name, docs, earlier, y))
+        chain.append(fit_category(name, table, everyone, earlier, y))
         if len(chain) == len(labels):
             break
-        unseen = np.zeros(len(docs))
-        for k in range(FOLDS):
-            rows = np.flatnonzero(fold != k)
+        unseen = np.zeros(len(texts))
+        for fold in range(FOLDS):
+            rows = everyone[everyone % FOLDS != fold]
             if not len(rows):
                 continue
-            model = fit_category(name, [docs[i] for i in rows], earlier[rows], y[rows])
-            for i in np.flatnonzero(fold == k):
-                unseen[i] = model.score([model.features[f] for f in docs[i] if f in model.features], earlier[i])
+            model = fit_category(name, table, rows, earlier[rows], y[rows])
+            for i in everyone[fold::FOLDS]:
+                names = (table.names[f] for f in table.docs[i])
+                unseen[i] = model.score([model.features[f] for f in names if f in model.features], earlier[i])
         earlier = np.hstack([earlier, unseen[:, None]])
     return chain
 
@@ -118,17 +134,17 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str], most_r
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lists = [sorted(set((t or b"").translate(ALPHANUMERIC).split())) for t in as_bytes(batch)]
+            distinct = [b" ".join(sorted(set((t or b"").translate(ALPHANUMERIC).split()))) for t in as_bytes(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(lists, pa.list_(pa.binary()))], ["doc_id", "words"])
+                [batch.column("doc_id").cast(pa.int64()), pa.array(distinct, pa.binary())], ["doc_id", "words"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-            .mapInArrow(words, "doc_id long, words array<binary>").join(sample, "doc_id").collect())
+            .mapInArrow(words, "doc_id long, words binary").join(sample, "doc_id").collect())
     rows.sort(key=lambda r: r["doc_id"])
     targets = {name: np.array([r[f"_{i}"] for r in rows], float) for i, name in enumerate(categories)}
     if not rows:
         raise ValueError("no document has a label to learn from")
-    return fit_chain([[bytes(w) for w in r["words"]] for r in rows], targets)
+    return fit_chain([bytes(r["words"]) for r in rows], targets)
 
 
 def score_toxicity(docs: DataFrame, chain: list[Category], limit: float = LIMIT) -> DataFrame:
