@@ -33,6 +33,9 @@ FEATURES = (
     "prscbr_last_2_years", "prscrbr_last_180_days",
 )
 
+# Doses are summed as decimals, so that the order of the rows never changes a sum.
+EXACT_DOSE = "decimal(28,18)"
+
 SHORT_DAYS = 180
 YEAR_DAYS = 365
 TWO_YEAR_DAYS = 730
@@ -48,7 +51,7 @@ def dose_features(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
     nowhere; a patient without a valid date has a null anchor and zero sums.
     """
     rows = (doses.where(F.col("pat_id").isNotNull() & (F.col("daily_MME") <= max_daily))
-            .select("pat_id", iso_date("to_dt").alias("d"), "MME",
+            .select("pat_id", iso_date("to_dt").alias("d"), F.col("MME").cast(EXACT_DOSE).alias("MME"),
                     (F.col("daily_MME") > high_daily).alias("high")))
     per_day = rows.groupBy("pat_id", "d").agg(
         F.sum("MME").alias("mme"), F.count_if("high").alias("high"))
@@ -58,9 +61,9 @@ def dose_features(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
     two_years = d > F.date_sub(a, TWO_YEAR_DAYS)
     before_year = d < F.date_sub(a, YEAR_DAYS)
     return anchored.groupBy("pat_id", "a").agg(
-        F.coalesce(F.sum(F.when(last_year, F.col("mme"))), F.lit(0.0)).alias("MME_last_365_days"),
-        F.coalesce(F.sum(F.when(two_years, F.col("mme"))), F.lit(0.0)).alias("MME_last_2_years"),
-        F.coalesce(F.sum(F.when(before_year, F.col("mme"))), F.lit(0.0)).alias("MME_prior_1_year"),
+        F.coalesce(F.sum(F.when(last_year, F.col("mme"))), F.lit(0)).cast("double").alias("MME_last_365_days"),
+        F.coalesce(F.sum(F.when(two_years, F.col("mme"))), F.lit(0)).cast("double").alias("MME_last_2_years"),
+        F.coalesce(F.sum(F.when(before_year, F.col("mme"))), F.lit(0)).cast("double").alias("MME_prior_1_year"),
         F.coalesce(F.sum(F.when(two_years, F.col("high"))), F.lit(0)).cast("bigint")
         .alias("MME_120_2_years"),
     ).withColumnRenamed("a", "most_recent_date").select(*DOSE_FEATURE_COLUMNS)

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-    RandomForestClassifier,
+    GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -152,17 +153,15 @@ class KernelSVM:
                                .alias("v")).agg(F.var_pop("v")).collect()[0][0] or 1.0
             gamma = 1.0 / (len(self.columns) * (var or 1.0))
         rff = [f"_rff{k}" for k in range(self.components)]
-        tr = self._features(train, gamma)
-        # Calibration rows: floor(share * c) seeded rows of each class of size c,
-        # so the margin fit keeps rows of both classes.
-        ranked = seeded_ranks(tr, KEY, [LABEL], self.seed + 1)
-        held = F.col("_rank") <= F.floor(F.lit(self.calibration_share) * F.col("_group_rows"))
-        ranked = ranked.withColumn("_held", held).drop("_rank", "_group_rows")
+        # Calibration rows: ceil(share * c) seeded rows of each class of size c. They never
+        # take part in the margin fit. Rows are ranked before they gain the derived columns.
+        tr = self._features(seeded_ranks(train, KEY, [LABEL], self.seed + 1), gamma)
+        held = F.col("_rank") <= F.ceil(F.lit(self.calibration_share) * F.col("_group_rows"))
+        ranked = tr.withColumn("_held", held).drop("_rank", "_group_rows")
         fit_rows = ranked.where(~F.col("_held")).drop("_held")
         calib_rows = ranked.where(F.col("_held")).drop("_held")
         if calib_rows.select(LABEL).distinct().limit(2).count() < 2:
-            # Too few rows to hold out both classes: calibrate on the fitting rows.
-            calib_rows = fit_rows
+            raise ValueError("calibration needs at least one held-out row of each class")
         svm = Pipeline(stages=[assembler(rff), LinearSVC(featuresCol=VECTOR, labelCol=LABEL,
                                                           regParam=self.reg, maxIter=self.max_iter,
                                                           tol=self.tol)])
@@ -176,32 +175,66 @@ class KernelSVM:
         return scored_rows(platt.transform(te), name)
 
 
-def balanced_resample(train: DataFrame, label: str = LABEL) -> DataFrame:
-    """Repeat minority-class rows so both classes weigh about the same."""
-    counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+def balanced_resample(train: DataFrame, rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Repeat minority-class rows of ``train`` so that both classes of ``rows`` weigh the same.
+
+    A factor of 2.3 gives every minority row two copies, and a third one to the 30% of
+    lowest seeded rank.
+    """
+    counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     pos, neg = counts.get(1, 0), counts.get(0, 0)
     if not pos or not neg:
         return train
     minority, factor = (1, neg / pos) if pos < neg else (0, pos / neg)
-    copies = max(int(round(factor)), 1)
-    reps = F.when(F.col(label) == minority, F.lit(copies)).otherwise(F.lit(1))
-    return train.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), reps))).drop("_rep")
+    ranked = seeded_ranks(train, KEY, [label], SEED)
+    extra = (F.col("_rank") <= F.round(F.lit(factor % 1) * F.col("_group_rows"))).cast("int")
+    copies = F.when(F.col(label) == minority, F.lit(int(factor)) + extra).otherwise(F.lit(1))
+    return (ranked.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+            .drop("_copy", "_rank", "_group_rows"))
 
 
 def network(layers: Sequence[int], max_iter: int = 100, seed: int = SEED,
-            initial_weights=None, columns: Sequence[str] = FEATURES) -> Pipeline:
+            initial_weights=None) -> MultilayerPerceptronClassifier:
+    """A perceptron over rows that ``assembler`` has given a vector."""
     mlp = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=LABEL, layers=list(layers),
                                          maxIter=max_iter, seed=seed, blockSize=128)
     if initial_weights is not None:
         mlp.setInitialWeights(initial_weights)
-    return Pipeline(stages=[assembler(columns), mlp])
+    return mlp
+
+
+def network_chances(layers: Sequence[int], weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Positive-class probability of each row of ``x`` under a perceptron's flat weights:
+    sigmoid hidden layers and a softmax over two classes."""
+    at = 0
+    for number, (n, m) in enumerate(zip(layers, layers[1:])):
+        x = x @ weights[at:at + n * m].reshape(n, m) + weights[at + n * m:at + n * m + m]
+        at += n * m + m
+        if number < len(layers) - 2:
+            x = 1 / (1 + np.exp(-x))
+    return 1 / (1 + np.exp(x[:, 0] - x[:, 1]))
+
+
+def score_rounds(rows: DataFrame, columns: Sequence[str], layers: Sequence[int],
+                 weights: Sequence[np.ndarray], label: str = LABEL) -> DataFrame:
+    """``(round, split, label, score)`` of every row under the weights of every round, in one
+    pass over the rows."""
+    def score(frames):
+        for frame in frames:
+            x = frame[list(columns)].to_numpy(float)
+            for number, chosen in enumerate(weights, start=1):
+                yield pd.DataFrame({"round": number, "split": frame["split"], label: frame[label],
+                                    "score": network_chances(layers, chosen, x)})
+
+    return rows.select("split", label, *columns).mapInPandas(
+        score, f"round int, split string, {label} int, score double")
 
 
 FEEDFORWARD_LAYERS = (len(FEATURES), 64, 32, 16, 2)
 DEEPER_LAYERS = (len(FEATURES), 32, 64, 32, 2)
 
 
-def network_logit(model: PipelineModel, df: DataFrame, out: str = "_logit") -> DataFrame:
+def network_logit(model: MultilayerPerceptronClassificationModel, df: DataFrame, out: str = "_logit") -> DataFrame:
     """The network's positive-class log odds as a column."""
     p = F.greatest(F.least(positive_probability(), F.lit(1 - 1e-12)), F.lit(1e-12))
     return model.transform(df).withColumn(out, F.log(p / (1 - p))).drop(

@@ -183,10 +183,13 @@ def histogram(df: DataFrame, columns: Sequence[str] = FEATURES, bins: int = 50,
     ).withColumn("width", (F.col("hi") - F.col("lo")) / bins)
     # One row per feature (and group): small enough to send to every task.
     small = broadcast_if_small(bounds.select(*keys, "lo", "width"), max_rows=100_000)
-    binned = long.join(small, keys, "inner").select(
-        *keys,
-        F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")).cast("int") + 1,
-                F.lit(bins)).alias("bin"))
+    # The quotient may round across an edge, so the guess is checked against its own edges.
+    value, lo, width, guess = (F.col(c) for c in ("value", "lo", "width", "_guess"))
+    moved = (guess - (value < lo + (guess - 1) * width).cast("int")
+             + (value >= lo + guess * width).cast("int"))
+    binned = (long.join(small, keys, "inner")
+              .withColumn("_guess", F.floor((value - lo) / width).cast("int") + 1)
+              .select(*keys, F.greatest(F.lit(1), F.least(moved, F.lit(bins))).alias("bin")))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*keys, "n", "lo", "width",
                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

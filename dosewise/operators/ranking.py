@@ -42,9 +42,12 @@ def seeded_ranks(df: DataFrame, key: str, by: Sequence[str] = (), seed: int = 42
     offsets = offsets.fillna(0, subset=["_off"])
     inner = Window.partitionBy(*by, "_b").orderBy("_h", key)
     ranked = tagged.withColumn("_r", F.row_number().over(inner))
-    joined = ranked.join(broadcast_if_small(offsets), by + ["_b"], "inner")
+    keys = [*by, "_b"]
+    offsets = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], "_off", size_col)
+    same = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)]  # null is a group too
+    joined = ranked.join(broadcast_if_small(offsets), same, "inner")
     return (joined.withColumn(rank_col, (F.col("_off") + F.col("_r")).cast("bigint"))
-            .drop("_h", "_b", "_r", "_off"))
+            .drop("_h", "_b", "_r", "_off", *[f"_k{i}" for i in range(len(keys))]))
 
 
 def top_per_group(df: DataFrame, key: str, n: int, by: Sequence[str] = (), seed: int = 42) -> DataFrame:

@@ -26,7 +26,7 @@ from dosewise.operators import doses as dose_ops
 from dosewise.operators import features as feature_ops
 from dosewise.operators.joins import broadcast_if_small
 from dosewise.operators.profile import describe_columns_by_year
-from dosewise.session import job_folder
+from dosewise.session import input_state, job_folder
 from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, part_inventory
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
@@ -47,6 +47,7 @@ class FeatureJobResult:
 
     spark: SparkSession
     root: str
+    ledger_root: str
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -57,14 +58,14 @@ class FeatureJobResult:
     @property
     def opioid_fills(self) -> DataFrame:
         """Stage one: opioid fills in parsed-column order, read per load year."""
-        stage = self.read("claims_stage").where(F.col("kind") == STAGE_OPIOID)
+        stage = self.read("claims_stage").where((F.col("kind") == STAGE_OPIOID) & F.col("part_file").isNotNull())
         rest = [c for c in stage.columns if c not in
                 ("kind", "line", "field_count", "expected_count", *LEAD_COLUMNS)]
         return stage.select(*LEAD_COLUMNS, *rest)
 
     @property
     def quarantine(self) -> DataFrame:
-        stage = self.read("claims_stage").where(F.col("kind") == STAGE_REJECTED)
+        stage = self.read("claims_stage").where((F.col("kind") == STAGE_REJECTED) & F.col("part_file").isNotNull())
         return stage.select("claim_year", "part_file", "line", "field_count", "expected_count")
 
     @property
@@ -80,7 +81,7 @@ class FeatureJobResult:
 
     @property
     def ledger(self) -> DataFrame:
-        return VersionedTable(self.spark, self.path("code_ledger")).read()
+        return VersionedTable(self.spark, self.ledger_root).read()
 
 
 def stage_claims(sources: ClaimSources, layouts: Layouts, years: list[int] | None = None) -> DataFrame:
@@ -115,11 +116,15 @@ def part_file_checks(sources: ClaimSources, quarantine: DataFrame) -> DataFrame:
             .withColumn("all_rejected", F.col("rejected") == F.col("lines")))
 
 
-def updated_ledger(old_lines: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """Distinct union of old ledger codes and newly unmatched codes."""
+def updated_ledger(old_lines: DataFrame, unmatched: DataFrame,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """Distinct union of old ledger codes, codes that earlier runs ``stored``, and newly
+    unmatched codes. ``from_ledger`` tells whether a code is in the old ledger."""
     old = ledger_codes(old_lines).withColumn("old", F.lit(True))
-    new = unmatched.select("ndc").distinct().withColumn("old", F.lit(False))
-    return (old.unionByName(new).groupBy("ndc")
+    new = unmatched.select("ndc")
+    if stored is not None:
+        new = new.unionByName(stored.select("ndc"))
+    return (old.unionByName(new.distinct().withColumn("old", F.lit(False))).groupBy("ndc")
             .agg(F.max("old").alias("from_ledger")))
 
 
@@ -131,15 +136,25 @@ def _timed(step: str):
 
 
 def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
-                    years: list[int] | None = None) -> FeatureJobResult:
-    """Run every stage of the feature job and store its tables under ``out_dir``."""
-    result = FeatureJobResult(spark, out_dir.rstrip("/"))
+                    years: list[int] | None = None, ledger_dir: str | None = None) -> FeatureJobResult:
+    """Run every stage of the feature job and store its tables under ``out_dir``.
+
+    The ledger of unmatched codes grows from run to run; runs share it if they name the
+    same ``ledger_dir``. With ``years``, other stored years stay as they are.
+    """
+    result = FeatureJobResult(spark, out_dir.rstrip("/"), ledger_dir or f"{out_dir.rstrip('/')}/code_ledger")
     with _timed("layouts"):
         layouts = Layouts.from_headers(sources.claim_headers)
 
     with _timed("claim scan"):
-        (stage_claims(sources, layouts, years).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        stage = stage_claims(sources, layouts, years)
+        if years:
+            # An empty row per year and kind, so that a year without rows is replaced too.
+            marks = spark.createDataFrame([(k, y) for k in (STAGE_OPIOID, STAGE_REJECTED) for y in years],
+                                          "kind string, claim_year int")
+            stage = stage.unionByName(marks, allowMissingColumns=True)
+        (stage.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic" if years else "static")
          .partitionBy("kind", "claim_year").parquet(result.path("claims_stage")))
 
     with _timed("part checks"):
@@ -155,8 +170,8 @@ def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
         write_years(dose_ops.mme_conversion(fills, strengths), result.path("converted"))
     with _timed("unmatched codes and ledger"):
         write_table(dose_ops.unmatched_codes(fills, strengths), result.path("unmatched_codes"))
-        ledger = VersionedTable(spark, result.path("code_ledger"))
-        ledger.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes")))
+        ledger = VersionedTable(spark, result.ledger_root)
+        ledger.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes"), ledger.read()))
 
     converted = result.converted
     with _timed("converted profile"):
@@ -182,15 +197,18 @@ def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
     return result
 
 
-_RUNS: dict[tuple[str, str], FeatureJobResult] = {}
+_RUNS: dict[tuple[str, str, str], FeatureJobResult] = {}
 
 
 def feature_job(spark: SparkSession, data_dir: str) -> FeatureJobResult:
-    """The feature job's tables for ``data_dir``, running the job once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The feature job's tables for ``data_dir``, running the job once per session and
+    state of the input files."""
+    state = input_state(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, state)
     if key not in _RUNS:
-        out = job_folder(spark, "features", data_dir)
-        _RUNS[key] = run_feature_job(spark, ClaimSources(spark, data_dir), out)
+        out = job_folder(spark, f"features-{state}", data_dir)
+        _RUNS[key] = run_feature_job(spark, ClaimSources(spark, data_dir), out,
+                                     ledger_dir=job_folder(spark, "code_ledger", data_dir))
     return _RUNS[key]
 
 
@@ -253,8 +271,22 @@ def converted_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted claim part line as named string columns."""
+    """Every accepted claim part line as named string columns.
+
+    Rejected lines are stored beside the job's other tables, files whose every line is
+    rejected are logged, and input without any accepted line is an error.
+    """
     sources = ClaimSources(spark, data_dir)
+    parsed = parse_claims(sources.claim_lines, Layouts.from_headers(sources.claim_headers), columns=["pat_id"])
+    folder = job_folder(spark, f"parsed-{input_state(spark, data_dir)}", data_dir)
+    write_table(parsed.rejected, f"{folder}/quarantine")
+    write_table(part_file_checks(sources, spark.read.parquet(f"{folder}/quarantine")), f"{folder}/part_checks")
+    checks = spark.read.parquet(f"{folder}/part_checks")
+    totals = checks.agg(F.sum("lines"), F.sum("rejected"), F.count_if("all_rejected")).first()
+    if totals[0] and totals[0] == totals[1]:
+        raise RuntimeError("every claim line was rejected: check the year layouts")
+    if totals[2]:
+        log.warning("%d claim files have no usable line; see %s/part_checks", totals[2], folder)
     return parse_claims(sources.claim_lines, Layouts.from_headers(sources.claim_headers)).rows
 
 

@@ -19,7 +19,7 @@ from dosewise.operators.diagnoses import (
     diagnosed_patients, diagnosis_code_patterns, diagnosis_events, events_by_category,
 )
 from dosewise.plans.feature_job import feature_job
-from dosewise.session import job_folder
+from dosewise.session import input_state, job_folder
 from dosewise.sources.claims import parse_claims
 from dosewise.sources.layouts import Layouts
 from dosewise.sources.tables import ClaimSources, write_table
@@ -72,11 +72,14 @@ _RUNS: dict[tuple, LabelJobResult] = {}
 
 def label_job(spark: SparkSession, data_dir: str,
               label_years: Sequence[int] = LABEL_YEARS) -> LabelJobResult:
-    """The label job's tables for ``data_dir``, running it once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, tuple(label_years))
+    """The label job's tables for ``data_dir``, running it once per session, state of the
+    input files and choice of label years; each has a folder of its own."""
+    years = "_".join(map(str, sorted(set(label_years))))
+    state = input_state(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, state, years)
     if key not in _RUNS:
         features = feature_job(spark, data_dir).read("patient_features")
-        out = job_folder(spark, "labels", data_dir)
+        out = job_folder(spark, f"labels-{state}/{years}", data_dir)
         _RUNS[key] = run_label_job(spark, ClaimSources(spark, data_dir), features, out, label_years)
     return _RUNS[key]
 
@@ -96,10 +99,6 @@ def validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_job(spark, data_dir).read("validation")
 
 
-def labeled_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_job(spark, data_dir).read("sample")
-
-
 def diagnosis_patterns_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_code_patterns(ClaimSources(spark, data_dir).diagnosis_codes)
 

@@ -19,19 +19,19 @@ written as tables, so reports read stored rows instead of refitting.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.operators import metrics, models, prepare
 from dosewise.operators.features import FEATURES
 from dosewise.plans.label_job import label_job
-from dosewise.session import job_folder
+from dosewise.session import input_state, job_folder
 from dosewise.sources.tables import write_table
 
 LABEL = prepare.LABEL
@@ -221,7 +221,9 @@ def run_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     with ``cross_validate`` also add five-fold cross-validated AUCs."""
     result = fit_split_suite(spark, labeled, fitters, out_dir)
     if cross_validate:
-        add_cross_validation(result, fitters)
+        rows = result.read("split")
+        write_table(cross_validated_auc(_train(rows), fitters), result.path("cv_auc"))
+        _write_summary(result, list(fitters), result.read("cv_auc").where(F.col("fold").isNull()))
     return result
 
 
@@ -257,16 +259,6 @@ def fit_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     return result
 
 
-def add_cross_validation(result: SuiteResult, fitters: dict[str, Fitter]) -> SuiteResult:
-    """Cross-validate every model on the stored split's training rows and store the
-    fold AUCs, then the summary and best models with their mean and spread."""
-    rows = result.read("split").cache()
-    write_table(cross_validated_auc(_train(rows), fitters), result.path("cv_auc"))
-    rows.unpersist()
-    _write_summary(result, list(fitters), result.read("cv_auc").where(F.col("fold").isNull()))
-    return result
-
-
 def _write_summary(result: SuiteResult, order: list[str], cv: DataFrame | None) -> None:
     summary = metrics.model_summary(result.read("scored"), cv)
     write_table(summary, result.path("summary"))
@@ -306,102 +298,107 @@ def three_way_rows(labeled: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def train_in_rounds(spark: SparkSession, name: str, layers: Sequence[int], rows: DataFrame,
-                    rule: RoundRule = RoundRule(), wide: bool = False,
-                    best_model_path: str | None = None
-                    ) -> tuple[DataFrame, list[tuple], list[tuple]]:
-    """Train a network round by round, stopping after ``patience`` rounds without a
-    lower validation loss, and score the test rows with the lowest-loss round.
-    The model of the best validation AUC so far is saved at ``best_model_path``.
-
-    Each round continues from the previous round's weights. After every round
-    the train and validation rows are scored and reduced to loss, ROC AUC,
-    precision and recall per split in one distributed pass; only those numbers
-    reach the driver. Returns the scored test rows, ``(round, val_loss)`` per
-    round and the history rows ``(model, round, split, metric, value)``.
+                    out_dir: str, rule: RoundRule = RoundRule()) -> SuiteResult:
+    """Train a network round by round, stopping after ``patience`` rounds without a lower
+    validation loss, and store it with what is known of its rounds.
+
+    Each round continues from the previous round's weights, and only its validation loss
+    is computed at once. All other figures of all rounds come from one pass over the rows
+    at the end. Stored are the models of the lowest loss (``best_loss_model``) and of the
+    highest validation AUC (``best_auc_model``), the scored test rows, ``rounds`` and ``history``.
     """
+    result = SuiteResult(spark, out_dir.rstrip("/"))
     cols = prepare.present_features(rows)
-    train = models.sized_for_fit(models.balanced_resample(_train(rows))).cache()
-    fit_eval = rows.where(F.col("split").isin("train", "validation"))
-    weights, model = None, None
-    best_loss: tuple[float, int, PipelineModel | None] = (math.inf, 0, None)
-    best_auc: tuple[float, int] = (-math.inf, 0)
-    losses: list[tuple] = []
-    history: list[tuple] = []
-    for r in range(1, rule.max_rounds + 1):
-        model = models.network([len(cols), *layers[1:]], max_iter=rule.iterations_per_round,
-                               initial_weights=weights, columns=cols).fit(train)
-        weights = model.stages[-1].weights
-        scored_eval = _score_network(model, fit_eval, name, wide, train, cols).cache()
-        stats = metrics.grouped_metrics(scored_eval, ["model", "split"]).collect()
-        scored_eval.unpersist()
-        history += [(name, r, row["split"], row["metric"], row["value"]) for row in stats]
-        val = {row["metric"]: row["value"] for row in stats if row["split"] == "validation"}
-        loss, auc = float(val["loss"]), val.get("auc")
-        losses.append((r, loss))
-        if auc is not None and auc > best_auc[0]:
-            best_auc = (auc, r)
-            if best_model_path:
-                model.write().overwrite().save(best_model_path)
-        if loss < best_loss[0]:
-            best_loss = (loss, r, model)
-        elif r - best_loss[1] >= rule.patience:
+    layers = [len(cols), *layers[1:]]
+    vectors = models.assembler(cols).transform(rows).cache()
+    train = models.sized_for_fit(models.balanced_resample(_train(vectors), vectors)).cache()
+    validation = models.sized_for_fit(vectors.where(F.col("split") == "validation")).cache()
+    fitted, losses = [], []
+    while len(losses) < rule.max_rounds:
+        start = fitted[-1].weights if fitted else None
+        fitted.append(models.network(layers, rule.iterations_per_round, initial_weights=start).fit(train))
+        scored = models.scored_rows(fitted[-1].transform(validation), name)
+        losses.append(float(metrics.log_loss(scored).first()["loss"]))
+        if len(losses) - 1 - losses.index(min(losses)) >= rule.patience:
             break
-    final = best_loss[2] if best_loss[2] is not None else model
-    test_scored = _score_network(final, _test(rows), name, wide, train, cols)
-    train.unpersist()
-    return test_scored, losses, history
-
-
-def _score_network(model: PipelineModel, rows: DataFrame, name: str, wide: bool,
-                   train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Score rows with the network, or with the wide part on features plus the
-    network's logit."""
-    if not wide:
-        out = model.transform(rows)
-        return models.scored_rows(out, name).join(rows.select(KEY, "split"), KEY)
-    logit_train = models.network_logit(model, train)
-    wide_model = models.logistic("plain", [*cols, "_logit"],
-                                 sum_weights=float(logit_train.count())).fit(models.sized_for_fit(logit_train))
-    out = wide_model.transform(models.network_logit(model, rows))
-    return models.scored_rows(out, name).join(rows.select(KEY, "split"), KEY)
-
-
-def run_neural_suite(spark: SparkSession, labeled: DataFrame, out_dir: str,
-                     rule: RoundRule = RoundRule()) -> SuiteResult:
+    best = losses.index(min(losses))
+    every_round = models.score_rounds(vectors.where(F.col("split").isin("train", "validation")), cols, layers,
+                                      [m.weights.toArray() for m in fitted])
+    history = metrics.grouped_metrics(every_round, ["round", "split"])
+    write_table(history.select(F.lit(name).alias("model"), "round", "split", "metric", "value"), result.path("history"))
+    auc = {r["round"]: r["value"] for r in result.read("history").where("split = 'validation' AND metric = 'auc'").collect()}
+    rounds = [(name, i + 1, loss, auc.get(i + 1), i == best) for i, loss in enumerate(losses)]
+    write_table(spark.createDataFrame(rounds, "model string, round int, val_loss double, val_auc double, best boolean"),
+                result.path("rounds"))
+    by_auc = max(range(len(losses)), key=lambda i: (auc.get(i + 1) or 0.0, -i))
+    fitted[by_auc].write().overwrite().save(result.path("best_auc_model"))
+    fitted[best].write().overwrite().save(result.path("best_loss_model"))
+    write_table(models.scored_rows(fitted[best].transform(_test(vectors)), name), result.path("scored"))
+    for cached in (vectors, train, validation):
+        cached.unpersist()
+    return result
+
+
+def fit_wide_part(spark: SparkSession, name: str, network: SuiteResult, rows: DataFrame, out_dir: str) -> SuiteResult:
+    """A logistic model over the scaled features and the logit of a stored network."""
     result = SuiteResult(spark, out_dir.rstrip("/"))
-    require_two_classes(labeled)
-    write_table(three_way_rows(labeled), result.path("split"))
-    rows = result.read("split").cache()
-    specs = {"feedforward": (models.FEEDFORWARD_LAYERS, False),
-             "wide_deep": (models.FEEDFORWARD_LAYERS, True),
-             "embedded": (models.DEEPER_LAYERS, False)}
-    runs = _in_parallel([
-        lambda n=name, l=layers, w=wide: train_in_rounds(
-            spark, n, l, rows, rule, w, best_model_path=result.path(f"best_auc_model/{n}"))
-        for name, (layers, wide) in specs.items()])
-    scored_parts, round_rows, history_rows = [], [], []
-    for name, (scored, losses, history) in zip(specs, runs):
-        scored_parts.append(scored.drop("split"))
-        best_round = min(losses, key=lambda x: (x[1], x[0]))[0]
-        round_rows += [(name, r, loss, r == best_round) for r, loss in losses]
-        history_rows += history
-    write_table(_union(scored_parts), result.path("scored"))
-    write_table(spark.createDataFrame(
-        history_rows, "model string, round int, split string, metric string, value double"),
-        result.path("history"))
-    rounds = spark.createDataFrame(round_rows, "model string, round int, val_loss double, best boolean")
-    val_auc = (result.read("history").where((F.col("split") == "validation")
-                                            & (F.col("metric") == "auc"))
-               .select("model", "round", F.col("value").alias("val_auc")))
-    write_table(rounds.join(val_auc, ["model", "round"], "left"), result.path("rounds"))
-    scored = result.read("scored")
-    write_table(metrics.model_summary(scored), result.path("summary"))
-    write_table(metrics.best_models(result.read("summary"), list(NEURAL_MODELS)),
-                result.path("best_models"))
-    rows.unpersist()
+    cols = prepare.present_features(rows)
+    model = MultilayerPerceptronClassificationModel.load(network.path("best_loss_model"))
+    with_logit = models.network_logit(model, models.assembler(cols).transform(rows)).cache()
+    train = models.sized_for_fit(_train(with_logit))
+    wide = models.logistic("plain", [*cols, "_logit"], sum_weights=float(train.count())).fit(train)
+    write_table(models.scored_rows(wide.transform(_test(with_logit)), name), result.path("scored"))
+    with_logit.unpersist()
     return result
 
 
+NETWORK_LAYERS = {"feedforward": models.FEEDFORWARD_LAYERS, "embedded": models.DEEPER_LAYERS}
+
+
+def network(spark: SparkSession, data_dir: str, name: str) -> SuiteResult:
+    """One network's stored tables; only this network, and what it builds on, is trained."""
+    key = _run_key(spark, data_dir, f"network_{name}")
+    if key not in _RUNS:
+        rows = _neural_rows(spark, data_dir)
+        out = job_folder(spark, f"networks-{key[2]}/{name}", data_dir)
+        if name in NETWORK_LAYERS:
+            _RUNS[key] = train_in_rounds(spark, name, NETWORK_LAYERS[name], rows, out)
+        else:
+            _RUNS[key] = fit_wide_part(spark, name, network(spark, data_dir, "feedforward"), rows, out)
+    return _RUNS[key]
+
+
+def _neural_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared three-way split that all networks share, stored once."""
+    key = _run_key(spark, data_dir, "neural_rows")
+    if key not in _RUNS:
+        labeled = label_job(spark, data_dir).read("labeled")
+        require_two_classes(labeled)
+        result = SuiteResult(spark, job_folder(spark, f"networks-{key[2]}", data_dir))
+        write_table(three_way_rows(labeled), result.path("split"))
+        _RUNS[key] = result
+    return _RUNS[key].read("split")
+
+
+def neural_suite(spark: SparkSession, data_dir: str) -> SuiteResult:
+    """All networks compared on the same test rows."""
+    key = _run_key(spark, data_dir, "neural")
+    if key not in _RUNS:
+        _neural_rows(spark, data_dir)
+        _in_parallel([lambda n=name: network(spark, data_dir, n) for name in NETWORK_LAYERS])
+        runs = [network(spark, data_dir, name) for name in NEURAL_MODELS]
+        result = SuiteResult(spark, job_folder(spark, f"suite_neural-{key[2]}", data_dir))
+        write_table(_union([r.read("scored") for r in runs]), result.path("scored"))
+        write_table(_union([r.read("history") for r in runs if r.root.rsplit("/", 1)[-1] in NETWORK_LAYERS]), result.path("history"))
+        _write_summary(result, list(NEURAL_MODELS), None)
+        _RUNS[key] = result
+    return _RUNS[key]
+
+
+def _run_key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str, str]:
+    return spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir), name
+
+
 _RUNS: dict[tuple, SuiteResult] = {}
 
 
@@ -415,18 +412,20 @@ def suite(spark: SparkSession, data_dir: str, name: str,
     Models are fitted once; asking for cross-validation later adds it to the
     stored fits instead of fitting the models again.
     """
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    if name == "neural":
+        return neural_suite(spark, data_dir)
+    key = _run_key(spark, data_dir, name)
     if key not in _RUNS:
         labeled = label_job(spark, data_dir).read("labeled")
-        out = job_folder(spark, f"suite_{name}", data_dir)
-        if name in SPLIT_SUITES:
-            _RUNS[key] = fit_split_suite(spark, labeled, SPLIT_SUITES[name], out)
-        elif name == "neural":
-            _RUNS[key] = run_neural_suite(spark, labeled, out)
-        else:
-            raise ValueError(f"unknown suite {name!r}")
-    if cross_validate and name in SPLIT_SUITES and key not in _VALIDATED:
-        add_cross_validation(_RUNS[key], SPLIT_SUITES[name])
+        out = job_folder(spark, f"suite_{name}-{key[2]}", data_dir)
+        _RUNS[key] = fit_split_suite(spark, labeled, SPLIT_SUITES[name], out)
+        if cross_validate:
+            folds = cross_validation(spark, data_dir, name)
+            _write_summary(_RUNS[key], list(SPLIT_SUITES[name]), folds.where(F.col("fold").isNull()))
+            _VALIDATED.add(key)
+    elif cross_validate and key not in _VALIDATED:
+        folds = cross_validation(spark, data_dir, name)
+        _write_summary(_RUNS[key], list(SPLIT_SUITES[name]), folds.where(F.col("fold").isNull()))
         _VALIDATED.add(key)
     return _RUNS[key]
 
@@ -434,6 +433,19 @@ def suite(spark: SparkSession, data_dir: str, name: str,
 _VALIDATED: set[tuple] = set()
 
 
+def cross_validation(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fold AUCs of a suite's models on the training rows; the suite itself need not be fitted."""
+    key = _run_key(spark, data_dir, f"folds_{name}")
+    if key not in _RUNS:
+        labeled = label_job(spark, data_dir).read("labeled")
+        require_two_classes(labeled)
+        result = SuiteResult(spark, job_folder(spark, f"folds_{name}-{key[2]}", data_dir))
+        write_table(_train(split_rows(labeled)), result.path("train"))
+        write_table(cross_validated_auc(result.read("train"), SPLIT_SUITES[name]), result.path("cv_auc"))
+        _RUNS[key] = result
+    return _RUNS[key].read("cv_auc")
+
+
 # Query entry points: each takes a session and the folder of input tables.
 
 def _summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -481,31 +493,31 @@ def kernel_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedforward_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir, "neural", "feedforward")
+    return network(spark, data_dir, "feedforward").read("scored")
 
 
 def wide_deep_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir, "neural", "wide_deep")
+    return network(spark, data_dir, "wide_deep").read("scored")
 
 
 def embedded_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir, "neural", "embedded")
+    return network(spark, data_dir, "embedded").read("scored")
 
 
 def early_stopped_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of the feed-forward network: validation loss and AUC, best round flagged."""
-    return (suite(spark, data_dir, "neural").read("rounds").where(F.col("model") == "feedforward")
-            .select(F.col("round").cast("int"), "val_loss", "val_auc", "best"))
+    return network(spark, data_dir, "feedforward").read("rounds").select("round", "val_loss", "val_auc", "best")
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suite(spark, data_dir, "neural").read("history").select(
-        "model", F.col("round").cast("int"), "split", "metric", "value")
+    """Figures of every round of the feed-forward network."""
+    return network(spark, data_dir, "feedforward").read("history").select(
+        "model", "round", "split", "metric", "value")
 
 
 def cross_validated_auc_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suite(spark, data_dir, "weighted").read("cv_auc").unionByName(
-        suite(spark, data_dir, "baseline").read("cv_auc"))
+    return cross_validation(spark, data_dir, "weighted").unionByName(
+        cross_validation(spark, data_dir, "baseline"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

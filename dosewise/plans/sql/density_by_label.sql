@@ -21,13 +21,13 @@ bounds AS (
   FROM feature_values GROUP BY feature, oud_label
 ),
 widths AS (SELECT feature, oud_label, n, lo, (hi - lo) / 30 AS width FROM bounds),
+grid AS (SELECT feature, oud_label, n, lo, width, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM widths),
 bin_counts AS (
-  SELECT v.feature, v.oud_label,
-         least(CAST(floor((v.value - w.lo) / w.width) AS INTEGER) + 1, 30) AS bin, count(*) AS c
-  FROM feature_values v JOIN widths w ON v.feature = w.feature AND v.oud_label = w.oud_label
+  SELECT g.feature, g.oud_label, g.bin, count(*) AS c
+  FROM feature_values v JOIN grid g ON v.feature = g.feature AND v.oud_label = g.oud_label
+    AND v.value >= g.lo + (g.bin - 1) * g.width AND (v.value < g.lo + g.bin * g.width OR g.bin = 30)
   GROUP BY ALL
-),
-grid AS (SELECT feature, oud_label, n, lo, width, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM widths)
+)
 SELECT g.feature, CAST(g.oud_label AS INTEGER) AS oud_label, g.bin,
        g.lo + (g.bin - 1) * g.width AS lower, g.lo + g.bin * g.width AS upper,
        CAST(coalesce(c.c, 0) AS BIGINT) AS count,

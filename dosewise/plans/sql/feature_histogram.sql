@@ -21,13 +21,13 @@ bounds AS (
   FROM feature_values GROUP BY feature
 ),
 widths AS (SELECT feature, lo, (hi - lo) / 50 AS width FROM bounds),
+grid AS (SELECT feature, lo, width, CAST(unnest(range(1, 51)) AS INTEGER) AS bin FROM widths),
 bin_counts AS (
-  SELECT v.feature, least(CAST(floor((v.value - w.lo) / w.width) AS INTEGER) + 1, 50) AS bin,
-         count(*) AS n
-  FROM feature_values v JOIN widths w ON v.feature = w.feature
+  SELECT g.feature, g.bin, count(*) AS n
+  FROM feature_values v JOIN grid g ON v.feature = g.feature
+    AND v.value >= g.lo + (g.bin - 1) * g.width AND (v.value < g.lo + g.bin * g.width OR g.bin = 50)
   GROUP BY ALL
-),
-grid AS (SELECT feature, lo, width, CAST(unnest(range(1, 51)) AS INTEGER) AS bin FROM widths)
+)
 SELECT g.feature, g.bin, g.lo + (g.bin - 1) * g.width AS lower, g.lo + g.bin * g.width AS upper,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM grid g LEFT JOIN bin_counts c ON c.feature = g.feature AND c.bin = g.bin

@@ -61,6 +61,18 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the names, sizes and times of the input files.
+
+    Jobs keep their tables apart by it, so new, changed or removed files start a new run
+    and never mix with tables of an earlier state. Only file listings are read.
+    """
+    files = (spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/*.parquet")
+             .select("path", "length", "modificationTime").collect())
+    listing = "\n".join(sorted(f"{r['path']} {r['length']} {r['modificationTime']}" for r in files))
+    return hashlib.sha1(listing.encode()).hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for the tables a job derives from one input folder.
 

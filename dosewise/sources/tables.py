@@ -101,8 +101,12 @@ def load_or_build(spark: SparkSession, path: str, build, fmt: str = "parquet") -
 
 
 def write_years(df: DataFrame, path: str, year_col: str = "claim_year", fmt: str = "parquet") -> str:
-    """Store one output per load year; only the years present in ``df`` are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace a table with one folder per load year; years without rows disappear.
+
+    Rows of a year are brought together first, so a year has few files, and a large year
+    is split over several tasks.
+    """
+    (df.hint("rebalance", year_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(year_col).format(fmt).save(path))
     return path
 
@@ -119,9 +123,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
 class VersionedTable:
     """A table replaced by writing a new version and then switching to it.
 
-    Readers resolve the current version through a one-row pointer, so a job can
-    read the current version while the next one is written beside it; a table
-    is never overwritten while it is being read.
+    Each finished version adds one pointer file, and readers take the newest one. No
+    pointer and no table is ever overwritten, so a reader always finds a whole version,
+    also while the next one is written or after a job has died.
     """
 
     POINTER = "_current"
@@ -135,8 +139,8 @@ class VersionedTable:
         pointer = read_if_exists(self.spark, f"{self.base}/{self.POINTER}", fmt="json")
         if pointer is None:
             return None
-        rows = pointer.select("version").collect()
-        return f"{self.base}/{rows[0]['version']}" if rows else None
+        newest = pointer.agg(F.max("version")).first()[0]
+        return f"{self.base}/{newest}" if newest else None
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -154,7 +158,7 @@ class VersionedTable:
 
     def _switch(self, version: str) -> None:
         pointer = self.spark.createDataFrame([(version,)], "version string")
-        pointer.coalesce(1).write.mode("overwrite").json(f"{self.base}/{self.POINTER}")
+        pointer.coalesce(1).write.mode("append").json(f"{self.base}/{self.POINTER}")
 
 
 def append_new_keys(spark: SparkSession, new_rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:
@@ -173,10 +177,3 @@ def append_new_keys(spark: SparkSession, new_rows: DataFrame, path: str, key: st
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
