@@ -98,6 +98,41 @@ def prescriber_features(doses: DataFrame) -> DataFrame:
     )
 
 
+def pharmacy_features(doses: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Distinct dispensing pharmacies over 180 days and 2 years up to the anchor.
+
+    ``pharmacies`` gives the ``pharmacy_id`` of a ``claimno``. Fills without one count for
+    the anchor only. Patients, dates and windows equal those of ``prescriber_features``.
+    """
+    known = pharmacies.select(F.col("claimno").alias("_claim"), F.col("pharmacy_id").alias("_pharmacy"))
+    fills = (doses.select("pat_id", "claimno", "to_dt")
+             .join(known, F.col("claimno") == F.col("_claim"), "left")
+             .select("pat_id", F.col("_pharmacy").alias("prscbr_id"), "to_dt"))
+    return prescriber_features(fills).withColumnsRenamed(
+        {"prscbr_last_2_years": "pharmacy_last_2_years", "prscrbr_last_180_days": "pharmacy_last_180_days"})
+
+
+def label_windows(labeled: DataFrame) -> DataFrame:
+    """Where each patient's first outcome lies against the look-back window of two years:
+    before, inside or after it, undated, or no_outcome; and the days from the anchor to it."""
+    first, anchor = F.col("first_oud_date"), F.col("most_recent_date")
+    position = (F.when(F.col("oud_label") == 0, "no_outcome")
+                .when(first.isNull() | anchor.isNull(), "undated")
+                .when(first <= F.date_sub(anchor, TWO_YEAR_DAYS), "before")
+                .when(first <= anchor, "inside").otherwise("after"))
+    return labeled.select("pat_id", "most_recent_date", "first_oud_date", position.alias("position"),
+                          F.when(F.col("oud_label") != 0, F.datediff(first, anchor)).alias("days_after_anchor"))
+
+
+def feature_drift(patients: DataFrame) -> DataFrame:
+    """Patients and the mean of each feature per calendar year of the anchor."""
+    year = F.year("most_recent_date").alias("anchor_year")
+    means = patients.groupBy(year).agg(F.count(F.lit(1)).alias("patients"),
+                                       *[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURES])
+    return (means.unpivot(["anchor_year", "patients"], list(FEATURES), "feature", "mean")
+            .select("anchor_year", "feature", "patients", "mean"))
+
+
 def merge_patient_features(dose: DataFrame, prescriber: DataFrame) -> DataFrame:
     """Patients in both feature tables with the same anchor (two null anchors match).
 

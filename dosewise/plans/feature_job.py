@@ -227,6 +227,18 @@ def prescriber_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_job(spark, data_dir).read("prescriber_features")
 
 
+def pharmacy_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pharmacies per patient, stored beside the job's other feature tables."""
+    result = feature_job(spark, data_dir)
+    pharmacies = ClaimSources(spark, data_dir).table("claim_pharmacies")
+    write_table(feature_ops.pharmacy_features(result.doses, pharmacies), result.path("pharmacy_features"))
+    return result.read("pharmacy_features")
+
+
+def feature_drift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_ops.feature_drift(feature_job(spark, data_dir).read("patient_features"))
+
+
 def placeholder_labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_job(spark, data_dir).read("placeholder_labeled")
 

@@ -8,6 +8,7 @@ outcome may precede its predictors; the default uses every load year.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,12 +19,15 @@ from dosewise.operators.diagnoses import (
     EVENT_COLUMNS, CodeMatcher, attach_labels, code_match_modes, collect_codes,
     diagnosed_patients, diagnosis_code_patterns, diagnosis_events, events_by_category,
 )
+from dosewise.operators.features import label_windows
 from dosewise.plans.feature_job import feature_job
 from dosewise.session import input_state, job_folder
 from dosewise.sources.claims import parse_claims
 from dosewise.sources.layouts import Layouts
 from dosewise.sources.tables import ClaimSources, write_table
 
+log = logging.getLogger(__name__)
+
 LABEL_YEARS = tuple(range(2006, 2023))
 SAMPLE_ROWS = 1000
 
@@ -99,6 +103,14 @@ def validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_job(spark, data_dir).read("validation")
 
 
+def label_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each first outcome; patients per position are logged."""
+    windows = label_windows(label_job(spark, data_dir).read("labeled"))
+    for row in windows.groupBy("position").count().orderBy("position").collect():
+        log.info("first outcomes %s: %d patients", row["position"], row["count"])
+    return windows
+
+
 def diagnosis_patterns_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_code_patterns(ClaimSources(spark, data_dir).diagnosis_codes)
 
