@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions.sampling import seeded_hash
+from dosewise.functions.text import blank_to_null, strip_ws
 from dosewise.operators.ranking import seeded_ranks, seeded_sample, top_per_group
 
 BANDS = ("Low", "Medium", "High", "Very High")
@@ -131,7 +132,7 @@ def cohort_counts(banded: DataFrame, rules: PatternRules = PatternRules(),
 
 def prevalence_sample(labeled: DataFrame, n: int = 1000, seed: int = 42, label: str = "oud_label",
                       key: str = "pat_id") -> DataFrame:
-    """A fixed-size sample that keeps the label prevalence.
+    """A fixed-size sample that keeps the label prevalence, in shuffled order.
 
     With ``m = min(n, rows)``: ``k = min(floor(m * prevalence), positives)``
     cases and ``min(m - k, negatives)`` controls, drawn without replacement.
@@ -145,7 +146,7 @@ def prevalence_sample(labeled: DataFrame, n: int = 1000, seed: int = 42, label:
     controls = min(m - k, neg)
     ranked = seeded_ranks(labeled.where(F.col(label).isin(0, 1)), key, [label], seed)
     take = F.when(F.col(label) == 1, F.col("_rank") <= k).otherwise(F.col("_rank") <= controls)
-    return ranked.where(take).drop("_rank", "_group_rows")
+    return shuffle_rows(ranked.where(take).drop("_rank", "_group_rows"), key, seed)
 
 
 def shuffle_rows(df: DataFrame, key: str = "pat_id", seed: int = 42) -> DataFrame:
@@ -153,5 +154,21 @@ def shuffle_rows(df: DataFrame, key: str = "pat_id", seed: int = 42) -> DataFram
     return df.withColumn("_h", seeded_hash(seed, key)).orderBy("_h", key).drop("_h")
 
 
-def band_order() -> Sequence[str]:
-    return BANDS
+def demographic_report(labeled: DataFrame, patients: DataFrame) -> DataFrame:
+    """Patients, outcome prevalence and mean exposure per sex and ten-year age group.
+
+    Age is taken in the year of the latest fill. Patients without a demographic row stay,
+    in the group of unknown sex and age; case and outer blanks of the sex don't matter.
+    """
+    known = patients.select("pat_id", F.upper(blank_to_null(strip_ws("sex"))).alias("sex"),
+                            F.col("birth_year").cast("int").alias("_born"))
+    age = F.year("most_recent_date") - F.col("_born")
+    rows = (labeled.select("pat_id", "most_recent_date", "oud_label", "MME_last_365_days", "prscbr_last_2_years")
+            .join(known, "pat_id", "left").withColumn("age_from", (F.floor(age / 10) * 10).cast("int")))
+    groups = rows.groupBy("sex", "age_from").agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(F.col("oud_label") == 1).alias("positives"),
+        F.avg("MME_last_365_days").alias("mean_MME_last_365_days"),
+        F.avg("prscbr_last_2_years").alias("mean_prscbr_last_2_years"))
+    return groups.select("sex", "age_from", "patients", "positives",
+                         (F.col("positives") / F.col("patients")).alias("prevalence"),
+                         "mean_MME_last_365_days", "mean_prscbr_last_2_years")

@@ -11,6 +11,8 @@ patient has, so one very large patient never turns into one huge task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,46 +52,61 @@ def dose_features(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
     before the anchor is in the 2-year sum only. Fills with an invalid date count
     nowhere; a patient without a valid date has a null anchor and zero sums.
     """
+    return dose_windows(daily_doses(doses, max_daily, high_daily)).select(*DOSE_FEATURE_COLUMNS)
+
+
+def daily_doses(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
+                high_daily: float = HIGH_DAILY_MME) -> DataFrame:
+    """One row per patient and day ``d``: exact dose sum and number of high-dose fills."""
     rows = (doses.where(F.col("pat_id").isNotNull() & (F.col("daily_MME") <= max_daily))
             .select("pat_id", iso_date("to_dt").alias("d"), F.col("MME").cast(EXACT_DOSE).alias("MME"),
                     (F.col("daily_MME") > high_daily).alias("high")))
-    per_day = rows.groupBy("pat_id", "d").agg(
-        F.sum("MME").alias("mme"), F.count_if("high").alias("high"))
-    anchored = per_day.withColumn("a", F.max("d").over(Window.partitionBy("pat_id")))
+    return rows.groupBy("pat_id", "d").agg(F.sum("MME").alias("mme"), F.count_if("high").alias("high"))
+
+
+def dose_windows(per_day: DataFrame, by: Sequence[str] = ("pat_id",)) -> DataFrame:
+    """Dose features of each group of daily doses, back from the group's latest day."""
+    anchored = per_day.withColumn("a", F.max("d").over(Window.partitionBy(*by)))
     d, a = F.col("d"), F.col("a")
     last_year = d > F.date_sub(a, YEAR_DAYS)
     two_years = d > F.date_sub(a, TWO_YEAR_DAYS)
     before_year = d < F.date_sub(a, YEAR_DAYS)
-    return anchored.groupBy("pat_id", "a").agg(
+    return anchored.groupBy(*by, "a").agg(
         F.coalesce(F.sum(F.when(last_year, F.col("mme"))), F.lit(0)).cast("double").alias("MME_last_365_days"),
         F.coalesce(F.sum(F.when(two_years, F.col("mme"))), F.lit(0)).cast("double").alias("MME_last_2_years"),
         F.coalesce(F.sum(F.when(before_year, F.col("mme"))), F.lit(0)).cast("double").alias("MME_prior_1_year"),
         F.coalesce(F.sum(F.when(two_years, F.col("high"))), F.lit(0)).cast("bigint")
         .alias("MME_120_2_years"),
-    ).withColumnRenamed("a", "most_recent_date").select(*DOSE_FEATURE_COLUMNS)
+    ).withColumnRenamed("a", "most_recent_date")
 
 
 def prescriber_features(doses: DataFrame) -> DataFrame:
     """Distinct prescribers over 180 days and 2 years up to the anchor.
 
     Uses every dose (up to the 400 limit). Prescriber ids compare as exact text.
-    A prescriber counts in a window when its latest fill falls in it, which is
-    the same as any of its fills falling in it, because no fill is after ``a``.
     """
     rows = (doses.where(F.col("pat_id").isNotNull())
             .select("pat_id", "prscbr_id", iso_date("to_dt").alias("d")))
-    per_prescriber = rows.groupBy("pat_id", "prscbr_id").agg(F.max("d").alias("last_d"))
-    anchored = per_prescriber.withColumn(
-        "a", F.max("last_d").over(Window.partitionBy("pat_id")))
+    return prescriber_windows(rows).select(*PRESCRIBER_FEATURE_COLUMNS)
+
+
+def prescriber_windows(visits: DataFrame, by: Sequence[str] = ("pat_id",)) -> DataFrame:
+    """Prescriber features of each group of ``(prscbr_id, d)`` rows.
+
+    A prescriber counts in a window when its latest fill falls in it, which is
+    the same as any of its fills falling in it, because no fill is after ``a``.
+    """
+    per_prescriber = visits.groupBy(*by, "prscbr_id").agg(F.max("d").alias("last_d"))
+    anchored = per_prescriber.withColumn("a", F.max("last_d").over(Window.partitionBy(*by)))
     last_d, a = F.col("last_d"), F.col("a")
     start_short = F.date_sub(a, SHORT_DAYS)
     start_long = F.date_sub(a, TWO_YEAR_DAYS)
     known = F.col("prscbr_id").isNotNull()
-    return anchored.groupBy("pat_id", "a").agg(
+    return anchored.groupBy(*by, "a").agg(
         F.count_if(known & (last_d > start_long)).alias("prscbr_last_2_years"),
         F.count_if(known & (last_d > start_short)).alias("prscrbr_last_180_days"),
     ).select(
-        "pat_id",
+        *by,
         F.col("a").alias("most_recent_date"),
         F.date_sub("a", SHORT_DAYS).alias("start_date_180_days"),
         F.date_sub("a", TWO_YEAR_DAYS).alias("start_date_2_years"),
@@ -148,6 +165,23 @@ def merge_patient_features(dose: DataFrame, prescriber: DataFrame) -> DataFrame:
     return dose.join(p, cond, "inner").select(*PATIENT_FEATURE_COLUMNS)
 
 
+def feature_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The new features of every patient in either table and how they ``change``: new,
+    removed, updated or unchanged. Doubles are equal within a relative ``tolerance``."""
+    before = old.select("pat_id", F.struct(*PATIENT_FEATURE_COLUMNS[1:]).alias("_old"))
+    after = new.select("pat_id", F.struct(*PATIENT_FEATURE_COLUMNS[1:]).alias("_new"))
+    same = F.lit(True)
+    for field in new.select(*PATIENT_FEATURE_COLUMNS[1:]).schema:
+        a, b = F.col(f"_old.{field.name}"), F.col(f"_new.{field.name}")
+        equal = a.eqNullSafe(b)
+        if field.dataType.typeName() == "double":
+            equal = equal | F.coalesce(F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        same = same & equal
+    change = (F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "removed")
+              .when(same, "unchanged").otherwise("updated"))
+    return before.join(after, "pat_id", "full_outer").select("pat_id", "_new.*", change.alias("change"))
+
+
 def feature_merge_report(dose: DataFrame, prescriber: DataFrame, merged: DataFrame) -> DataFrame:
     """Counts that explain the merge: overlap, anchor drops and duplicate keys."""
     d = dose.select("pat_id", F.lit(True).alias("in_d"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions.sampling import seeded_hash
@@ -60,3 +60,24 @@ def seeded_sample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` pseudo-random rows: a distributed top-n by hash."""
     return (df.withColumn("_h", seeded_hash(seed, key)).orderBy("_h", key).limit(n)
             .drop("_h"))
+
+
+def stored_ranks(df: DataFrame, by: Sequence[str], order: Sequence[Column], path: str) -> DataFrame:
+    """Add ``_rank`` in the given order within each group, and ``_group_rows``.
+
+    The sorted rows are stored at ``path`` with the number of the range they were sorted
+    in. Ranks are then taken range by range and shifted by the sizes of the ranges before,
+    so neither a large group nor many equal values end in one task.
+    """
+    (df.orderBy(*by, *order).withColumn("_range", F.spark_partition_id())
+     .write.mode("overwrite").parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    sizes = rows.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                           F.sum("_n").over(group).alias("_group_rows"))
+    inner = Window.partitionBy(*by, "_range").orderBy(*order)
+    return (rows.withColumn("_r", F.row_number().over(inner))
+            .join(broadcast_if_small(offsets), [*by, "_range"])
+            .withColumn("_rank", F.col("_before") + F.col("_r")).drop("_range", "_r", "_before"))

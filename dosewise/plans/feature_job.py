@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from dosewise.functions.text import load_year
 from dosewise.operators import doses as dose_ops
 from dosewise.operators import features as feature_ops
+from dosewise.operators.episodes import opioid_episodes
 from dosewise.operators.joins import broadcast_if_small
 from dosewise.operators.profile import describe_columns_by_year
 from dosewise.session import input_state, job_folder
@@ -31,7 +33,7 @@ from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, p
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
 from dosewise.sources.tables import (
-    ClaimSources, VersionedTable, append_new_keys, write_table, write_years,
+    ClaimSources, VersionedTable, append_new_keys, read_if_exists, write_table, write_years,
 )
 
 log = logging.getLogger(__name__)
@@ -316,8 +318,34 @@ def opioid_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return opioid_code_list(ClaimSources(spark, data_dir).ndc_code_file)
 
 
-def resume_dose_features(spark: SparkSession, doses: DataFrame, path: str) -> DataFrame:
-    """Dose features that resume after a stop: only patients not yet stored at
-    ``path`` are computed into the table and appended; stored patients keep
-    their stored values, and a rerun appends nothing."""
-    return append_new_keys(spark, feature_ops.dose_features(doses), path, "pat_id")
+def resume_features(spark: SparkSession, doses: DataFrame, path: str,
+                    build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Patient features that resume after a stop, such as ``dose_features`` as ``build``.
+
+    Only the doses of patients not yet stored at ``path`` are read into features, which
+    are appended; stored patients keep their stored values, and a rerun appends nothing.
+    """
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        doses = doses.join(stored.select("pat_id"), "pat_id", "left_anti")
+    return append_new_keys(spark, build(doses), path, "pat_id")
+
+
+def refresh_patient_features(table: VersionedTable, doses: DataFrame, new_years: Sequence[int]) -> DataFrame:
+    """Bring stored patient features up to date with newly loaded years and say what changed.
+
+    Only patients with a dose in ``new_years`` are computed again, from all their doses.
+    The result becomes a new version of ``table``; all other rows are carried over.
+    """
+    stored = table.read()
+    touched = doses.where(F.col("claim_year").isin(list(new_years))).select("pat_id").distinct()
+    theirs = doses.join(touched, "pat_id", "left_semi")
+    fresh = feature_ops.merge_patient_features(feature_ops.dose_features(theirs),
+                                               feature_ops.prescriber_features(theirs))
+    table.write(stored.join(touched, "pat_id", "left_anti").unionByName(fresh))
+    return feature_ops.feature_changes(stored, table.read())
+
+
+def opioid_episodes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous treatment episodes per patient."""
+    return opioid_episodes(feature_job(spark, data_dir).doses)

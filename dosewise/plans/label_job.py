@@ -111,6 +111,12 @@ def label_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows
 
 
+def demographic_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom the labeled dataset represents, by sex and age group."""
+    return cohorts.demographic_report(label_job(spark, data_dir).read("labeled"),
+                                      ClaimSources(spark, data_dir).table("patients"))
+
+
 def diagnosis_patterns_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_code_patterns(ClaimSources(spark, data_dir).diagnosis_codes)
 

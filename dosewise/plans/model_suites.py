@@ -32,7 +32,7 @@ from dosewise.operators import metrics, models, prepare
 from dosewise.operators.features import FEATURES
 from dosewise.plans.label_job import label_job
 from dosewise.session import input_state, job_folder
-from dosewise.sources.tables import write_table
+from dosewise.sources.tables import load_or_build, read_if_exists, write_table
 
 LABEL = prepare.LABEL
 KEY = prepare.KEY
@@ -64,25 +64,56 @@ def _sum_weights(df: DataFrame) -> float:
     return float(_train(df).agg(F.sum(models.WEIGHT)).collect()[0][0] or 1.0)
 
 
+class SingleClassError(ValueError):
+    """The labels hold fewer than two classes, so no model can be trained."""
+
+
+def open_dataset(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
+    """The dataset stored at ``path`` and whether it was built now.
+
+    A stored dataset is never replaced. Where none is stored, the one that ``build`` makes
+    is stored first, such as patient features with placeholder labels.
+    """
+    missing = read_if_exists(spark, path) is None
+    return load_or_build(spark, path, build), missing
+
+
+def run_suite_from(spark: SparkSession, path: str, build: Callable[[], DataFrame], fitters: dict[str, Fitter],
+                   out_dir: str) -> SuiteResult:
+    """A split suite on the dataset stored at ``path``, or on the one ``build`` makes; it
+    stops before any fit if the labels have a single class."""
+    return run_split_suite(spark, open_dataset(spark, path, build)[0], fitters, out_dir)
+
+
 def require_two_classes(df: DataFrame, label: str = LABEL) -> None:
     """Fail clearly when the rows hold fewer than two label classes."""
     classes = [r[0] for r in df.select(label).distinct().limit(3).collect()]
     if len([c for c in classes if c is not None]) < 2:
-        raise ValueError(
+        raise SingleClassError(
             f"model training needs both classes of {label!r}; found {sorted(c for c in classes if c is not None)}"
             " (placeholder labels have a single class)")
 
 
 # Fitters of the individual models.
 
-def logistic_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    """Standard-scaled imputed features, balanced class weights, C = 1."""
-    imputed = prepare.impute_median(raw)[0]
-    scaled = prepare.standard_scale(imputed)[0]
+def fit_balanced_logistic(raw: DataFrame) -> tuple[DataFrame, PipelineModel, DataFrame]:
+    """Standard-scaled imputed features, balanced class weights, C = 1.
+
+    Returns the prepared rows of every split, the model fitted on the training rows, and
+    the fitted preparation as ``(feature, median, mean, std)``.
+    """
+    imputed, medians = prepare.impute_median(raw)
+    scaled, scales = prepare.standard_scale(imputed)
     weighted = _with_weight(scaled, prepare.weight_column(prepare.class_weights(scaled)))
     model = models.logistic("balanced", sum_weights=_sum_weights(weighted),
                             weighted=True).fit(models.sized_for_fit(_train(weighted)))
-    return models.scored_rows(model.transform(_test(weighted)), "logistic_balanced"), model
+    preparation = medians.select("feature", "median").join(scales.select("feature", "mean", "std"), "feature")
+    return weighted, model, preparation
+
+
+def logistic_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    rows, model, _ = fit_balanced_logistic(raw)
+    return models.scored_rows(model.transform(_test(rows)), "logistic_balanced"), model
 
 
 def logistic_plain(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
