@@ -1,7 +1,7 @@
 """Model input preparation: feature selection, seeded stratified splits and folds,
 and fitted imputation, clipping, scaling and class weights.
 
-Fitted steps compute a handful of statistics with one aggregation over the
+Fitted steps compute a handful of statistics with a few aggregations over the
 fitting rows; only those numbers reach the driver, and they are applied as
 literals inside Spark's generated code. By default every step is fitted on
 training rows only; ``fit_on='all'`` fits on all rows instead.
@@ -9,7 +9,6 @@ training rows only; ``fit_on='all'`` fits on all rows instead.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.operators.features import FEATURES
+from dosewise.operators.quantiles import exact_quantiles
 from dosewise.operators.ranking import seeded_ranks
 
 LABEL = "oud_label"
@@ -98,8 +98,13 @@ def _fit(df: DataFrame, columns: Sequence[str], stats: dict[str, callable]) -> F
     return Fitted({c: {name: row[f"{i}__{name}"] for name in stats} for i, c in enumerate(columns)})
 
 
+def _fit_quantiles(df: DataFrame, columns: Sequence[str], shares: dict[str, float]) -> Fitted:
+    values = exact_quantiles(df, columns, list(shares.values()))
+    return Fitted({c: dict(zip(shares, values[c])) for c in columns})
+
+
 def fit_medians(df: DataFrame, columns: Sequence[str] = FEATURES, fit_on: str = "train") -> Fitted:
-    return _fit(_fit_rows(df, fit_on), columns, {"median": F.median})
+    return _fit_quantiles(_fit_rows(df, fit_on), columns, {"median": 0.5})
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] = FEATURES,
@@ -118,7 +123,7 @@ def impute_median(df: DataFrame, columns: Sequence[str] = FEATURES,
 def cap_outliers(df: DataFrame, columns: Sequence[str] = FEATURES, q: float = 0.995,
                  fit_on: str = "train") -> tuple[DataFrame, DataFrame]:
     """Clip values above the fitted ``q`` quantile; returns rows and ``(feature, cap, clipped)``."""
-    fitted = _fit(_fit_rows(df, fit_on), columns, {"cap": lambda c: F.percentile(c, q)})
+    fitted = _fit_quantiles(_fit_rows(df, fit_on), columns, {"cap": q})
     clipped = df.agg(*[F.count_if(F.col(c) > F.lit(fitted.get(c, "cap"))).alias(c) for c in columns])
     out = df.select(*[
         (F.when(F.col(c) > F.lit(fitted.get(c, "cap")), F.lit(fitted.get(c, "cap")))
@@ -145,10 +150,7 @@ def standard_scale(df: DataFrame, columns: Sequence[str] = FEATURES,
 def robust_scale(df: DataFrame, columns: Sequence[str] = FEATURES,
                  fit_on: str = "train") -> tuple[DataFrame, DataFrame]:
     """``(x - median) / IQR`` fitted on train with interpolated quartiles; IQR 0 counts as 1."""
-    fitted = _fit(_fit_rows(df, fit_on), columns,
-                  {"median": lambda c: F.percentile(c, 0.5),
-                   "p25": lambda c: F.percentile(c, 0.25),
-                   "p75": lambda c: F.percentile(c, 0.75)})
+    fitted = _fit_quantiles(_fit_rows(df, fit_on), columns, {"median": 0.5, "p25": 0.25, "p75": 0.75})
     iqr = {c: (None if fitted.get(c, "p75") is None else fitted.get(c, "p75") - fitted.get(c, "p25"))
            for c in columns}
 
@@ -205,7 +207,3 @@ def _join_report(stats: DataFrame, per_col: DataFrame, columns: Sequence[str], n
         F.struct(F.lit(c).alias("feature"), F.col(c).alias(name)) for c in columns])).alias("x")
     ).select("x.feature", f"x.{name}")
     return stats.join(long, "feature", "inner")
-
-
-def ceil_share(share: float, n: int) -> int:
-    return int(math.ceil(share * n))

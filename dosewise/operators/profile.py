@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from dosewise.operators.features import FEATURES
 from dosewise.operators.joins import broadcast_if_small
+from dosewise.operators.quantiles import exact_quantiles
 
 LABEL = "oud_label"
 QUARTILES = (0.25, 0.5, 0.75)
@@ -63,15 +64,16 @@ def approx_quantiles_by_year(df: DataFrame, column: str = "daily_MME",
 
 def feature_summary(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Mean, median, sample std, min, max and null count of each feature."""
-    long = long_values(df, columns, name="feature")
-    return long.groupBy("feature").agg(
+    medians = df.sparkSession.createDataFrame(
+        [(c, *values) for c, values in exact_quantiles(df, columns, [0.5]).items()], "feature string, median double")
+    stats = long_values(df, columns, name="feature").groupBy("feature").agg(
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
     )
+    return stats.join(medians, "feature").select("feature", "mean", "median", "std", "min", "max", "nulls")
 
 
 def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
