@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +32,25 @@ KEY = "pat_id"
 SEED = 42
 VECTOR = "_x"
 WEIGHT = "_w"
-# Iterative fitters run one distributed pass per step; each pass costs a task
-# per partition, so training rows are packed into partitions of about this
-# many rows (a patient row holds six numbers and a label).
-ROWS_PER_FIT_PARTITION = 500_000
 
 
-def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """The rows in ``ceil(rows / rows_per_partition)`` partitions, never more than now.
+def stored_for_fit(df: DataFrame) -> DataFrame:
+    """The rows, written to the checkpoint folder in partitions of a size that Spark picks.
 
-    Small training tables then run each optimizer pass as one task, and large
-    ones keep one task per ``rows_per_partition`` rows; nothing is shuffled.
+    Fitters run a job per step. Over stored rows such a job carries no plan of the steps
+    that prepared them, which otherwise costs far more than the step itself, and every
+    pass sees the same rows in the same partitions.
     """
-    parts = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+    return df.hint("rebalance").checkpoint()
+
+
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fits a pipeline of transformers and one estimator, over stored input of the latter."""
+    *transformers, estimator = pipeline.getStages()
+    for step in transformers:
+        train = step.transform(train)
+    used = [c for c in (VECTOR, LABEL, WEIGHT) if c in train.columns]
+    return PipelineModel([*transformers, estimator.fit(stored_for_fit(train.select(*used)))])
 
 
 def assembler(columns: Sequence[str] = FEATURES, out: str = VECTOR) -> VectorAssembler:
@@ -115,8 +120,8 @@ class KernelSVM:
     """Radial-kernel SVM through random Fourier features (Rahimi and Recht, 2007).
 
     ``z(x) = sqrt(2/D) cos(Wx + b)`` with ``W ~ N(0, 2 gamma)`` approximates the
-    kernel ``exp(-gamma |x - y|^2)``; the features are plain column expressions, so
-    they run in Spark's generated code. A linear SVM fits on part of the training
+    kernel ``exp(-gamma |x - y|^2)``; they are one matrix
+    product per Arrow batch. A linear SVM fits on part of the training
     rows and a logistic model on the other part turns its margins into
     probabilities (Platt, 1999).
     """
@@ -133,18 +138,19 @@ class KernelSVM:
     tol: float = 1e-4
 
     def _features(self, df: DataFrame, gamma: float) -> DataFrame:
+        """Adds the Fourier features of each row as a vector; a missing value counts as 0."""
         rng = np.random.default_rng(self.seed)
-        d = len(self.columns)
-        w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(self.components, d))
+        size = len(self.columns)
+        w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(self.components, size))
         b = rng.uniform(0.0, 2.0 * math.pi, size=self.components)
         scale = math.sqrt(2.0 / self.components)
-        cols = []
-        for k in range(self.components):
-            lin = F.lit(float(b[k]))
-            for j, c in enumerate(self.columns):
-                lin = lin + F.lit(float(w[k, j])) * F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-            cols.append((F.lit(scale) * F.cos(lin)).alias(f"_rff{k}"))
-        return df.select("*", *cols)
+
+        @F.pandas_udf("array<double>")
+        def fourier(x: pd.Series) -> pd.Series:
+            return pd.Series(list(scale * np.cos(np.array(x.tolist()).reshape(-1, size) @ w.T + b)))
+
+        values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.columns])
+        return df.withColumn(VECTOR, array_to_vector(fourier(values)))
 
     def fit_score(self, train: DataFrame, test: DataFrame, name: str = "svm") -> DataFrame:
         gamma = self.gamma
@@ -152,26 +158,21 @@ class KernelSVM:
             var = train.select(F.explode(F.array(*[F.col(c).cast("double") for c in self.columns]))
                                .alias("v")).agg(F.var_pop("v")).collect()[0][0] or 1.0
             gamma = 1.0 / (len(self.columns) * (var or 1.0))
-        rff = [f"_rff{k}" for k in range(self.components)]
         # Calibration rows: ceil(share * c) seeded rows of each class of size c. They never
-        # take part in the margin fit. Rows are ranked before they gain the derived columns.
-        tr = self._features(seeded_ranks(train, KEY, [LABEL], self.seed + 1), gamma)
+        # take part in the margin fit.
         held = F.col("_rank") <= F.ceil(F.lit(self.calibration_share) * F.col("_group_rows"))
-        ranked = tr.withColumn("_held", held).drop("_rank", "_group_rows")
-        fit_rows = ranked.where(~F.col("_held")).drop("_held")
-        calib_rows = ranked.where(F.col("_held")).drop("_held")
+        ranked = seeded_ranks(train, KEY, [LABEL], self.seed + 1).withColumn("_held", held)
+        rows = stored_for_fit(self._features(ranked, gamma).select(VECTOR, LABEL, "_held"))
+        calib_rows = rows.where("_held")
         if calib_rows.select(LABEL).distinct().limit(2).count() < 2:
             raise ValueError("calibration needs at least one held-out row of each class")
-        svm = Pipeline(stages=[assembler(rff), LinearSVC(featuresCol=VECTOR, labelCol=LABEL,
-                                                          regParam=self.reg, maxIter=self.max_iter,
-                                                          tol=self.tol)])
-        svm_model = svm.fit(sized_for_fit(fit_rows))
+        svm = LinearSVC(featuresCol=VECTOR, labelCol=LABEL, regParam=self.reg, maxIter=self.max_iter,
+                        tol=self.tol).fit(rows.where("NOT _held"))
         margin = vector_to_array(F.col("rawPrediction"))[1]
-        calib = svm_model.transform(calib_rows).select(margin.alias("m"), LABEL)
-        platt = Pipeline(stages=[assembler(["m"]), LogisticRegression(
-            featuresCol=VECTOR, labelCol=LABEL, regParam=0.0)]).fit(sized_for_fit(calib))
-        te = svm_model.transform(self._features(test, gamma)).select(
-            KEY, LABEL, margin.alias("m"))
+        calib = svm.transform(calib_rows).select(margin.alias("m"), LABEL)
+        platt = fit(Pipeline(stages=[assembler(["m"]), LogisticRegression(
+            featuresCol=VECTOR, labelCol=LABEL, regParam=0.0)]), calib)
+        te = svm.transform(self._features(test, gamma)).select(KEY, LABEL, margin.alias("m"))
         return scored_rows(platt.transform(te), name)
 
 

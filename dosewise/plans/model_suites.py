@@ -43,8 +43,8 @@ SEED = 42
 # ``parallelism`` does; each fit's own work is distributed by Spark.
 PARALLEL_FITS = 8
 
-# A fitter takes rows with a ``split`` column ('train' rows are fitted, 'test'
-# rows scored) and returns the scored test rows and the fitted model.
+# A fitter takes rows without missing features and with a ``split`` column ('train' rows
+# are fitted, 'test' rows scored) and returns the scored test rows and the fitted model.
 Fitter = Callable[[DataFrame], tuple[DataFrame, PipelineModel | None]]
 
 
@@ -103,65 +103,63 @@ def fit_balanced_logistic(raw: DataFrame) -> tuple[DataFrame, PipelineModel, Dat
     the fitted preparation as ``(feature, median, mean, std)``.
     """
     imputed, medians = prepare.impute_median(raw)
-    scaled, scales = prepare.standard_scale(imputed)
-    weighted = _with_weight(scaled, prepare.weight_column(prepare.class_weights(scaled)))
-    model = models.logistic("balanced", sum_weights=_sum_weights(weighted),
-                            weighted=True).fit(models.sized_for_fit(_train(weighted)))
+    weighted, model, scales = _balanced_logistic(imputed)
     preparation = medians.select("feature", "median").join(scales.select("feature", "mean", "std"), "feature")
     return weighted, model, preparation
 
 
-def logistic_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    rows, model, _ = fit_balanced_logistic(raw)
+def _balanced_logistic(imputed: DataFrame) -> tuple[DataFrame, PipelineModel, DataFrame]:
+    scaled, scales = prepare.standard_scale(imputed)
+    weighted = _with_weight(scaled, prepare.weight_column(prepare.class_weights(scaled)))
+    model = models.fit(models.logistic("balanced", sum_weights=_sum_weights(weighted), weighted=True), _train(weighted))
+    return weighted, model, scales
+
+
+def logistic_balanced(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    rows, model, _ = _balanced_logistic(imputed)
     return models.scored_rows(model.transform(_test(rows)), "logistic_balanced"), model
 
 
-def logistic_plain(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    """Robust-scaled imputed and clipped features, no weights, C = 1."""
-    imputed = prepare.impute_median(raw)[0]
+def logistic_plain(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    """Robust-scaled and clipped features, no weights, C = 1."""
     capped = prepare.cap_outliers(imputed)[0]
     scaled = prepare.robust_scale(capped)[0]
     n = float(_train(scaled).count())
-    model = models.logistic("plain", sum_weights=n).fit(models.sized_for_fit(_train(scaled)))
+    model = models.fit(models.logistic("plain", sum_weights=n), _train(scaled))
     return models.scored_rows(model.transform(_test(scaled)), "logistic_plain"), model
 
 
-def forest_balanced(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    imputed = prepare.impute_median(raw)[0]
+def forest_balanced(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
     weighted = _with_weight(imputed, prepare.weight_column(prepare.class_weights(imputed)))
-    model = models.forest("balanced", weighted=True).fit(models.sized_for_fit(_train(weighted)))
+    model = models.fit(models.forest("balanced", weighted=True), _train(weighted))
     return models.scored_rows(model.transform(_test(weighted)), "forest_balanced"), model
 
 
-def forest_plain(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    imputed = prepare.impute_median(raw)[0]
-    model = models.forest("plain").fit(models.sized_for_fit(_train(imputed)))
+def forest_plain(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    model = models.fit(models.forest("plain"), _train(imputed))
     return models.scored_rows(model.transform(_test(imputed)), "forest_plain"), model
 
 
-def weighted_boosting(raw: DataFrame, boost: float | None = None) -> tuple[DataFrame, PipelineModel]:
+def weighted_boosting(imputed: DataFrame, boost: float | None = None) -> tuple[DataFrame, PipelineModel]:
     """Positive rows weighted by negatives / positives of the training rows unless
     ``boost`` overrides it."""
-    imputed = prepare.impute_median(raw)[0]
     if boost is None:
         row = (prepare.class_weights(imputed).where(F.col(LABEL) == 1)
                .select("boost_weight").collect())
         boost = float(row[0][0]) if row and row[0][0] is not None else 1.0
     weight = F.when(F.col(LABEL) == 1, F.lit(boost)).otherwise(F.lit(1.0))
     weighted = _with_weight(imputed, weight)
-    model = models.boosting("weighted", weighted=True).fit(models.sized_for_fit(_train(weighted)))
+    model = models.fit(models.boosting("weighted", weighted=True), _train(weighted))
     return models.scored_rows(model.transform(_test(weighted)), "weighted_boosting"), model
 
 
-def default_boosting(raw: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    imputed = prepare.impute_median(raw)[0]
+def default_boosting(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
     capped = prepare.cap_outliers(imputed)[0]
-    model = models.boosting("default").fit(models.sized_for_fit(_train(capped)))
+    model = models.fit(models.boosting("default"), _train(capped))
     return models.scored_rows(model.transform(_test(capped)), "boosting"), model
 
 
-def kernel_svm(raw: DataFrame) -> tuple[DataFrame, None]:
-    imputed = prepare.impute_median(raw)[0]
+def kernel_svm(imputed: DataFrame) -> tuple[DataFrame, None]:
     capped = prepare.cap_outliers(imputed)[0]
     scaled = prepare.robust_scale(capped)[0]
     return models.KernelSVM().fit_score(_train(scaled), _test(scaled), "svm"), None
@@ -194,10 +192,14 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
     rows with the mean and population std of the fold AUCs."""
     folded = prepare.stratified_folds(train_rows.drop("split"), k=k, seed=seed).cache()
 
+    def fold_rows(fold: int) -> DataFrame:
+        raw = folded.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train")).drop("fold")
+        return models.stored_for_fit(prepare.impute_median(raw)[0])
+
+    prepared = _in_parallel([lambda i=fold: fold_rows(i) for fold in range(k)])
+
     def fold_auc(name: str, fit: Fitter, fold: int) -> tuple:
-        raw = folded.withColumn("split", F.when(F.col("fold") == fold, "test")
-                                .otherwise("train")).drop("fold")
-        scored, _ = fit(raw)
+        scored, _ = fit(prepared[fold])
         row = metrics.roc_auc(scored).collect()
         return (name, fold, row[0]["roc_auc"] if row else None)
 
@@ -266,7 +268,7 @@ def fit_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     require_two_classes(labeled)
     rows = split_rows(labeled)
     write_table(rows, result.path("split"))
-    rows = result.read("split").cache()
+    rows = models.stored_for_fit(prepare.impute_median(result.read("split"))[0])
     scored_parts, importances, coefs = [], [], []
     fits = _in_parallel([lambda f=fit: f(rows) for fit in fitters.values()])
     for name, (scored, model) in zip(fitters, fits):
@@ -286,7 +288,6 @@ def fit_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
                 result.path("feature_importances"))
     write_table(_ranked(spark, coefs, "coefficient", absolute=True),
                 result.path("coefficients"))
-    rows.unpersist()
     return result
 
 
@@ -342,8 +343,8 @@ def train_in_rounds(spark: SparkSession, name: str, layers: Sequence[int], rows:
     cols = prepare.present_features(rows)
     layers = [len(cols), *layers[1:]]
     vectors = models.assembler(cols).transform(rows).cache()
-    train = models.sized_for_fit(models.balanced_resample(_train(vectors), vectors)).cache()
-    validation = models.sized_for_fit(vectors.where(F.col("split") == "validation")).cache()
+    train = models.stored_for_fit(models.balanced_resample(_train(vectors), vectors).select(models.VECTOR, LABEL)).cache()
+    validation = models.stored_for_fit(vectors.where(F.col("split") == "validation").select(KEY, models.VECTOR, LABEL)).cache()
     fitted, losses = [], []
     while len(losses) < rule.max_rounds:
         start = fitted[-1].weights if fitted else None
@@ -376,8 +377,8 @@ def fit_wide_part(spark: SparkSession, name: str, network: SuiteResult, rows: Da
     cols = prepare.present_features(rows)
     model = MultilayerPerceptronClassificationModel.load(network.path("best_loss_model"))
     with_logit = models.network_logit(model, models.assembler(cols).transform(rows)).cache()
-    train = models.sized_for_fit(_train(with_logit))
-    wide = models.logistic("plain", [*cols, "_logit"], sum_weights=float(train.count())).fit(train)
+    train = _train(with_logit)
+    wide = models.fit(models.logistic("plain", [*cols, "_logit"], sum_weights=float(train.count())), train)
     write_table(models.scored_rows(wide.transform(_test(with_logit)), name), result.path("scored"))
     with_logit.unpersist()
     return result
@@ -547,8 +548,8 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_auc_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cross_validation(spark, data_dir, "weighted").unionByName(
-        cross_validation(spark, data_dir, "baseline"))
+    label_job(spark, data_dir)  # both suites start from its tables
+    return _union(_in_parallel([lambda n=name: cross_validation(spark, data_dir, n) for name in SPLIT_SUITES]))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

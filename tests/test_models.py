@@ -47,3 +47,28 @@ def test_kernel_svm_recovers_planted_signal(spark):
     assert auc["roc_auc"] > 0.9
     got = scored.collect()
     assert all(0.0 <= r["score"] <= 1.0 and r["predicted"] == int(r["score"] > 0.5) for r in got)
+
+
+def test_tree_models_recover_planted_signal(spark):
+    rows = models.stored_for_fit(_planted(spark, seed=11))
+    fitters = [model_suites.forest_balanced, model_suites.forest_plain,
+               model_suites.weighted_boosting, model_suites.default_boosting]
+    for scored, model in model_suites._in_parallel([lambda f=fit: f(rows) for fit in fitters]):
+        (auc,) = metrics.roc_auc(scored).collect()
+        assert auc["roc_auc"] > 0.9, auc["model"]
+        ranked = models.feature_importances(model, auc["model"], FEATURES)
+        assert max(ranked, key=lambda r: r[2])[1] == FEATURES[0]
+
+
+def test_networks_recover_planted_signal(spark, tmp_path):
+    rows = model_suites.three_way_rows(_planted(spark, seed=13).drop("split"))
+    rule = model_suites.RoundRule(max_rounds=12)
+    run = model_suites.train_in_rounds(spark, "feedforward", models.FEEDFORWARD_LAYERS, rows, str(tmp_path / "deep"), rule)
+    wide = model_suites.fit_wide_part(spark, "wide_deep", run, rows, str(tmp_path / "wide"))
+    for result in (run, wide):
+        (auc,) = metrics.roc_auc(result.read("scored")).collect()
+        assert auc["roc_auc"] > 0.9, auc["model"]
+    rounds = run.read("rounds").collect()
+    # The earliest round of the lowest loss is the best one.
+    assert min(rounds, key=lambda r: (r["val_loss"], r["round"]))["best"]
+    assert sum(r["best"] for r in rounds) == 1
