@@ -82,42 +82,54 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``tool`` is a call; a row of role ``tool`` is the result of its ``call_id``. ``schemas``
     maps a tool's name to its JSON schema: properties with type and enum, and required.
 
-    Returns conv_id, depth, turn, kind (message, call or result), call_id, problems
-    (array, empty if all is well) and json. In each conversation the order by depth, turn,
-    call_id puts every call after the call it uses; plain messages keep depth 0. JSON is
-    canonical: keys sorted, no white space. Of calls or results with the same identifier
-    the one of the smallest turn counts, further ones are kept and reported as repeated. A
-    call without an identifier, in a circle or without a result is kept and reported.
+    Returns conv_id, depth, turn, kind (message, call, result, repeated call or repeated
+    result), call_id, problems (array, empty if all is well) and json. In each conversation
+    the order by depth, turn, call_id puts every call after the call it uses; plain messages
+    keep depth 0. JSON is canonical: keys sorted, no white space. Of calls or results with
+    the same identifier the one of the smallest turn is linked and ordered. Each further one
+    is a row of its own, of a repeated kind and without a depth. A call without an
+    identifier, in a circle or without a result is kept and reported.
     """
     rows = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "after")
     is_call, is_result = F.col("tool").isNotNull(), F.col("role") == "tool"
-    # Which row of an identifier counts is settled by a small aggregate per identifier.
+    # Which row of an identifier counts is settled by a small aggregate per identifier. The
+    # stored row number tells it from the further rows, even from equal ones.
     content = F.xxhash64("turn", "text", "tool", "arguments", "after")
-    tagged = rows.withColumn("row_key", F.struct("turn", content.alias("content")))
-    calls = tagged.filter(is_call)
-    first_calls = (calls.filter("call_id IS NOT NULL").groupBy("conv_id", "call_id")
-                   .agg(F.min_by(F.struct("turn", "tool", "arguments", "after"), "row_key").alias("call"),
-                        F.count("*").alias("copies"))
-                   .select("conv_id", "call_id", "call.*", "copies"))
-    first_results = (tagged.filter(~is_call & is_result & F.col("call_id").isNotNull())
-                     .groupBy("conv_id", "call_id")
+    tagged = stored(rows.filter(F.col("call_id").isNotNull() & (is_call | is_result))
+                    .withColumn("row", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("row_key", F.struct("turn", content.alias("content"), "row"))
+    calls, results = tagged.filter(is_call), tagged.filter(~is_call)
+    first_calls = stored(calls.groupBy("conv_id", "call_id")
+                         .agg(F.min_by(F.struct("row", "turn", "tool", "arguments", "after"), "row_key").alias("call"),
+                              F.count("*").alias("copies"))
+                         .select("conv_id", "call_id", "call.*", "copies"))
+    first_results = (results.groupBy("conv_id", "call_id")
                      .agg(F.min_by(F.struct("turn", "text"), "row_key").alias("result"),
                           F.count("*").alias("results"))
                      .select(F.col("conv_id").alias("result_conv"), F.col("call_id").alias("result_id"),
                              F.col("result.turn").alias("result_turn"), F.col("result.text").alias("result"),
                              "results"))
-    linked = (_with_depth(stored(first_calls)).join(
+    result_rows = results.groupBy("conv_id", "call_id").agg(F.min("row_key")["row"].alias("row"))
+    more_calls = calls.join(first_calls.select("row"), "row", "left_anti").select(
+        "conv_id", "call_id", "turn", "tool", "arguments", "after", F.lit("repeated call").alias("repeated"))
+    more_results = results.join(result_rows.select("row"), "row", "left_anti").select(
+        "conv_id", "call_id", "turn", F.col("text").alias("result"), F.lit("repeated result").alias("repeated"))
+    linked = (_with_depth(first_calls.drop("row")).join(
         first_results.hint("shuffle_hash"),
         F.col("conv_id").eqNullSafe(F.col("result_conv")) & (F.col("call_id") == F.col("result_id")), "full"))
-    unnamed = calls.filter("call_id IS NULL").select(
+    unnamed = rows.filter(is_call & F.col("call_id").isNull()).select(
         "conv_id", "call_id", "turn", "tool", "arguments", "after", F.lit(1).alias("copies"),
         F.lit(0).cast("long").alias("depth"))
-    linked = linked.unionByName(unnamed, allowMissingColumns=True)
+    for more in (unnamed, more_calls, more_results):
+        linked = linked.unionByName(more, allowMissingColumns=True)
 
     parsed = F.try_parse_json("arguments")
-    found = F.when(F.col("turn").isNull() & F.col("copies").isNull(), F.array(F.lit("result without a call"))).otherwise(
+    wrong = _problems(F.col("tool"), parsed, F.col("arguments"), schemas)
+    found = F.when(F.col("repeated") == "repeated result", F.array("repeated"))
+    found = found.when(F.col("repeated") == "repeated call", F.concat(wrong, F.array("repeated")))
+    found = found.when(F.col("copies").isNull(), F.array(F.lit("result without a call"))).otherwise(
         F.concat(
-            _problems(F.col("tool"), parsed, F.col("arguments"), schemas),
+            wrong,
             F.array_compact(F.array(
                 F.when(F.col("call_id").isNull(), F.lit("call without an identifier")),
                 F.when(F.col("results").isNull(), F.lit("call without a result")),
@@ -131,7 +143,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     tools = linked.select(
         F.coalesce("conv_id", "result_conv").alias("conv_id"), "depth",
         F.coalesce("turn", "result_turn").alias("turn"),
-        F.when(F.col("copies").isNull(), "result").otherwise("call").alias("kind"),
+        F.coalesce("repeated", F.when(F.col("copies").isNull(), "result").otherwise("call")).alias("kind"),
         F.coalesce("call_id", "result_id").alias("call_id"), found.alias("problems"),
         F.to_json(record).alias("json"))
     plain = rows.filter(~is_call & (~F.coalesce(is_result, F.lit(False)) | F.col("call_id").isNull())).select(

@@ -159,10 +159,12 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     frame = spark.createDataFrame(rows, schema).withColumn("depth", F.lit("x"))
     got = tool_calls.link_tool_calls(frame, schemas).collect()
     by = {(r["kind"], r["call_id"], r["turn"]): r for r in got}
-    assert len(got) == 9
+    assert len(got) == 10
     assert [by["call", c, t]["depth"] for c, t in (("c1", 3), ("c2", 4), ("c3", 2), ("l1", 8))] == [0, 1, 2, None]
     assert by["call", "c3", 2]["json"] == '{"arguments":{"a":2,"b":1.5},"id":"c3","name":"add","result":"3.5","role":"tool"}'
     assert by["call", "c3", 2]["problems"] == ["repeated result"]
+    again = by["repeated result", "c3", 6]
+    assert again["problems"] == ["repeated result"] and json.loads(again["json"])["result"] == "again"
     assert by["call", "c1", 3]["problems"] == ["mode is not an allowed value", "unexpected z", "call without a result"]
     assert '"arguments":{"a":1,"mode":"y","z":{"c":null,"k":[1,2]}}' in by["call", "c1", 3]["json"]
     assert "a is not of type integer" in by["call", "c2", 4]["problems"]
@@ -173,6 +175,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.link_tool_calls(frame.limit(0), schemas).count() == 0
 
 
+def test_repeated_calls_and_results_are_rows_of_their_own(spark):
+    """Made-up calls and results that share an identifier, some of them equal or without a turn."""
+    call = lambda turn, query: (1, turn, "assistant", None, "c", "t", json.dumps({"q": query}), None)
+    result = lambda turn, text: (1, turn, "tool", text, "c", None, None, None)
+    rows = [call(1, "a"), call(1, "a"), call(4, "b"), result(2, "x"), result(2, "x"), result(5, "y"), result(5, "z"),
+            (None, None, "tool", "p", "d", None, None, None), (None, None, "tool", "q", "d", None, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, after string")
+    got = tool_calls.link_tool_calls(frame, {"t": {"properties": {"q": {"type": "string"}}}}).collect()
+    records = [(r["kind"], json.loads(r["json"])) for r in got]
+    assert Counter((kind, j["arguments"].get("q"), j.get("result")) for kind, j in records if j["id"] == "c") == {
+        ("call", "a", "x"): 1, ("repeated call", "a", None): 1, ("repeated call", "b", None): 1,
+        ("repeated result", None, "x"): 1, ("repeated result", None, "y"): 1, ("repeated result", None, "z"): 1}
+    assert sorted((kind, j["result"]) for kind, j in records if j["id"] == "d")[0][0] == "repeated result"
+    assert {j["result"] for _, j in records if j["id"] == "d"} == {"p", "q"}
+    assert all(r["depth"] is None and r["problems"] == [r["kind"]] for r in got if r["kind"].startswith("repeated"))
+
+
 def test_long_chains_of_calls_are_ordered(spark):
     """Made-up calls, each using the result of the one before."""
     rows = [(1, n, "assistant", None, f"c{n}", "t", "{}", f"c{n - 1}") for n in range(70)]
