@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -30,8 +31,21 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL_REST = re.compile(r"[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?(?:[/?#][^\s\"'<>]*)?")
-ACCOUNT = re.compile(
-    r"(?: ?(?:no|nr|number|id)\b\.?)?[ :=#]{1,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,30}|[0-9](?:[ -]?[0-9]){5,19})(?![A-Za-z0-9])")
+AFTER_CUE = re.compile(r"(?: ?(?i:no|nr|number|id)\b\.?)?[ :=#]{1,4}")
+ACCOUNT = re.compile(r"(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,30}|[0-9](?:[ -]?[0-9]){5,19})(?![A-Za-z0-9])")
+# A passport number with letters: six to nine signs, or letters set apart from the digits.
+PASSPORT = re.compile(
+    r"(?:(?=[0-9]*[A-Z])(?=[A-Z]*[0-9])[A-Z0-9]{6,9}|[A-Z]{1,3}[ -][0-9]{5,8})(?![A-Za-z0-9])")
+
+# Characters of an IBAN, by its country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (
+    item.split(":") for item in (
+        "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+        "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+        "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+        "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+IBANS = {country: re.compile(country + r"[0-9]{2}(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4))
+         for country, length in IBAN_LENGTHS.items()}
 
 SCHEMA = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
           "base_sha256 string, spans string")
@@ -44,8 +58,8 @@ def anchors() -> ahocorasick.Automaton:
     for scheme in ("http://", "https://", "ftp://"):
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        for form in map("".join, product(*zip(cue, cue.upper()))):
+            found.add_word(form, (cue, len(form)))
     found.make_automaton()
     return found
 
@@ -60,6 +74,14 @@ def is_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def _account(text: str, at: int, cue: str) -> re.Match | None:
+    """The number that starts at ``at``. An IBAN ends at its country's length, whatever follows."""
+    if cue == "passport" and (m := PASSPORT.match(text, at)):
+        return m
+    iban = IBANS.get(text[at:at + 2])
+    return (iban or ACCOUNT).match(text, at)
+
+
 def _is_byte(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) <= 3 and int(part or 0) <= 255
@@ -103,9 +125,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             if at >= done["url"] and (m := URL_REST.match(text, last + 1)):
                 take("url", at, m.end(), True)
         elif at >= done["account"] and not (at and text[at - 1].isalnum()):
-            if m := ACCOUNT.match(text, last + 1):
-                value = m[1].replace(" ", "").replace("-", "")
-                take("account", m.start(1), m.end(1), value.isdigit() or is_iban(value))
+            if (gap := AFTER_CUE.match(text, last + 1)) and (m := _account(text, gap.end(), anchor)):
+                value = m[0].replace(" ", "").replace("-", "")
+                take("account", m.start(), m.end(), m.re is PASSPORT or value.isdigit() or is_iban(value))
     return sorted(spans)
 
 

@@ -239,3 +239,23 @@ def test_personal_data_behind_cues():
     text = "IBAN: GB82 WEST 1234 5698 7654 32, account no. 12345678; see https://ex.org/~ann?x=1 or discount 12345678"
     kinds = [(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.find_spans(text, personal_data.anchors())]
     assert kinds == [("url", "https://ex.org/~ann?x=1"), ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "12345678")]
+
+
+@pytest.mark.parametrize("text, number", [
+    ("Account Number: 12345678", "12345678"),
+    ("ACCOUNT NO. 12345678", "12345678"),
+    ("aCCt Id=12-345-678", "12-345-678"),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89 3704 0044 0532 0130 00"),
+    ("Iban Nr. DE89370400440532013000 BANK", "DE89370400440532013000"),
+    ("IBAN DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX", None),
+    ("Passport No. X1234567", "X1234567"),
+    ("PASSPORT NUMBER C01X00T47 ISSUED IN BERLIN", "C01X00T47"),
+    ("passport AB 123456 UK", "AB 123456"),
+    ("passport 123456 789", "123456 789"),
+    ("PASSPORT OFFICE", None),
+    ("account X1234567", None),
+])
+def test_spellings_of_numbers_behind_cues(text, number):
+    """Invented numbers; the IBAN and the passport number C01X00T47 are public samples."""
+    spans = personal_data.find_spans(text, personal_data.anchors())
+    assert [text[a:b] for kind, a, b in spans if personal_data.KINDS[kind] == "account"] == [number] * (number is not None)
