@@ -1,11 +1,13 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
-Only built-in functions: each line is normalised to words, and its set of word bigrams is
-compared with the templates whose size lets them reach the threshold.
+Only built-in functions: a text is read as one run of words, whatever its line breaks, and
+the word bigrams of its passages are compared with the templates. Only passages that are
+dense enough in a template's bigrams to reach the threshold are compared in full.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -34,46 +36,70 @@ def template_bigrams(notice: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _bigrams(line: Column) -> Column:
-    words = F.filter(F.split(line, " "), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def _bigrams(words: Column, start: Column, count: Column) -> Column:
+    """The distinct ones of ``count`` bigrams from position ``start`` (from 0) on."""
+    return F.array_distinct(F.zip_with(F.slice(words, start + 1, count), F.slice(words, start + 2, count),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _best_template(bigrams: Column, templates: list[tuple[str, list[str]]], threshold: float) -> Column:
-    """The best match as (dice, license), or null. A template is compared only if sets of
-    the two sizes can reach the threshold: twice the smaller over the sum of both."""
-    n = F.size(bigrams)
-    scores = []
-    for name, wanted in templates:
-        m = len(wanted)
-        low, high = m * threshold / (2 - threshold), m * (2 - threshold) / threshold
-        dice = 2 * F.size(F.array_intersect(bigrams, F.array(*map(F.lit, wanted)))) / (n + m)
-        scores.append(F.when(n.between(low, high), F.struct(dice.alias("dice"), F.lit(name).alias("license"))))
-    best = F.array_max(F.array(*scores))
-    return F.when(best["dice"] >= threshold, best)
+def _matches(words: Column, hits: Column, name: str, wanted: list[str], threshold: float) -> Column:
+    """Passages that reach the threshold, as (dice, license, start, end) in bigrams.
+
+    ``hits`` has the places of known bigrams. A set of n bigrams can reach the threshold
+    against m only if n lies between the two bounds, and it then shares at least as many as
+    the lower one. The best passage starts and ends with a bigram of the template, so only
+    such ones are tried; of those with the same start the best is returned.
+    """
+    m = len(wanted)
+    least = math.ceil(m * threshold / (2 - threshold) - 1e-9)
+    most = math.floor(m * (2 - threshold) / threshold + 1e-9)
+    own = F.transform(F.filter(hits, lambda h: h["pair"].isin(wanted)), lambda h: h["at"])
+
+    def from_start(places: Column, start: Column, i: Column) -> Column:
+        def compared(end: Column) -> Column:
+            passage = F.array(_bigrams(words, start, end - start + 1))
+            dice = F.transform(passage, lambda p: 2 * F.size(F.array_intersect(p, F.array(*map(F.lit, wanted)))) / (F.size(p) + m))
+            return F.struct(dice[0].alias("dice"), F.lit(name).alias("license"), start.alias("start"), end.alias("end"))
+
+        ends = F.filter(F.slice(places, i + least, most - least + 1), lambda end: end - start < most)
+        return F.array_max(F.transform(ends, compared))
+
+    found = F.flatten(F.transform(F.filter(F.array(own), lambda places: F.size(places) >= least),
+                                  lambda places: F.transform(places, lambda start, i: from_start(places, start, i))))
+    return F.filter(found, lambda x: x["dice"] >= threshold)
+
+
+def _apart(matches: Column) -> Column:
+    """The best match, then the best that shares no word with it, and so on."""
+    return F.aggregate(
+        F.sort_array(matches, asc=False), F.slice(matches, 1, 0),
+        lambda chosen, x: F.when(
+            F.exists(chosen, lambda c: (x["start"] <= c["end"] + 1) & (c["start"] <= x["end"] + 1)), chosen)
+        .otherwise(F.concat(chosen, F.array(x))))
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: doc_id, n_notices (lines that match),
-    licenses (their distinct names, sorted) and best_dice (null without a match).
+    """One row per row of ``docs(doc_id, text)``: doc_id, n_notices (passages that match and
+    share no word), licenses (their distinct names, sorted) and best_dice (null without a match).
 
-    Null and empty texts have no notices. Of equally good templates a line takes the name
-    that sorts last. Other columns are ignored.
+    A notice may be wrapped over lines or stand inside a longer line. Null and empty texts
+    have no notices. Of equally good templates a passage takes the name that sorts last.
+    Other columns are ignored.
     """
     prepared = [(name, template_bigrams(notice)) for name, notice in templates]
-    sizes = [len(b) for _, b in prepared]
-    most = max(sizes) * (2 - threshold) / threshold + 2
-    least = min(sizes) * threshold / (2 - threshold) + 1
-    plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
-    # Distinct bigrams can be far fewer than words, so only the lower bound holds for words.
-    lines = F.filter(F.split(plain, "\n"), lambda x: F.length(x) >= 2 * int(least))
-    sets = F.filter(F.transform(lines, _bigrams), lambda b: F.size(b) <= int(most))
-    found = F.filter(F.transform(sets, lambda b: _best_template(b, prepared, threshold)),
-                     lambda m: m.isNotNull())
-    return (docs.select("doc_id", found.alias("found"))
+    pairs = sorted({pair for _, wanted in prepared for pair in wanted})
+    firsts = sorted({pair.split(" ")[0] for pair in pairs})
+    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    words = F.col("words")
+    # Few words start a known bigram, so few bigrams are put together.
+    places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(firsts), i)))
+    hits = F.filter(F.transform(places, lambda i: F.struct(i.alias("at"), F.concat_ws(" ", words[i], F.get(words, i + 1)).alias("pair"))),
+                    lambda h: h["pair"].isin(pairs))
+    return (docs.select("doc_id", F.split(plain, " ").alias("words"))
+            .select("doc_id", "words", hits.alias("hits"))
+            .select("doc_id", F.concat(*(_matches(words, F.col("hits"), name, wanted, threshold)
+                                         for name, wanted in prepared)).alias("matches"))
+            .select("doc_id", _apart(F.col("matches")).alias("found"))
             .select("doc_id",
                     F.size("found").cast("long").alias("n_notices"),
                     F.array_sort(F.array_distinct("found.license")).alias("licenses"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -115,16 +116,23 @@ def test_toxicity_of_odd_rows(spark):
         toxicity.train(docs, labels.limit(0), queries.TOXICITY_CATEGORIES)
 
 
-def plain_licenses(text):
-    found = []
-    for line in (text or "").lower().split("\n"):
-        words = re.sub(r"[\W_]+", " ", line).split()
-        own = {f"{a} {b}" for a, b in zip(words, words[1:])}
-        scores = [(2 * len(own & set(b)) / (len(own) + len(b)), name) for name, notice in license_scan.TEMPLATES
-                  for b in [license_scan.template_bigrams(notice)]]
-        if max(scores)[0] >= license_scan.THRESHOLD:
-            found.append(max(scores))
-    return len(found), sorted({n for _, n in found}), max((d for d, _ in found), default=None)
+def license_score(words):
+    own = {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return max((2 * len(own & set(b)) / (len(own) + len(b)), name) for name, notice in license_scan.TEMPLATES
+               for b in [license_scan.template_bigrams(notice)])
+
+
+def split_words(text):
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
+
+
+def best_passage(text):
+    """The best score over every passage of up to 65 words."""
+    words = split_words(text or "")
+    known = {w for _, notice in license_scan.TEMPLATES for w in split_words(notice)}
+    found = [license_score(words[a:b]) for a in range(len(words)) if words[a] in known
+             for b in range(a + 4, min(a + 65, len(words)) + 1) if words[b - 1] in known]
+    return max((d for d, _ in found if d >= license_scan.THRESHOLD), default=None)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -134,9 +142,38 @@ def test_licenses_match_plain_version(spark, request, folder):
     extra = [(-1, None), (-2, ""), (-3, "released UNDER the mit license!\nx\nLicensed under CC-BY NC 4.0"), (-4, "the MIT License"),
              (-5, "licensed under the apache license version 2.0 " * 3)]
     docs = docs.union(spark.createDataFrame(extra, docs.schema))
-    got = {r["doc_id"]: (r["n_notices"], r["licenses"], r["best_dice"]) for r in license_scan.scan_licenses(docs).collect()}
-    assert got == {r["doc_id"]: plain_licenses(r["text"]) for r in docs.collect()}
-    assert got[-3][0] == 2
+    got = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
+    rows = docs.collect()
+    assert len(got) == len({r["doc_id"] for r in rows})
+    for doc, text in rows:
+        lines = [m for line in (text or "").split("\n") for m in [license_score(split_words(line))] if m[0] >= license_scan.THRESHOLD]
+        assert {name for _, name in lines} <= set(got[doc]["licenses"]) and len(lines) <= got[doc]["n_notices"]
+        assert (got[doc]["best_dice"] is None) == (got[doc]["n_notices"] == 0) == (not got[doc]["licenses"])
+    for doc, text in [r for r in rows if r["doc_id"] is None or r["doc_id"] < 0 or got[r["doc_id"]]["n_notices"]][:60] + rows[:60]:
+        assert got[doc]["best_dice"] == best_passage(text)
+    assert [got[i]["n_notices"] for i in (-1, -2, -3, -4, -5)] == [0, 0, 2, 0, 3]
+    assert got[-3]["licenses"] == ["CC-BY-NC-4.0", "MIT"]
+
+
+MIT_TEXT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.")
+
+
+def test_wrapped_and_embedded_licenses(spark):
+    notices = {"MIT": MIT_TEXT, **{name: notice for name, notice in license_scan.TEMPLATES if name in ("BSD-3-Clause", "GPL-3.0")}}
+    rows, want = [], []
+    for name, notice in notices.items():
+        wrapped = textwrap.wrap(notice, 40)
+        for text in (notice, "\n".join(wrapped), "\n".join(f" * {line}" for line in wrapped),
+                     f"Some words of the author come first. {notice} And the paragraph goes on to other things."):
+            rows.append((len(rows), text))
+            want.append((1, [name], 1.0))
+    rows.append((len(rows), " ".join(["Our tool is released under the MIT License.", "Its pictures are licensed under CC BY-SA 4.0, see below."])))
+    want.append((2, ["CC-BY-SA-4.0", "MIT"], 1.0))
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in got] == want
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
