@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.texts import ALPHANUMERIC, as_bytes, slices
+from dosewise.llm.texts import ALPHANUMERIC, as_bytes, slices, stored
 
 RUN = 10
 GRAM = 5
@@ -121,7 +121,7 @@ class BenchmarkIndex:
 
 
 def _scan(docs: DataFrame, index) -> DataFrame:
-    """doc_id, n_words, runs (start, end) and items of each row."""
+    """row, doc_id, n_words, runs (start, end) and items of each row of ``docs(row, doc_id, text)``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
         for batch in slices(batches):
@@ -140,17 +140,17 @@ def _scan(docs: DataFrame, index) -> DataFrame:
                 if known.names[item] is not None:
                     items[doc].add(known.names[item])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(ends - starts, pa.int64()),
+                [batch.column("row"), batch.column("doc_id").cast(pa.int64()), pa.array(ends - starts, pa.int64()),
                  pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
-                ["doc_id", "n_words", "runs", "items"])
+                ["row", "doc_id", "n_words", "runs", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, n_words long, runs array<struct<start:long,end:long>>, items array<string>")
+    return docs.mapInArrow(
+        scan, "row long, doc_id long, n_words long, runs array<struct<start:long,end:long>>, items array<string>")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit (words inside shared runs), runs
+    """One row per row of ``docs(doc_id, text)``: doc_id, n_words, n_hit (words inside shared runs), runs
     (start and end in words), items (identifiers as sorted text) and contaminated.
 
     A shared run has at least ``RUN`` words, or all words of a shorter benchmark item. A null
@@ -160,6 +160,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / index_bytes))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if parts > 1:  # the results of a row are put together by its number, which must not change
+        docs = stored(docs)
     found = []
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
@@ -169,8 +172,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
     if parts > 1:
         for more in found[1:]:
             merged = merged.union(more)
-        merged = merged.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
+        merged = merged.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     covered = F.aggregate(
         F.array_sort("runs"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
@@ -178,5 +181,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
             (a["n"] + F.greatest(F.lit(0), r["end"] - F.greatest(r["start"], a["upto"]))).alias("n"),
             F.greatest(a["upto"], r["end"]).alias("upto")),
         lambda a: a["n"])
-    return merged.select("doc_id", "n_words", covered.alias("n_hit"), "runs", "items",
+    return merged.select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort("runs").alias("runs"), "items",
                          (F.size("runs") > 0).alias("contaminated"))

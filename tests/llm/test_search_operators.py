@@ -115,6 +115,14 @@ def test_contamination_of_short_items_overlaps_and_parts(spark):
     assert contamination.find_contamination(frame, bench.limit(0)).filter("contaminated").count() == 0
 
 
+def test_contamination_of_rows_without_an_id_of_their_own(spark):
+    bench = spark.createDataFrame([(1, "first benchmark item"), (2, "the second one"), (3, "a third")], "item_id long, text string")
+    docs = [(None, "has the first benchmark item"), (None, "clean"), (4, "the second one and a third"), (4, "clean too"), (4, "clean too")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    whole, parts = (sorted(map(str, contamination.find_contamination(frame, bench, size).collect())) for size in (10**6, 10))
+    assert whole == parts and len(parts) == 5 and sum("contaminated=True" in r for r in parts) == 2
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
