@@ -16,16 +16,32 @@ from dosewise.llm.queries import TOXICITY_CATEGORIES, piece_model_path, table
 from dosewise.session import checkpoint_root
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, with all their columns."""
-    kept = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row, since a doc_id may be null or repeated."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows as documents that have their row number for a doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is a doc_id in ``kept``, without the number."""
+    kept = kept.select(F.col("doc_id").alias("_kept_row"))
+    return rows.join(kept, F.col(ROW) == F.col("_kept_row"), "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
     chain = toxicity.train(docs, table(spark, folder, "labels"), TOXICITY_CATEGORIES)
-    return _only(docs, toxicity.score_toxicity(docs, chain).filter("NOT toxic"))
+    rows = _numbered(spark, docs)
+    return _only(rows, toxicity.score_toxicity(_by_row(rows), chain).filter("NOT toxic"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,15 +53,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest doc_id from each near-duplicate component."""
-    found = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    return _only(docs, found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row from each near-duplicate component: that of the smallest doc_id, if any has one."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(_by_row(rows), simhash.SHINGLE_WORDS, simhash.MAX_BITS)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = (rows.select(ROW, "doc_id").join(found.select(F.col("doc_id").alias(ROW), "component_id"), ROW)
+             .groupBy("component_id").agg(F.min(order)[ROW].alias("doc_id")))
+    return _only(rows, first)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = contamination.find_contamination(docs, table(spark, folder, "benchmark"))
-    return _only(docs, found.filter("NOT contaminated"))
+    rows = _numbered(spark, docs)
+    found = contamination.find_contamination(_by_row(rows), table(spark, folder, "benchmark"))
+    return _only(rows, found.filter("NOT contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -237,6 +237,25 @@ def test_long_chains_of_calls_are_ordered(spark):
     assert sorted((r["turn"], r["depth"]) for r in got) == [(n, n) for n in range(70)]
 
 
+def test_pipeline_stages_decide_by_row(spark, scratch):
+    """Made-up rude and kind texts, in rows without a doc_id or with a repeated one."""
+    folder = f"{scratch}/rows"
+    rude, kind, passage = "you are a fool", "have a kind day", " ".join(f"passage{i}" for i in range(12))
+    named = [(i, rude if i % 3 else kind) for i in range(60)]
+    spark.createDataFrame([(i, int(i % 3 > 0), 1) for i, _ in named], "doc_id long, toxic int, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, folder).collect()), key=str)
+
+    unnamed = [(None, rude), (None, kind), (None, kind)]
+    assert [r for r in kept(corpus_pipeline.drop_toxic, named + unnamed) if r[0] is None] == unnamed[1:]
+    assert kept(corpus_pipeline.drop_contaminated, [(None, passage), (None, kind), (5, passage), (5, kind)]) == [(5, kind), (None, kind)]
+    assert kept(corpus_pipeline.drop_near_duplicates, [(None, kind), (7, kind), (7, kind), (9, kind), (None, rude), (None, rude)]) == [
+        (7, kind), (None, rude)]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, request, folder, scratch):
     folder = request.getfixturevalue(folder)
