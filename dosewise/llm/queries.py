@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from dosewise.llm import (
     contamination,
+    divergence,
     language,
     license_scan,
     line_dedup,
+    minhash,
     nearest,
+    periodic,
     personal_data,
     pieces,
     simhash,
@@ -95,3 +98,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return personal_data.find_personal_data(table(spark, folder, "documents"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest one, and digests of all runs and
+    of the text without the repeats."""
+    found = periodic.find_periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def near_duplicate_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word shingles and near-duplicate component of every document."""
+    return minhash.near_duplicate_sets(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
