@@ -26,7 +26,7 @@ SCALE = 1_000_000_000
 SMOOTHING = 5
 
 # Cells (terms times sources) of one part of the vocabulary, and counts held before they are sent on.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 100_000
 HELD_COUNTS = 200_000
 
 # Everything but ASCII letters and non-ASCII bytes becomes a space; A-Z becomes a-z.
