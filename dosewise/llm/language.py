@@ -20,6 +20,11 @@ UNDETERMINED = "und"
 
 # Documents per language that training takes at most.
 TRAINING_DOCS = 200
+
+# A long training text is reduced to this many parts of this many bytes.
+SAMPLED_PARTS = 32
+SAMPLED_BYTES = 256
+
 UNITS = 8
 TRAINING_STEPS = 250
 TRAINING_WINDOW = 32
@@ -146,13 +151,29 @@ class ByteLabeller:
 def train(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> ByteLabeller:
     """Fits the network on at most ``most_docs`` documents of each language in
     ``docs(doc_id, text, lang)``: those of the smallest hash. Rows with a null part or without
-    a letter teach nothing."""
+    a letter teach nothing. Of a long text only ``SAMPLED_PARTS`` parts reach the driver. Without
+    documents an untrained network is returned; documents that teach nothing are an error."""
     usable = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     sample = usable.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= most_docs)
-    rows = usable.select("doc_id", "text", "lang").join(
-        F.broadcast(sample.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").collect()
-    rows = sorted((r["lang"], r["doc_id"], r["text"].encode()) for r in rows if has_letter(r["text"].encode()))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Evenly spaced parts of each text with a letter, enough to draw windows from."""
+        for batch in slices(batches):
+            parts = []
+            for text in as_bytes(batch):
+                steps = range(0, len(text), max(SAMPLED_BYTES, -(-len(text) // SAMPLED_PARTS)))
+                parts.append(b"".join(text[a:a + SAMPLED_BYTES] for a in steps) if has_letter(text) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("doc_id").cast(pa.int64()), pa.array(parts, pa.binary())],
+                ["lang", "doc_id", "part"])
+
+    rows = (usable.select("doc_id", "text", "lang")
+            .join(F.broadcast(sample.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+            .mapInArrow(windows, "lang string, doc_id long, part binary").filter("part IS NOT NULL").collect())
+    rows = sorted((r["lang"], r["doc_id"], bytes(r["part"])) for r in rows)
+    if not rows and docs.isEmpty():
+        return ByteLabeller([UNDETERMINED])
     if not rows:
         raise ValueError("no document has a language to learn from")
     languages = sorted({r[0] for r in rows})

@@ -190,7 +190,7 @@ def component_roots(nodes: DataFrame, docs: DataFrame, shingle_words: int, min_p
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         apart = left.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
         members = stored(left.select("bucket", "node").join(apart.select("bucket"), "bucket"))
-        width *= 8
+        width *= 32
     return roots if roots is not None else nodes.select("node", F.col("node").alias("root")).limit(0)
 
 

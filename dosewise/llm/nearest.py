@@ -64,24 +64,25 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataF
 
     Both tables have vec_id and ``vector`` (array of long). Ties go to the smaller vec_id.
     Rows with a null vec_id or vector take no part, and only vectors of the same number of
-    components are compared. Products must fit in 64 bits. Repeated rows count one by one.
+    components are compared. Products must fit in 64 bits. Repeated candidates count one by
+    one. Repeated queries give one result; a vec_id with several vectors gives one for each.
     """
     rows = [t.select("vec_id", "vector").filter("vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0")
             for t in (candidates, queries)]
+    rows[1] = stored(rows[1].distinct().withColumn("query", F.monotonically_increasing_id()))
     parts = max(1, math.ceil(rows[1].count() / QUERY_ROWS))
     found = None
     for part in range(parts):
-        by_size: dict[int, tuple[list, list]] = {}
+        by_size: dict[int, tuple[list, list, list]] = {}
         for row in rows[1].filter(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toLocalIterator():
-            ids, vectors = by_size.setdefault(len(row["vector"]), ([], []))
-            ids.append(row["vec_id"])
-            vectors.append(row["vector"])
+            for values, value in zip(by_size.setdefault(len(row["vector"]), ([], [], [])), (row["vec_id"], row["vector"], row["query"])):
+                values.append(value)
         sent = candidates.sparkSession.sparkContext.broadcast(
-            {n: (np.array(ids), np.array(vectors, np.int64)) for n, (ids, vectors) in by_size.items()})
+            {n: (np.array(ids), np.array(vectors, np.int64), np.array(numbers)) for n, (ids, vectors, numbers) in by_size.items()})
         best = stored(_search(rows[0], sent, k))
         sent.unpersist()
         found = best if found is None else found.union(best)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -90,8 +91,8 @@ def _search(candidates: DataFrame, sent, k: int) -> DataFrame:
     """The best ``k`` of each query among the candidates of each task."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = sent.value
-        best = {n: [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(ids) for n, (ids, _) in queries.items()}
-        masses = {n: remaining_mass(vectors) for n, (_, vectors) in queries.items()}
+        best = {n: [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(ids) for n, (ids, _, _) in queries.items()}
+        masses = {n: remaining_mass(vectors) for n, (_, vectors, _) in queries.items()}
         for batch in batches:
             vectors = batch.column("vector")
             sizes = np.diff(np.asarray(vectors.offsets))
@@ -105,7 +106,7 @@ def _search(candidates: DataFrame, sent, k: int) -> DataFrame:
                 layout = [np.ascontiguousarray(table[:, a:a + BLOCK_DIMENSIONS].T.astype(exact))
                           for a in range(0, n, BLOCK_DIMENSIONS)]
                 everyone = np.arange(len(own))
-                for q, (query_id, vector) in enumerate(zip(*queries[n])):
+                for q, (query_id, vector) in enumerate(zip(*queries[n][:2])):
                     scores, names = best[n][q]
                     floor = scores[k - 1] if len(scores) >= k else -np.inf
                     spare = np.count_nonzero(own == query_id)  # its own rows take up places, then go
@@ -116,10 +117,11 @@ def _search(candidates: DataFrame, sent, k: int) -> DataFrame:
                     names = np.concatenate([names, own[at]])
                     top = np.lexsort((names, -scores))[:k]
                     best[n][q] = scores[top], names[top]
-        for n, (ids, _) in queries.items():
+        for n, (ids, _, numbers) in queries.items():
             counts = [len(scores) for scores, _ in best[n]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([b[1] for b in best[n]])),
-                 pa.array(np.concatenate([b[0] for b in best[n]]))], ["query_id", "vec_id", "score"])
+                [pa.array(np.repeat(numbers, counts)), pa.array(np.repeat(ids, counts)),
+                 pa.array(np.concatenate([b[1] for b in best[n]])), pa.array(np.concatenate([b[0] for b in best[n]]))],
+                ["query", "query_id", "vec_id", "score"])
 
-    return candidates.mapInArrow(search, "query_id long, vec_id long, score long")
+    return candidates.mapInArrow(search, "query long, query_id long, vec_id long, score long")

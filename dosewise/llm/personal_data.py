@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from ipaddress import IPv6Address
 from itertools import product
 
 import ahocorasick
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame
 from dosewise.llm.texts import slices
 
 # Kinds in the order in which spans are listed; the first four are always reported, the
-# last two only where a scheme or a cue word gives them away.
-KINDS = ("email", "ip", "card", "phone", "url", "account")
+# others only where a scheme, a colon or a cue word gives them away.
+KINDS = ("email", "ip", "card", "phone", "url", "account", "secret", "ipv6", "address")
 BASE_KINDS = KINDS[:4]
 CUES = ("account", "acct", "iban", "ssn", "passport")
+SECRET_CUES = ("token", "secret", "password", "passwd", "apikey", "api_key", "api-key", "private_key")
+STREET_CUES = ("street", "avenue", "road", "lane", "drive", "boulevard")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,6 +40,13 @@ ACCOUNT = re.compile(r"(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,30}|[0-9](?:[ -]?[0-9
 PASSPORT = re.compile(
     r"(?:(?=[0-9]*[A-Z])(?=[A-Z]*[0-9])[A-Z0-9]{6,9}|[A-Z]{1,3}[ -][0-9]{5,8})(?![A-Za-z0-9])")
 
+# A key or password that is assigned after its cue; it has a digit, unlike words of a sentence.
+SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}([\"']?)((?=[^\s\"']*[0-9])[^\s\"'<>,;]{8,})")
+IPV6_SIGNS = frozenset("0123456789abcdefABCDEF:")
+# What stands before the cue of a street address: a house number and the street's name.
+HOUSE = re.compile(r"(?<![0-9A-Za-z.,-])[0-9]{1,5}[A-Za-z]? (?:(?:[A-Z][\w'.-]{0,20}|[0-9]{1,3}(?:st|nd|rd|th)) ){1,4}$")
+HOUSE_REACH = 90
+
 # Characters of an IBAN, by its country.
 IBAN_LENGTHS = {country: int(length) for length, countries in (
     item.split(":") for item in (
@@ -57,9 +67,14 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(sign, (sign if sign in "@+" else "digit", 1))
     for scheme in ("http://", "https://", "ftp://"):
         found.add_word(scheme, ("scheme", len(scheme)))
+    found.add_word(":", (":", 1))
     for cue in CUES:
         for form in map("".join, product(*zip(cue, cue.upper()))):
             found.add_word(form, (cue, len(form)))
+    for kind, cues in (("secret", SECRET_CUES), ("street", STREET_CUES)):
+        for cue in cues:
+            for form in (cue, cue.capitalize(), cue.upper()):
+                found.add_word(form, (kind, len(form)))
     found.make_automaton()
     return found
 
@@ -82,6 +97,25 @@ def _account(text: str, at: int, cue: str) -> re.Match | None:
     return (iban or ACCOUNT).match(text, at)
 
 
+def _ipv6(text: str, at: int) -> tuple[int, int] | None:
+    """Bounds of the IPv6 address around the colon at ``at``, if it is one."""
+    start, end = at, at + 1
+    while start and at - start < 40 and text[start - 1] in IPV6_SIGNS:
+        start -= 1
+    while end < len(text) and end - at < 40 and text[end] in IPV6_SIGNS:
+        end += 1
+    if text[end - 1] == ":" and text[end - 2:end] != "::":
+        end -= 1  # a colon of the sentence
+    value = text[start:end]
+    if value.count(":") < 2 or len(value) < 6 or (start and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum()):
+        return None
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return start, end
+
+
 def _is_byte(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) <= 3 and int(part or 0) <= 255
@@ -124,6 +158,16 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
         elif anchor == "scheme":
             if at >= done["url"] and (m := URL_REST.match(text, last + 1)):
                 take("url", at, m.end(), True)
+        elif anchor == ":":
+            if at >= done["ipv6"] and text[at + 1:at + 2] in IPV6_SIGNS and (found := _ipv6(text, at)):
+                take("ipv6", *found, True)
+        elif anchor == "secret":
+            if at >= done["secret"] and (m := SECRET.match(text, last + 1)):
+                take("secret", m.start(2), m.end(2), True)
+        elif anchor == "street":
+            reach = max(done["address"], at - HOUSE_REACH)
+            if not text[last + 1:last + 2].isalnum() and (m := HOUSE.search(text[reach:at])):
+                take("address", reach + m.start(), last + 1, True)
         elif at >= done["account"] and not (at and text[at - 1].isalnum()):
             if (gap := AFTER_CUE.match(text, last + 1)) and (m := _account(text, gap.end(), anchor)):
                 value = m[0].replace(" ", "").replace("-", "")

@@ -18,6 +18,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 BITS = 64
 
+# Fingerprints of one part of a shard; a BK-tree holds one part.
+PART_VALUES = 20_000
+
 
 def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
     """Majority of each bit over the XXH64 hashes (seed 42) of all word shingles.
@@ -73,26 +76,33 @@ class BKTree:
         return found
 
 
-def links_within(values: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links that join distinct values exactly as all pairs within ``radius`` would.
+def links_within(values: list[int], others: list[int] | None, radius: int) -> list[tuple[int, int]]:
+    """Links that join distinct ``values`` exactly as all pairs within ``radius`` would, or, if
+    ``others`` are given, as all pairs of one of each would.
 
     A pair whose ends are joined already adds nothing and is left out, so n values give
     fewer than n links.
     """
-    tree, parents, links = BKTree(), list(range(len(values))), []
+    tree, parents, links = BKTree(), {v: v for v in values + (others or [])}, []
 
-    def root(i: int) -> int:
-        while parents[i] != i:
-            parents[i] = i = parents[parents[i]]
-        return i
+    def root(v: int) -> int:
+        while parents[v] != v:
+            parents[v] = v = parents[parents[v]]
+        return v
 
-    for new, value in enumerate(values):
-        for old in tree.near(value, radius):
-            a, b = root(new), root(old)
+    def link(value: int) -> None:
+        for at in tree.near(value, radius):
+            a, b = root(value), root(tree.values[at])
             if a != b:
                 parents[a] = b
-                links.append((value, values[old]))
+                links.append((value, tree.values[at]))
+
+    for value in values:
+        if others is None:
+            link(value)
         tree.add(value)
+    for value in others or []:
+        link(value)
     return links
 
 
@@ -127,22 +137,29 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, value long")
 
 
-def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS, part_values: int = PART_VALUES) -> DataFrame:
     """Links between distinct fingerprints ``value`` that differ in at most ``max_bits`` bits.
 
-    Each shard of fingerprints that share a key is searched through a BK-tree of its own,
-    built in the task that holds the shard.
+    Fingerprints that share a key are a shard. A shard of more than ``part_values`` is split
+    into parts. Each part has a BK-tree of its own, and the other parts search it in tasks of
+    their own, so no task holds more than two parts of a shard at a time.
     """
-    shards = (values.select("value", F.explode(shard_keys(F.col("value"), max_bits)).alias("key"))
-              .groupBy("key").agg(F.collect_list("value").alias("shard"))
-              .filter(F.size("shard") > 1).select("shard"))
+    keyed = values.select("value", F.explode(shard_keys(F.col("value"), max_bits)).alias("key"))
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_values).alias("parts"), F.count("*").alias("n")).filter("n > 1")
+    part, other = F.pmod(F.xxhash64("value"), F.col("parts")), F.explode(F.expr("sequence(0L, parts - 1)"))
+    shards = (keyed.join(sizes, "key").select("key", "value", part.alias("part"), other.alias("other"))
+              .groupBy("key", F.least("part", "other").alias("tree"), F.greatest("part", "other").alias("probes"))
+              .agg(F.collect_list(F.when(F.col("part") <= F.col("other"), F.col("value"))).alias("low"),
+                   F.collect_list(F.when(F.col("part") > F.col("other"), F.col("value"))).alias("high"))
+              .select("low", F.when(F.col("tree") < F.col("probes"), F.col("high")).alias("high")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [link for shard in batch.column("shard").to_pylist()
-                     for link in links_within([v % (1 << BITS) for v in sorted(shard)], max_bits)]
-            ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+            for row in range(batch.num_rows):
+                low, high = ([v % (1 << BITS) for v in sorted(x)] if x is not None else None
+                             for x in (batch.column(c)[row].as_py() for c in ("low", "high")))
+                ends = np.array(links_within(low, high, max_bits), np.uint64).reshape(-1, 2).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return shards.mapInArrow(search, "a long, b long").distinct()
 

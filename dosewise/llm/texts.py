@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -33,14 +34,17 @@ def as_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed now and kept in the session's checkpoint folder.
+    """The rows of ``df``, computed now and kept as a table in the session's checkpoint folder.
 
     The cluster names that folder in ``spark.checkpoint.dir``. Only a session without one,
-    such as a local test, gets a temporary folder.
+    such as a local test, gets a temporary folder. A table read back starts a new plan, with
+    known sizes, so loops over stored tables do not slow down.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    path = f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ against the tool's parameter schema.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -16,32 +17,68 @@ from dosewise.llm.texts import stored
 
 # Types of a parameter schema, as patterns over the type names of parsed JSON values.
 TYPE_PATTERNS = {
-    "string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT",
-    "number": r"BIGINT|DOUBLE|DECIMAL.*", "array": "ARRAY.*", "object": "OBJECT.*",
+    "string": "STRING", "boolean": "BOOLEAN", "number": r"BIGINT|FLOAT|DOUBLE|DECIMAL.*",
+    "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID",
 }
 
-
-def _problems(tool: Column, parsed: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
+# Schema keywords that are checked, and those that only describe.
+CHECKED = {"type", "enum", "properties", "required", "items", "additionalProperties"}
+DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated"}
+
+
+def _types(value: Column, names: list[str]) -> Column:
+    """Whether a JSON value is of one of the types. Whole numbers such as 5.0 are integers."""
+    kind = F.schema_of_variant(value)
+    tests = F.lit(False)
+    for name in names:
+        if name == "integer":
+            number = F.try_variant_get(value, "$", "double")
+            tests = tests | (kind.rlike(f"^({TYPE_PATTERNS['number']})$") & (number == F.floor(number)))
+        else:
+            tests = tests | kind.rlike(f"^({TYPE_PATTERNS[name]})$")
+    return F.coalesce(tests, F.lit(False))
+
+
+def _faults(value: Column, schema: dict, name: str = "") -> list[Column]:
+    """What keeps a JSON value from meeting its schema: arrays of short texts, null where all
+    is well. A value that is absent has no faults; ``name`` is its path within the arguments."""
+    if unknown := set(schema) - CHECKED - DESCRIBING:
+        raise ValueError(f"unsupported keyword in a parameter schema: {', '.join(sorted(unknown))}")
+    found = []
+    if "type" in schema and name:
+        types = [schema["type"]] if isinstance(schema["type"], str) else list(schema["type"])
+        found.append(F.when(value.isNotNull() & ~_types(value, types), F.array(F.lit(f"{name} is not of type {' or '.join(types)}"))))
+    if "enum" in schema:
+        allowed = [json.dumps(x, ensure_ascii=False, separators=(",", ":")) for x in schema["enum"]]
+        found.append(F.when(value.isNotNull() & ~F.to_json(value).isin(allowed), F.array(F.lit(f"{name} is not an allowed value"))))
+    properties, required = schema.get("properties", {}), schema.get("required", ())
+    is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    for key in [*properties, *(k for k in required if k not in properties)]:
+        inner, path = F.try_variant_get(value, f"$['{key}']", "variant"), f"{name}.{key}" if name else key
+        if key in required:
+            found.append(F.when(is_object & inner.isNull(), F.array(F.lit(f"missing {path}"))))
+        found += _faults(inner, properties.get(key, {}), path)
+    if properties and not schema.get("additionalProperties"):
+        extra = F.array_except(F.json_object_keys(F.to_json(value)), F.array(*map(F.lit, properties)))
+        start = f"unexpected {name}." if name else "unexpected "
+        found.append(F.when(is_object, F.transform(F.array_sort(extra), lambda k: F.concat(F.lit(start), k))))
+    if "items" in schema:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        found.append(F.array_distinct(F.flatten(F.transform(elements, lambda x: _all(_faults(x, schema["items"], f"{name}[]"))))))
+    return found
+
+
+def _all(faults: list[Column]) -> Column:
+    return F.flatten(F.array_compact(F.array(*faults, F.array().cast("array<string>"))))
+
+
+def _problems(tool: Column, parsed: Column, schemas: dict[str, dict]) -> Column:
     """What is wrong with a call's arguments, as an array of short texts."""
     checks = F.when(tool.isNull() | ~tool.isin(list(schemas)), F.array(F.lit("unknown tool")))
     checks = checks.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"),
                          F.array(F.lit("arguments are not a JSON object")))
     for name, schema in schemas.items():
-        found = []
-        for key, spec in schema["properties"].items():
-            value = F.try_variant_get(parsed, f"$['{key}']", "variant")
-            kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-            if key in schema.get("required", ()):
-                found.append(F.when(value.isNull(), F.lit(f"missing {key}")))
-            found.append(F.when(value.isNotNull() & ~kind.rlike(f"^({TYPE_PATTERNS[spec['type']]})$"),
-                                F.lit(f"{key} is not of type {spec['type']}")))
-            if "enum" in spec:
-                text = F.try_variant_get(parsed, f"$['{key}']", "string")
-                found.append(F.when(value.isNotNull() & ~F.coalesce(text.isin(spec["enum"]), F.lit(False)),
-                                    F.lit(f"{key} is not an allowed value")))
-        extra = F.array_except(F.json_object_keys(arguments), F.array(*map(F.lit, schema["properties"])))
-        unknown = F.transform(F.array_sort(extra), lambda k: F.concat(F.lit("unexpected "), k))
-        checks = checks.when(tool == name, F.concat(F.array_compact(F.array(*found)), unknown))
+        checks = checks.when(tool == name, _all(_faults(parsed, schema)))
     return checks
 
 
@@ -80,7 +117,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``messages`` has conv_id, turn, role, text and, for tools, call_id, tool, arguments (JSON
     text) and after (identifier of the call whose result this call uses). A row with a
     ``tool`` is a call; a row of role ``tool`` is the result of its ``call_id``. ``schemas``
-    maps a tool's name to its JSON schema: properties with type and enum, and required.
+    maps a tool's name to its JSON schema: type (one or several), enum, properties, required,
+    items and additionalProperties, at any depth. Arguments that the schema does not name are
+    problems unless additionalProperties is true. Other keywords that would restrict values
+    are refused with a ValueError.
 
     Returns conv_id, depth, turn, kind (message, call, result, repeated call or repeated
     result), call_id, problems (array, empty if all is well) and json. In each conversation
@@ -124,7 +164,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         linked = linked.unionByName(more, allowMissingColumns=True)
 
     parsed = F.try_parse_json("arguments")
-    wrong = _problems(F.col("tool"), parsed, F.col("arguments"), schemas)
+    wrong = _problems(F.col("tool"), parsed, schemas)
     found = F.when(F.col("repeated") == "repeated result", F.array("repeated"))
     found = found.when(F.col("repeated") == "repeated call", F.concat(wrong, F.array("repeated")))
     found = found.when(F.col("copies").isNull(), F.array(F.lit("result without a call"))).otherwise(

@@ -127,10 +127,14 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str], most_r
     """Fits a chain on at most ``most_rows`` labelled documents.
 
     ``categories`` maps each category's name to the SQL condition over ``labels`` that states
-    it. Rows with a null doc_id or an undefined condition are left out.
+    it. Rows with a null doc_id or an undefined condition are left out. A document labelled
+    several times belongs to a category if any of its labels says so. Without documents there
+    is nothing to score, and a chain that knows no feature is returned; documents without any
+    label are an error.
     """
     wanted = labels.select("doc_id", *(F.expr(rule).cast("int").alias(f"_{i}") for i, rule in enumerate(categories.values())))
-    sample = wanted.dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    settled = wanted.dropna().groupBy("doc_id").agg(*(F.max(f"_{i}").alias(f"_{i}") for i in range(len(categories))))
+    sample = settled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -142,6 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str], most_r
             .mapInArrow(words, "doc_id long, words binary").join(sample, "doc_id").collect())
     rows.sort(key=lambda r: r["doc_id"])
     targets = {name: np.array([r[f"_{i}"] for r in rows], float) for i, name in enumerate(categories)}
+    if not rows and docs.isEmpty():
+        return [Category(name, {}, np.zeros(i + 1)) for i, name in enumerate(categories)]
     if not rows:
         raise ValueError("no document has a label to learn from")
     return fit_chain([bytes(r["words"]) for r in rows], targets)

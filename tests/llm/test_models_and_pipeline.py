@@ -176,6 +176,42 @@ def test_wrapped_and_embedded_licenses(spark):
     assert [tuple(r)[1:] for r in got] == want
 
 
+@pytest.mark.parametrize("notice, name", [
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+     "License as published by the Free Software Foundation, version 3 of the License, or any later version.", "AGPL-3.0"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; version 2 of the License.", "GPL-2.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+     "that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+])
+def test_close_licenses_are_told_apart(spark, notice, name):
+    docs = spark.createDataFrame([(1, f"Intro.\n{notice}\nMore.")], "doc_id long, text string")
+    assert license_scan.scan_licenses(docs).first()["licenses"] == [name]
+
+
+def test_schemas_without_types_with_several_and_nested(spark):
+    """Invented calls of an invented tool."""
+    schema = {"type": "object", "required": ["place"], "properties": {
+        "place": {"description": "anything"}, "note": {"type": ["string", "null"]}, "count": {"type": "integer"},
+        "area": {"type": "object", "required": ["size"], "properties": {"size": {"type": "number"}}},
+        "tags": {"type": "array", "items": {"type": "string", "enum": ["a", "b"]}}}}
+    calls = {
+        '{"place": [1], "note": null, "count": 5.0, "area": {"size": 2.5}, "tags": ["a"]}': [],
+        '{"place": 1, "note": 3, "count": 5.5}': ["note is not of type string or null", "count is not of type integer"],
+        '{"place": 1, "area": {"size": "x", "more": 1}}': ["area.size is not of type number", "unexpected area.more"],
+        '{"area": {}, "tags": ["a", 7, 8]}': ["missing place", "missing area.size", "tags[] is not of type string", "tags[] is not an allowed value"],
+    }
+    rows = [("c", i, "assistant", None, str(i), "t", text, None) for i, text in enumerate(calls)]
+    rows += [("c", 10 + i, "tool", "ok", str(i), None, None, None) for i in range(len(calls))]
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, call_id string, tool string, arguments string, after string")
+    got = {r["call_id"]: r["problems"] for r in tool_calls.link_tool_calls(messages, {"t": schema}).collect()}
+    assert [got[str(i)] for i in range(len(calls))] == list(calls.values())
+    with pytest.raises(ValueError, match="pattern"):
+        tool_calls.link_tool_calls(messages, {"t": {"properties": {"x": {"pattern": "a+"}}}})
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     """An invented conversation with every kind of fault."""
     schemas = {"add": {"properties": {"b": {"type": "number"}, "a": {"type": "integer"}, "mode": {"type": "string", "enum": ["x"]}}, "required": ["a"]}}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from dosewise.llm import contamination, line_dedup, nearest, personal_data, queries, simhash
+from dosewise.llm import (
+    contamination, language, license_scan, line_dedup, nearest, periodic, personal_data, queries, simhash, toxicity,
+)
 from dosewise.llm.components import connected_components
 
 
@@ -67,6 +70,26 @@ def test_line_dedup_of_odd_lines(spark):
     assert line_dedup.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_rows_of_one_document_count_once_for_its_lines(spark, parts):
+    shared = "a line that is long enough to be looked at by the count"
+    rows = [(1, f"{shared}\nown {i}") for i in range(4)] + [(2, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    assert {r["n_dropped"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {0}
+    more = docs.union(spark.createDataFrame([(i, shared) for i in (3, 4, 5)], docs.schema))
+    got = sorted((r["doc_id"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(more).collect())
+    assert got == [(1, 1)] * 4 + [(2, 1), (3, 1), (4, 1), (5, 0)]
+
+
+def test_long_texts_of_repeated_lines_take_little_time(spark):
+    text = "\n".join(f"line number {i} of a text that several documents share" for i in range(60_000))
+    docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
+    start = time.perf_counter()
+    got = sorted((r["doc_id"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(docs).select("doc_id", "n_dropped").collect())
+    assert got == [(i, 60_000) for i in range(4)] + [(4, 0)]
+    assert time.perf_counter() - start < 60
+
+
 def test_perfect_hash_numbers_all_keys_and_knows_strangers():
     keys = np.unique(np.random.default_rng(1).integers(-2**63, 2**63, 20_000))
     index = line_dedup.PerfectHash(keys)
@@ -163,6 +186,18 @@ def test_links_join_what_all_pairs_would(spark):
     assert {v: got.get(v, v) for v in signed} == plain_components(signed, pairs)
 
 
+def test_split_shards_give_the_same_components(spark):
+    rng = np.random.default_rng(4)
+    value, values = 12345, set()
+    for _ in range(300):  # a family of close fingerprints, one bit apart from step to step
+        value ^= 1 << int(rng.integers(0, 20))
+        values.add(value)
+    frame = spark.createDataFrame([(v,) for v in values], "value long")
+    whole, split = ({r["node"]: r["root"] for r in connected_components(simhash.link_fingerprints(frame, 2, size)).collect()}
+                    for size in (20_000, 7))
+    assert whole == split and len(whole) == len(values) - 1
+
+
 def test_components_of_chains_repeats_and_nothing(spark):
     links = [(i, i + 1) for i in range(40)] + [(5, 5), (100, 90), (90, 100), (None, 3), (7, 90 + 200)]
     frame = spark.createDataFrame(links, "x long, y long")
@@ -208,6 +243,13 @@ def test_nearest_vectors_with_ties_few_rows_and_bad_parts(spark):
     assert nearest.top_products(frame, frame.limit(0)).count() == 0
 
 
+def test_repeated_queries_give_one_result(spark):
+    rows = [(50, [3, 0])] * 2 + [(i, [i, 1]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = nearest.top_products(vectors, vectors.filter("vec_id % 50 = 0")).collect()
+    assert sorted(map(tuple, got)) == [(50, rank, 9 - rank, 3 * (9 - rank)) for rank in range(1, 6)]
+
+
 def luhn(digits):
     total = 0
     for i, d in enumerate(reversed(digits)):
@@ -267,3 +309,35 @@ def test_spellings_of_numbers_behind_cues(text, number):
     """Invented numbers; the IBAN and the passport number C01X00T47 are public samples."""
     spans = personal_data.find_spans(text, personal_data.anchors())
     assert [text[a:b] for kind, a, b in spans if personal_data.KINDS[kind] == "account"] == [number] * (number is not None)
+
+
+@pytest.mark.parametrize("text, kind, value", [
+    ('token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" x', "secret", "04dbebab91ab85687d33eeaaf9ac699e1188f962"),
+    ("API_KEY: ab12-cd34-ef56,", "secret", "ab12-cd34-ef56"),
+    ("the password: something else", None, None),
+    ("from 2001:db8::8a2e:370:7334.", "ipv6", "2001:db8::8a2e:370:7334"),
+    ("at 12:30:45 or std::vector", None, None),
+    ("He lives at 12 Old Mill Road, they say", "address", "12 Old Mill Road"),
+    ("Route 66 was a long road", None, None),
+])
+def test_secrets_and_addresses(text, kind, value):
+    """The secrets and addresses are made up for the test."""
+    found = [(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.find_spans(text, personal_data.anchors())]
+    assert found == ([(kind, value)] if kind else [])
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
+    items = spark.createDataFrame([("a", "some words")], "item_id string, text string")
+    chain = toxicity.train(docs, labels, queries.TOXICITY_CATEGORIES)
+    for found in (
+            toxicity.score_toxicity(docs, chain), language.predict_language(docs, language.train(docs)),
+            line_dedup.drop_repeated_lines(docs), contamination.find_contamination(docs, items),
+            contamination.find_contamination(docs, items.limit(0)), license_scan.scan_licenses(docs),
+            simhash.near_duplicates(docs), personal_data.find_personal_data(docs), periodic.find_periodic_runs(docs),
+            nearest.top_products(vectors, vectors)):
+        assert found.collect() == []
+    with pytest.raises(ValueError):
+        toxicity.train(spark.createDataFrame([(1, "x", None, None)], docs.schema), labels, queries.TOXICITY_CATEGORIES)
