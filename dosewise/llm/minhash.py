@@ -1,11 +1,11 @@
 """Near-duplicate documents by MinHash bands, sequential Bayesian checks and exact comparison.
 
 Documents with the same set of word shingles are one node. Nodes that share a band of their
-signatures are candidates. In each bucket of a band, a few leaders are compared with all other
-nodes; buckets whose nodes are not all in one component go on with more leaders, until all
-nodes that could add a link have met. A pair is given up as soon as the part of the
-signatures seen so far makes the wanted similarity too unlikely; survivors are compared as
-full sets.
+signatures are candidates. In each bucket of a band, one leader is compared with all other
+nodes first, which joins most families of copies. Only buckets whose nodes are then not all in
+one component are compared in full, block by block. A pair is given up as soon as the part of
+the signatures seen so far makes the wanted similarity too unlikely; survivors are compared
+as full sets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import connected_components
@@ -35,6 +35,10 @@ BAND_HASHES = 5
 PART = 30
 MISS_PROBABILITY = 1e-6
 
+# Nodes and bytes of text of one block of a bucket.
+BLOCK_NODES = 2000
+BLOCK_BYTES = 8_000_000
+
 _random = np.random.default_rng(17)
 _MASKS = _random.integers(0, 1 << 32, BANDS * BAND_HASHES, np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -111,33 +115,46 @@ def least_matches(similarity: float, miss: float = MISS_PROBABILITY) -> list[int
     return needed
 
 
+def still_likely(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Rows in which the signatures ``a`` and ``b`` leave the wanted similarity possible."""
+    alive, equal = np.arange(len(b)), np.zeros(len(b), np.int64)
+    for part, least in enumerate(needed):
+        seen = slice(part * PART, (part + 1) * PART)
+        equal = equal + (a[alive if len(a) > 1 else [0], seen] == b[alive, seen]).sum(axis=1)
+        alive, equal = alive[equal >= least], equal[equal >= least]
+    return alive
+
+
+def _matrix(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+
+
 def likely_pairs(pairs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
     """The (leader, node) pairs whose signatures leave the wanted similarity possible."""
     needed = least_matches(min_percent / 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for c in ("a", "b"))
-            alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for part, least in enumerate(needed):
-                seen = slice(part * PART, (part + 1) * PART)
-                equal = equal + (a[alive, seen] == b[alive, seen]).sum(axis=1)
-                alive, equal = alive[equal >= least], equal[equal >= least]
-            yield batch.select(["leader", "node"]).take(pa.array(alive))
+            if batch.num_rows:
+                a, b = (_matrix(batch.column(c).to_pylist()) for c in ("a", "b"))
+                yield batch.select(["leader", "node"]).take(pa.array(still_likely(a, b, needed)))
 
     return (pairs.join(nodes.select(F.col("node").alias("leader"), F.col("signature").alias("a")), "leader")
             .join(nodes.select("node", F.col("signature").alias("b")), "node")
             .select("leader", "node", "a", "b").mapInArrow(compare, "leader long, node long"))
 
 
+def texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) for the distinct ``wanted(node)``: a text that has the node's shingles."""
+    first = nodes.join(wanted, "node").select("node", "first.*")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"), "text")
+    return stored(first.join(keyed, first["doc_id"].eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+                  .select("node", "text").dropDuplicates(["node"]))
+
+
 def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The (leader, node) pairs whose full sets of shingles are similar enough."""
-    ends = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "first.*")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"), "text")
-    texts = stored(wanted.join(keyed, wanted["doc_id"].eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
-                   .select("node", "text").dropDuplicates(["node"]))
+    texts = texts_of(pairs.select("node").union(pairs.select("leader")).distinct(), nodes, docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = lru_cache(maxsize=16)(lambda text: shingles(text, shingle_words))
@@ -155,10 +172,8 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_wor
             .select("leader", "node", "a", "b").mapInArrow(compare, "leader long, node long"))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose ends are not in one component yet."""
-    if roots is None:
-        return pairs
     for end in ("leader", "node"):
         known = roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
         pairs = pairs.join(known, end, "left")
@@ -166,32 +181,100 @@ def _apart(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
             .select("leader", "node"))
 
 
+def block_links(members: list[dict], others: list[dict] | None, bucket: int, shingle_words: int,
+                min_percent: int, needed: list[int]) -> list[tuple[int, int]]:
+    """Links among the members of a bucket, or between them and others of the same bucket.
+
+    Pairs that are in one component already are left out, and so are pairs that meet in an
+    earlier band as well.
+    """
+    everyone = members + (others or [])
+    labels = np.array([m["root"] for m in everyone])
+    signatures = _matrix([m["signature"] for m in everyone])
+    bands = np.array([m["bands"] for m in everyone])
+    earlier = bands[:, :int(np.argmax(bands[0] == bucket))]
+    sets: dict[int, set[bytes]] = {}
+
+    def set_of(i: int) -> set[bytes]:
+        if i not in sets:
+            sets[i] = shingles(everyone[i]["text"].encode(), shingle_words)
+        return sets[i]
+
+    links = []
+    for i in range(len(members)):
+        start = i + 1 if others is None else len(members)
+        apart = start + np.flatnonzero(labels[start:] != labels[i])
+        apart = apart[~(earlier[apart] == earlier[i]).any(axis=1)]
+        for j in apart[still_likely(signatures[i:i + 1], signatures[apart], needed)].tolist():
+            if labels[i] != labels[j]:
+                x, y = set_of(i), set_of(j)
+                both = len(x & y)
+                if 100 * both >= min_percent * (len(x) + len(y) - both):
+                    links.append((everyone[i]["node"], everyone[j]["node"]))
+                    labels[labels == labels[j]] = labels[i]
+    return links
+
+
+def compare_buckets(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links between nodes of different components in each bucket of ``members(bucket, node, root)``.
+
+    Large buckets are split into parts, and each two parts meet in a row of their own. Pairs
+    never become rows; only links do, fewer than a block has nodes.
+    """
+    needed = least_matches(min_percent / 100)
+    texts = texts_of(members.select("node").distinct(), nodes, docs)
+    whole = members.join(nodes.select("node", "signature", "bands"), "node").join(texts, "node")
+    sizes = members.join(texts.select("node", F.octet_length("text").alias("bytes")), "node").groupBy("bucket").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("parts"))
+    row = F.struct("node", "root", "signature", "bands", "text")
+    blocks = (whole.join(sizes, "bucket")
+              .select("bucket", row.alias("row"), F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"),
+                      F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+              .groupBy("bucket", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+              .agg(F.collect_list(F.when(F.col("part") <= F.col("other"), F.col("row"))).alias("low"),
+                   F.collect_list(F.when(F.col("part") > F.col("other"), F.col("row"))).alias("high"))
+              .select("bucket", "low", F.when(F.col("a") < F.col("b"), F.col("high")).alias("high")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                bucket, low, high = (batch.column(c)[at].as_py() for c in ("bucket", "low", "high"))
+                if low:
+                    links = block_links(low, high, bucket, shingle_words, min_percent, needed)
+                    ends = np.array(links, np.int64).reshape(-1, 2)
+                    yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["leader", "node"])
+
+    return blocks.mapInArrow(compare, "leader long, node long")
+
+
 def component_roots(nodes: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """(node, root) for every node linked to a smaller one."""
+    """(node, root) for every node linked to a smaller one.
+
+    The leader of a bucket is the node that shares its buckets with most others: the text from
+    which a family of copies was made mostly leads, and joins the family at once.
+    """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    members = stored(members.join(shared.select("bucket"), "bucket"))
-    links, roots, width = None, None, 1
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("node")
-        leaders = stored(members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= width)
-                         .select("bucket", F.col("node").alias("leader")))
-        pairs = members.join(leaders, "bucket").filter("leader < node").select("leader", "node").distinct()
-        likely = stored(likely_pairs(_apart(pairs, roots), nodes, min_percent))
-        # One pair per node is mostly enough to join it; the others count only where it was not.
-        one_each = likely.groupBy("node").agg(F.min("leader").alias("leader")).select("leader", "node")
-        for chosen in (lambda: one_each, lambda: _apart(likely, roots)):
-            found = exact_links(stored(chosen()), nodes, docs, shingle_words, min_percent)
-            links = stored(found if links is None else links.union(found))
-            roots = connected_components(links)
-        # Leaders have met all nodes of their bucket. The others go on unless all are joined.
-        last = leaders.groupBy("bucket").agg(F.max("leader").alias("last"))
-        left = (members.join(last, "bucket").filter("node > last").select("bucket", "node")
-                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        apart = left.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-        members = stored(left.select("bucket", "node").join(apart.select("bucket"), "bucket"))
-        width *= 32
-    return roots if roots is not None else nodes.select("node", F.col("node").alias("root")).limit(0)
+    shared = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
+    members = stored(members.join(shared, "bucket"))
+    central = members.groupBy("node").agg(F.struct(-F.sum("size"), F.col("node")).alias("place"))
+    members = stored(members.select("bucket", "node").join(central, "node"))
+    leaders = stored(members.groupBy("bucket").agg(F.min_by("node", "place").alias("leader")))
+    pairs = members.join(leaders, "bucket").filter("leader <> node").select("leader", "node").distinct()
+    likely = stored(likely_pairs(pairs, nodes, min_percent))
+    # One pair per node is mostly enough to join it; the others count only where it was not.
+    wide = likely.groupBy("leader").agg(F.count("*").alias("size"))
+    one_each = stored(likely.join(wide, "leader").groupBy("node")
+                      .agg(F.max_by("leader", F.struct("size", "leader")).alias("leader")).select("leader", "node"))
+    links = stored(exact_links(one_each, nodes, docs, shingle_words, min_percent))
+    more = stored(_apart(likely, connected_components(links)))
+    links = stored(links.union(exact_links(more, nodes, docs, shingle_words, min_percent)))
+    roots = connected_components(links)
+    # Leaders have met all nodes of their bucket. The others go on unless all are joined.
+    left = (members.join(leaders, "bucket").filter("leader <> node").select("bucket", "node")
+            .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    apart = left.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
+    left = stored(left.join(apart.select("bucket"), "bucket"))
+    return connected_components(links.union(compare_buckets(left, nodes, docs, shingle_words, min_percent)))
 
 
 def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
