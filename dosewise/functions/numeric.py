@@ -6,20 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ratio(num: Column, den: Column, zero: Column | float | None = None) -> Column:
-    """``num / den``; a zero or null denominator gives ``zero`` (null by default)."""
-    out = F.try_divide(num.cast("double"), den.cast("double"))
-    if zero is None:
-        return out
-    fallback = zero if isinstance(zero, Column) else F.lit(float(zero))
-    return F.when((den.isNull()) | (den == 0), fallback).otherwise(out)
-
-
-def floored_ratio(num: Column, den: Column, floor: float) -> Column:
-    """``num / max(den, floor)``, null when the numerator is null."""
-    return F.when(num.isNotNull(), num / F.greatest(den, F.lit(float(floor))))
-
-
 def four_decimals(col: Column) -> Column:
     """Text form of a metric with four decimals."""
     return F.when(col.isNotNull(), F.format_string("%.4f", col))

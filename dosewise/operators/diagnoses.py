@@ -7,15 +7,17 @@ stripped of white space (tabs included) and upper-cased before matching; listed
 codes are used as stored, and dotted values never match. The label means "any
 listed event"; callers wanting a narrower outcome filter by category.
 
-The code list is a small lookup file, so its codes become one set-membership
-test plus one combined regular expression, evaluated inside Spark's generated
-code for every diagnosis field; no claim row leaves the executors.
+The code list is a small lookup file. Each wildcard code is expanded into the codes it
+stands for, so a claim value is matched by one look into a hash set, whatever the number of
+codes, modes or categories; no claim row leaves the executors.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ DIAGNOSIS_FIELDS = ("diag1", "diag2", "diag3", "diag4", "diag5")
 EVENT_COLUMNS = ("pat_id", "claimno", "from_dt") + DIAGNOSIS_FIELDS
 # A diagnosis code list larger than this is not a code list.
 MAX_CODES = 1_000_000
+# A code with more wildcards than this is matched by its pattern instead of being expanded.
+MAX_WILDCARDS = 4
 
 
 def diagnosis_code_patterns(diagnosis_codes: DataFrame) -> DataFrame:
@@ -59,14 +63,10 @@ class CodeMatcher:
         return cls(collect_codes(diagnosis_codes), mode)
 
     def _digit(self, v: Column) -> Column:
-        plain = [c for c in self.codes if "X" not in c and "x" not in c]
-        wild = [c for c in self.codes if "X" in c or "x" in c]
-        tests = []
-        if plain:
-            tests.append(v.isin(plain))
-        if wild:
-            body = "|".join(code_pattern_text(c)[1:-1] for c in wild)
-            tests.append(v.rlike(f"^(?:{body})$"))
+        found, wide = expanded(self.codes)
+        tests = [v.isin(sorted(found))] if found else []
+        if wide:
+            tests.append(v.rlike(f"^(?:{'|'.join(code_pattern_text(c)[1:-1] for c in wide)})$"))
         return _any(tests)
 
     def _literal(self, v: Column) -> Column:
@@ -84,6 +84,19 @@ class CodeMatcher:
         return F.coalesce(value.isNotNull() & (v != "") & test, F.lit(False))
 
 
+def expanded(codes: Sequence[str]) -> tuple[set[str], list[str]]:
+    """The values that the codes stand for, and the codes with too many wildcards to expand."""
+    found, wide = set(), []
+    for code in codes:
+        parts = re.split("[Xx]", code)
+        if len(parts) - 1 > MAX_WILDCARDS:
+            wide.append(code)
+            continue
+        for digits in product("0123456789", repeat=len(parts) - 1):
+            found.add("".join(map("".join, zip_longest(parts, digits, fillvalue=""))))
+    return found, wide
+
+
 def collect_codes(diagnosis_codes: DataFrame) -> tuple[str, ...]:
     rows = (diagnosis_codes.select("ICD_Code").where(F.col("ICD_Code").isNotNull()).distinct()
             .limit(MAX_CODES + 1).collect())
@@ -137,55 +150,35 @@ def attach_labels(features: DataFrame, diagnosed: DataFrame) -> DataFrame:
                          "oud_icd_codes", "first_oud_date")
 
 
+def _listed_values(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """(line, pat_id, value) of the few claim values that match a code in any mode, from one scan."""
+    either = CodeMatcher(tuple(codes), "either")
+    values = F.filter(F.array(*DIAGNOSIS_FIELDS), lambda v: either.matches(v))
+    found = rows.select("pat_id", values.alias("values")).where(F.size("values") > 0)
+    return found.select(F.monotonically_increasing_id().alias("line"), "pat_id", F.explode("values").alias("value"))
+
+
 def code_match_modes(parsed_rows: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Lines, patients and distinct values found by each match mode, in one scan."""
-    rows = parsed_rows.where(F.col("pat_id").isNotNull())
-    per_mode = [F.struct(F.lit(m).alias("mode"),
-                         matched_values(CodeMatcher(tuple(codes), m)).alias("matched"))
-                for m in MATCH_MODES]
-    long = (rows.select("pat_id", F.explode(F.array(*per_mode)).alias("x"))
-            .select("pat_id", "x.mode", "x.matched").where(F.size("matched") > 0))
-    lines = long.groupBy("mode").agg(F.count(F.lit(1)).alias("lines"),
-                                     F.count_distinct("pat_id").alias("patients"))
-    values = (long.select("mode", F.explode("matched").alias("v"))
-              .select("mode", F.upper("v").alias("v"))
-              .groupBy("mode").agg(F.count_distinct("v").alias("values")))
-    modes = rows.sparkSession.createDataFrame([(m,) for m in MATCH_MODES], "mode string")
-    return (modes.join(lines, "mode", "left").join(values, "mode", "left")
-            .select("mode", F.coalesce("lines", F.lit(0)).alias("lines"),
-                    F.coalesce("patients", F.lit(0)).alias("patients"),
-                    F.coalesce("values", F.lit(0)).alias("values")))
-
-
-def collect_categories(diagnosis_codes: DataFrame) -> dict[str, tuple[str, ...]]:
-    rows = (diagnosis_codes.where(F.col("ICD_Code").isNotNull() & F.col("Category").isNotNull())
-            .select("Category", "ICD_Code").distinct().limit(MAX_CODES + 1).collect())
-    if len(rows) > MAX_CODES:
-        raise ValueError("diagnosis code list is too large")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["Category"], []).append(r["ICD_Code"])
-    return {k: tuple(sorted(v)) for k, v in sorted(out.items())}
+    values = _listed_values(parsed_rows.where(F.col("pat_id").isNotNull()), codes)
+    modes = [F.when(CodeMatcher(tuple(codes), m).matches(F.col("value")), F.lit(m)) for m in MATCH_MODES]
+    counts = (values.select("line", "pat_id", normalized(F.col("value")).alias("value"), F.explode(F.array_compact(F.array(*modes))).alias("mode"))
+              .groupBy("mode").agg(F.count_distinct("line").alias("lines"), F.count_distinct("pat_id").alias("patients"),
+                                   F.count_distinct("value").alias("values")))
+    names = parsed_rows.sparkSession.createDataFrame([(m,) for m in MATCH_MODES], "mode string")
+    return names.join(counts, "mode", "left").fillna(0)
 
 
 def events_by_category(parsed_rows: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
     """Lines and patients with at least one value of each code category (digit mode)."""
-    categories = collect_categories(diagnosis_codes)
-    hits = []
-    for name, codes in categories.items():
-        m = CodeMatcher(codes, "digit")
-        any_field = _any([m.matches(F.col(f)) for f in DIAGNOSIS_FIELDS])
-        hits.append(F.when(any_field, F.lit(name)))
-    if not hits:
-        return parsed_rows.sparkSession.createDataFrame(
-            [], "Category string, lines bigint, patients bigint")
-    long = (parsed_rows.select("pat_id", F.explode(F.array_compact(F.array(*hits))).alias("Category")))
-    counts = long.groupBy("Category").agg(F.count(F.lit(1)).alias("lines"),
-                                          F.count_distinct("pat_id").alias("patients"))
-    names = parsed_rows.sparkSession.createDataFrame([(c,) for c in categories], "Category string")
-    return names.join(counts, "Category", "left").select(
-        "Category", F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("patients", F.lit(0)).alias("patients"))
+    codes = diagnosis_codes.where("ICD_Code IS NOT NULL AND Category IS NOT NULL").select("Category", "ICD_Code").distinct()
+    values = _listed_values(parsed_rows, collect_codes(diagnosis_codes)).withColumn("value", normalized(F.col("value")))
+    # Few distinct values are listed; each is matched with the codes' patterns once.
+    categories = (values.select("value").distinct().join(F.broadcast(codes), F.rlike("value", code_pattern("ICD_Code")))
+                  .select("value", "Category").distinct())
+    counts = (values.join(categories, "value").groupBy("Category")
+              .agg(F.count_distinct("line").alias("lines"), F.count_distinct("pat_id").alias("patients")))
+    return codes.select("Category").distinct().join(counts, "Category", "left").fillna(0, ["lines", "patients"])
 
 
 def _any(tests: list[Column]) -> Column:

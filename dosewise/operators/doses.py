@@ -26,12 +26,6 @@ MAX_DAILY_MME = 400.0
 MAX_FEATURE_DAILY_MME = 200.0
 
 
-def filter_opioid_claims(parsed_rows: DataFrame, opioid_codes: DataFrame) -> DataFrame:
-    """Parsed claim lines whose ``ndc`` equals a listed opioid code as exact text."""
-    codes = broadcast_if_small(opioid_codes.select("ndc").distinct())
-    return parsed_rows.join(codes, "ndc", "left_semi").select(*parsed_rows.columns)
-
-
 def same_day_fills(fills: DataFrame) -> DataFrame:
     """Fills whose service dates are present and equal as text."""
     return fills.where(F.col("from_dt").isNotNull() & (F.col("from_dt") == F.col("to_dt")))

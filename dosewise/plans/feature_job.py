@@ -1,12 +1,13 @@
 """Feature job: raw claim lines to one row of look-back features per patient.
 
-Stages, each stored so that the next reads a table rather than a long lineage:
+Stages, each stored once so that the next reads a table rather than a long lineage. Later
+sessions take what is stored, and a killed run goes on where it stopped (``sources/stages``):
 
 1. scan the claim parts with each load year's layout, in one pass that stores
    both the opioid fills (per load year) and the quarantined wrong-width lines;
 2. deduplicate fills per year, join drug strengths and compute MME (per year),
    and update the ledger of codes missing from the strength table;
-3. combine all years into the doses table (a new version, then a switch);
+3. combine all years into the doses table;
 4. dose and prescriber features, their merge, a copy with placeholder labels
    and a report of the patients the merge drops.
 """
@@ -14,9 +15,7 @@ Stages, each stored so that the next reads a table rather than a long lineage:
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +27,12 @@ from dosewise.operators import features as feature_ops
 from dosewise.operators.episodes import opioid_episodes
 from dosewise.operators.joins import broadcast_if_small
 from dosewise.operators.profile import describe_columns_by_year
-from dosewise.session import input_state, job_folder
+from dosewise.session import input_state, job_folder, table_states
 from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, part_inventory
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
-from dosewise.sources.tables import (
-    ClaimSources, VersionedTable, append_new_keys, read_if_exists, write_table, write_years,
-)
+from dosewise.sources.stages import Stage, StageStore
+from dosewise.sources.tables import ClaimSources, VersionedTable, append_new_keys, read_if_exists
 
 log = logging.getLogger(__name__)
 
@@ -45,29 +43,25 @@ DESCRIBED_DOSE_COLUMNS = ("dayssup", "numerator_value", "mme_conversion_factor",
 
 @dataclass(frozen=True)
 class FeatureJobResult:
-    """Locations of the tables one run stored."""
+    """The stored stages of one run."""
 
-    spark: SparkSession
-    root: str
+    store: StageStore
     ledger_root: str
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.store.read(name)
 
     @property
     def opioid_fills(self) -> DataFrame:
         """Stage one: opioid fills in parsed-column order, read per load year."""
-        stage = self.read("claims_stage").where((F.col("kind") == STAGE_OPIOID) & F.col("part_file").isNotNull())
+        stage = self.read("claims_stage").where(F.col("kind") == STAGE_OPIOID)
         rest = [c for c in stage.columns if c not in
                 ("kind", "line", "field_count", "expected_count", *LEAD_COLUMNS)]
         return stage.select(*LEAD_COLUMNS, *rest)
 
     @property
     def quarantine(self) -> DataFrame:
-        stage = self.read("claims_stage").where((F.col("kind") == STAGE_REJECTED) & F.col("part_file").isNotNull())
+        stage = self.read("claims_stage").where(F.col("kind") == STAGE_REJECTED)
         return stage.select("claim_year", "part_file", "line", "field_count", "expected_count")
 
     @property
@@ -79,11 +73,11 @@ class FeatureJobResult:
 
     @property
     def doses(self) -> DataFrame:
-        return VersionedTable(self.spark, self.path("doses")).read()
+        return self.read("doses")
 
     @property
     def ledger(self) -> DataFrame:
-        return VersionedTable(self.spark, self.ledger_root).read()
+        return VersionedTable(self.store.spark, self.ledger_root).read()
 
 
 def stage_claims(sources: ClaimSources, layouts: Layouts, years: list[int] | None = None) -> DataFrame:
@@ -130,72 +124,68 @@ def updated_ledger(old_lines: DataFrame, unmatched: DataFrame,
             .agg(F.max("old").alias("from_ledger")))
 
 
-@contextmanager
-def _timed(step: str):
-    start = time.perf_counter()
-    yield
-    log.info("feature job: %s took %.1f s", step, time.perf_counter() - start)
-
-
-def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str,
-                    years: list[int] | None = None, ledger_dir: str | None = None) -> FeatureJobResult:
-    """Run every stage of the feature job and store its tables under ``out_dir``.
-
-    The ledger of unmatched codes grows from run to run; runs share it if they name the
-    same ``ledger_dir``. With ``years``, other stored years stay as they are.
+def _stages(result: FeatureJobResult, sources: ClaimSources, years: list[int] | None) -> Iterator[Stage]:
+    """Runs the stages one by one. Each names the tables and stages that its rows depend on."""
+    store, states = result.store, table_states(sources.spark, sources.data_dir)
+    layouts = Layouts.from_headers(sources.claim_headers)
+
+    def state(*names: str) -> list[str]:
+        return [f"{name} {states.get(name)}" for name in names]
+
+    claims = store.run("claims_stage", [*state("claim_lines", "claim_headers", "ndc_code_file"), f"years {years}"],
+                       lambda: stage_claims(sources, layouts, years), partition_by=["kind", "claim_year"])
+    yield claims
+    checks = store.run("part_checks", [claims], lambda: part_file_checks(sources, result.quarantine))
+    if not checks.reused:
+        totals = result.read("part_checks").agg(F.sum("lines"), F.sum("rejected")).first()
+        if totals[0] and totals[0] == totals[1]:
+            raise RuntimeError("every claim line was rejected: check the year layouts")
+    yield checks
+
+    # Rows of a year are brought together, so it has few files; a large year is several tasks.
+    converted = store.run("converted", [claims, *state("drug_strengths")], partition_by=["claim_year"],
+                          build=lambda: dose_ops.mme_conversion(result.opioid_fills, sources.drug_strengths).hint("rebalance", "claim_year"))
+    yield converted
+    doses = store.run("doses", [converted], lambda: dose_ops.clean_doses(result.converted))
+    yield doses
+    by_dose = store.run("dose_features", [doses], lambda: feature_ops.dose_features(result.doses))
+    yield by_dose
+    by_prescriber = store.run("prescriber_features", [doses], lambda: feature_ops.prescriber_features(result.doses))
+    yield by_prescriber
+    merged = store.run("patient_features", [by_dose, by_prescriber], lambda: feature_ops.merge_patient_features(
+        result.read("dose_features"), result.read("prescriber_features")))
+    yield merged
+
+    yield store.run("placeholder_labeled", [merged], lambda: feature_ops.with_placeholder_labels(result.read("patient_features")))
+    yield store.run("merge_report", [merged], lambda: feature_ops.feature_merge_report(
+        *map(result.read, ("dose_features", "prescriber_features", "patient_features"))))
+    yield store.run("converted_profile", [converted], lambda: describe_columns_by_year(result.converted, DESCRIBED_DOSE_COLUMNS))
+    unmatched = store.run("unmatched_codes", [claims, *state("drug_strengths")],
+                          lambda: dose_ops.unmatched_codes(result.opioid_fills, sources.drug_strengths))
+    yield unmatched
+
+    def ledger() -> DataFrame:
+        table = VersionedTable(sources.spark, result.ledger_root)
+        table.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes"), table.read()))
+        return table.read()
+
+    yield store.run("code_ledger", [unmatched, *state("unmatched_ndc_ledger"), result.ledger_root], ledger)
+
+
+def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str, years: list[int] | None = None,
+                    ledger_dir: str | None = None, last: str | None = None) -> FeatureJobResult:
+    """Every stage of the feature job, up to ``last`` if given, stored under ``out_dir``.
+
+    Stages that an earlier run finished from the same input are taken as they are. The
+    ledger of unmatched codes grows from run to run; runs share it if they name the same
+    ``ledger_dir``. With ``years``, only claims of these load years count, and the tables are
+    kept apart from those of other choices.
     """
-    result = FeatureJobResult(spark, out_dir.rstrip("/"), ledger_dir or f"{out_dir.rstrip('/')}/code_ledger")
-    with _timed("layouts"):
-        layouts = Layouts.from_headers(sources.claim_headers)
-
-    with _timed("claim scan"):
-        stage = stage_claims(sources, layouts, years)
-        if years:
-            # An empty row per year and kind, so that a year without rows is replaced too.
-            marks = spark.createDataFrame([(k, y) for k in (STAGE_OPIOID, STAGE_REJECTED) for y in years],
-                                          "kind string, claim_year int")
-            stage = stage.unionByName(marks, allowMissingColumns=True)
-        (stage.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if years else "static")
-         .partitionBy("kind", "claim_year").parquet(result.path("claims_stage")))
-
-    with _timed("part checks"):
-        write_table(part_file_checks(sources, result.quarantine), result.path("part_checks"))
-        totals = result.read("part_checks").agg(
-            F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected")).collect()[0]
-    if totals["lines"] and totals["lines"] == totals["rejected"]:
-        raise RuntimeError("every claim line was rejected: check the year layouts")
-
-    fills = result.opioid_fills
-    strengths = sources.drug_strengths
-    with _timed("mme conversion"):
-        write_years(dose_ops.mme_conversion(fills, strengths), result.path("converted"))
-    with _timed("unmatched codes and ledger"):
-        write_table(dose_ops.unmatched_codes(fills, strengths), result.path("unmatched_codes"))
-        ledger = VersionedTable(spark, result.ledger_root)
-        ledger.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes"), ledger.read()))
-
-    converted = result.converted
-    with _timed("converted profile"):
-        write_table(describe_columns_by_year(converted, DESCRIBED_DOSE_COLUMNS),
-                    result.path("converted_profile"))
-
-    with _timed("doses"):
-        VersionedTable(spark, result.path("doses")).write(dose_ops.clean_doses(converted))
-    doses = result.doses
-    with _timed("dose and prescriber features"):
-        write_table(feature_ops.dose_features(doses), result.path("dose_features"))
-        write_table(feature_ops.prescriber_features(doses), result.path("prescriber_features"))
-
-    dose_f = result.read("dose_features")
-    presc_f = result.read("prescriber_features")
-    with _timed("merge"):
-        write_table(feature_ops.merge_patient_features(dose_f, presc_f),
-                    result.path("patient_features"))
-        merged = result.read("patient_features")
-        write_table(feature_ops.with_placeholder_labels(merged), result.path("placeholder_labeled"))
-        write_table(feature_ops.feature_merge_report(dose_f, presc_f, merged),
-                    result.path("merge_report"))
+    root = out_dir.rstrip("/")
+    result = FeatureJobResult(StageStore(spark, root), ledger_dir or f"{root}/ledger")
+    for stage in _stages(result, sources, years):
+        if stage.name == last:
+            break
     return result
 
 
@@ -203,13 +193,11 @@ _RUNS: dict[tuple[str, str, str], FeatureJobResult] = {}
 
 
 def feature_job(spark: SparkSession, data_dir: str) -> FeatureJobResult:
-    """The feature job's tables for ``data_dir``, running the job once per session and
-    state of the input files."""
-    state = input_state(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, state)
+    """The feature job's tables for ``data_dir``. What any session has stored for this state of
+    the input files is reused."""
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
     if key not in _RUNS:
-        out = job_folder(spark, f"features-{state}", data_dir)
-        _RUNS[key] = run_feature_job(spark, ClaimSources(spark, data_dir), out,
+        _RUNS[key] = run_feature_job(spark, ClaimSources(spark, data_dir), job_folder(spark, "features", data_dir),
                                      ledger_dir=job_folder(spark, "code_ledger", data_dir))
     return _RUNS[key]
 
@@ -233,7 +221,8 @@ def pharmacy_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pharmacies per patient, stored beside the job's other feature tables."""
     result = feature_job(spark, data_dir)
     pharmacies = ClaimSources(spark, data_dir).table("claim_pharmacies")
-    write_table(feature_ops.pharmacy_features(result.doses, pharmacies), result.path("pharmacy_features"))
+    result.store.run("pharmacy_features", [result.store.done["doses"], table_states(spark, data_dir)["claim_pharmacies"]],
+                     lambda: feature_ops.pharmacy_features(result.doses, pharmacies))
     return result.read("pharmacy_features")
 
 
@@ -280,10 +269,6 @@ def code_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_job(spark, data_dir).ledger
 
 
-def converted_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_job(spark, data_dir).read("converted_profile")
-
-
 def parsed_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted claim part line as named string columns.
 
@@ -291,17 +276,17 @@ def parsed_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected are logged, and input without any accepted line is an error.
     """
     sources = ClaimSources(spark, data_dir)
-    parsed = parse_claims(sources.claim_lines, Layouts.from_headers(sources.claim_headers), columns=["pat_id"])
-    folder = job_folder(spark, f"parsed-{input_state(spark, data_dir)}", data_dir)
-    write_table(parsed.rejected, f"{folder}/quarantine")
-    write_table(part_file_checks(sources, spark.read.parquet(f"{folder}/quarantine")), f"{folder}/part_checks")
-    checks = spark.read.parquet(f"{folder}/part_checks")
-    totals = checks.agg(F.sum("lines"), F.sum("rejected"), F.count_if("all_rejected")).first()
+    layouts = Layouts.from_headers(sources.claim_headers)
+    store, states = StageStore(spark, job_folder(spark, "parsed", data_dir)), table_states(spark, data_dir)
+    rejected = store.run("quarantine", [states["claim_lines"], states["claim_headers"]],
+                         lambda: parse_claims(sources.claim_lines, layouts, columns=["pat_id"]).rejected)
+    checks = store.run("part_checks", [rejected], lambda: part_file_checks(sources, store.read("quarantine")))
+    totals = store.read("part_checks").agg(F.sum("lines"), F.sum("rejected"), F.count_if("all_rejected")).first()
     if totals[0] and totals[0] == totals[1]:
         raise RuntimeError("every claim line was rejected: check the year layouts")
     if totals[2]:
-        log.warning("%d claim files have no usable line; see %s/part_checks", totals[2], folder)
-    return parse_claims(sources.claim_lines, Layouts.from_headers(sources.claim_headers)).rows
+        log.warning("%d claim files have no usable line; see %s", totals[2], checks.path)
+    return parse_claims(sources.claim_lines, layouts).rows
 
 
 def year_layout_table(spark: SparkSession, data_dir: str) -> DataFrame:

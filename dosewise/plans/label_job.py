@@ -21,10 +21,11 @@ from dosewise.operators.diagnoses import (
 )
 from dosewise.operators.features import label_windows
 from dosewise.plans.feature_job import feature_job
-from dosewise.session import input_state, job_folder
+from dosewise.session import input_state, job_folder, table_states
 from dosewise.sources.claims import parse_claims
 from dosewise.sources.layouts import Layouts
-from dosewise.sources.tables import ClaimSources, write_table
+from dosewise.sources.stages import Stage, StageStore
+from dosewise.sources.tables import ClaimSources
 
 log = logging.getLogger(__name__)
 
@@ -40,51 +41,54 @@ def event_claims(sources: ClaimSources) -> DataFrame:
 
 @dataclass(frozen=True)
 class LabelJobResult:
-    spark: SparkSession
-    root: str
+    """The stored stages of one run."""
+
+    store: StageStore
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.store.done[name].path
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.store.read(name)
+
 
+def stored_events(spark: SparkSession, data_dir: str, mode: str = "digit") -> tuple[StageStore, Stage]:
+    """The diagnosis events of all claims, found once for every job that needs them."""
+    sources, states = ClaimSources(spark, data_dir), table_states(spark, data_dir)
+    store = StageStore(spark, job_folder(spark, "labels", data_dir))
+    made_from = [mode, *(f"{name} {states.get(name)}" for name in ("claim_lines", "claim_headers", "diagnosis_codes"))]
+    return store, store.run("diagnosis_events", made_from, lambda: diagnosis_events(
+        event_claims(sources), CodeMatcher.from_table(sources.diagnosis_codes, mode)))
 
-def run_label_job(spark: SparkSession, sources: ClaimSources, features: DataFrame, out_dir: str,
-                  label_years: Sequence[int] = LABEL_YEARS, mode: str = "digit",
+
+def run_label_job(spark: SparkSession, data_dir: str, label_years: Sequence[int] = LABEL_YEARS, mode: str = "digit",
                   sample_rows: int = SAMPLE_ROWS, seed: int = 42) -> LabelJobResult:
     """Store diagnosed patients, the labeled table, its reports, a sample and checks."""
-    result = LabelJobResult(spark, out_dir.rstrip("/"))
-    matcher = CodeMatcher.from_table(sources.diagnosis_codes, mode)
-    events = diagnosis_events(event_claims(sources), matcher)
-    write_table(diagnosed_patients(events, label_years), result.path("diagnosed_patients"))
-    labeled = attach_labels(features, result.read("diagnosed_patients"))
-    write_table(labeled, result.path("labeled"))
-    stored = result.read("labeled")
-    write_table(profile.class_balance(stored), result.path("class_balance"))
-    write_table(profile.means_by_label(stored), result.path("means_by_label"))
-    write_table(profile.missing_report(stored), result.path("missing_report"))
-    write_table(cohorts.prevalence_sample(stored, sample_rows, seed), result.path("sample"))
-    checks = profile.validate_dataset(stored)
-    write_table(checks, result.path("validation"))
-    profile.assert_valid(result.read("validation"))
-    return result
+    features = feature_job(spark, data_dir).store
+    store, events = stored_events(spark, data_dir, mode)
+    years = sorted(set(label_years))
+    patients = store.run("diagnosed_patients", [events, f"years {years}"],
+                         lambda: diagnosed_patients(store.read("diagnosis_events"), years))
+    labeled = store.run("labeled", [patients, features.done["patient_features"]],
+                        lambda: attach_labels(features.read("patient_features"), store.read("diagnosed_patients")))
+    for name, report in (("class_balance", profile.class_balance), ("means_by_label", profile.means_by_label),
+                         ("missing_report", profile.missing_report), ("validation", profile.validate_dataset)):
+        store.run(name, [labeled], lambda: report(store.read("labeled")))
+    store.run("sample", [labeled, f"{sample_rows} {seed}"],
+              lambda: cohorts.prevalence_sample(store.read("labeled"), sample_rows, seed))
+    profile.assert_valid(store.read("validation"))
+    return LabelJobResult(store)
 
 
 _RUNS: dict[tuple, LabelJobResult] = {}
 
 
-def label_job(spark: SparkSession, data_dir: str,
-              label_years: Sequence[int] = LABEL_YEARS) -> LabelJobResult:
-    """The label job's tables for ``data_dir``, running it once per session, state of the
-    input files and choice of label years; each has a folder of its own."""
-    years = "_".join(map(str, sorted(set(label_years))))
-    state = input_state(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, state, years)
+def label_job(spark: SparkSession, data_dir: str, label_years: Sequence[int] = LABEL_YEARS) -> LabelJobResult:
+    """The label job's tables for ``data_dir``. What any session has stored for this state of
+    the input files and choice of label years is reused."""
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir), tuple(sorted(set(label_years))))
     if key not in _RUNS:
-        features = feature_job(spark, data_dir).read("patient_features")
-        out = job_folder(spark, f"labels-{state}/{years}", data_dir)
-        _RUNS[key] = run_label_job(spark, ClaimSources(spark, data_dir), features, out, label_years)
+        _RUNS[key] = run_label_job(spark, data_dir, label_years)
     return _RUNS[key]
 
 
@@ -122,8 +126,7 @@ def diagnosis_patterns_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_events_table(spark: SparkSession, data_dir: str, mode: str = "digit") -> DataFrame:
-    sources = ClaimSources(spark, data_dir)
-    return diagnosis_events(event_claims(sources), CodeMatcher.from_table(sources.diagnosis_codes, mode))
+    return stored_events(spark, data_dir, mode)[0].read("diagnosis_events")
 
 
 def match_modes_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings that the jobs rely on: adaptive execution re-plans joins and
 # coalesces partitions at run time, skew handling splits hot patient keys.
@@ -61,16 +62,26 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
+def table_states(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each input table, a digest of the names, sizes and times of its files.
+
+    Only file listings are read, and they are summed up on the executors.
+    """
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/*.parquet")
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    rows = (files.select(F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1).alias("table"), file_hash.alias("file"))
+            .groupBy("table").agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)")), F.bit_xor("file")).collect())
+    return {r["table"]: "/".join(map(str, r[1:])) for r in rows}
+
+
 def input_state(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the names, sizes and times of the input files.
+    """Digest of the state of all input tables.
 
     Jobs keep their tables apart by it, so new, changed or removed files start a new run
-    and never mix with tables of an earlier state. Only file listings are read.
+    and never mix with tables of an earlier state.
     """
-    files = (spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/*.parquet")
-             .select("path", "length", "modificationTime").collect())
-    listing = "\n".join(sorted(f"{r['path']} {r['length']} {r['modificationTime']}" for r in files))
-    return hashlib.sha1(listing.encode()).hexdigest()[:12]
+    states = table_states(spark, data_dir)
+    return hashlib.sha1("\n".join(f"{t} {states[t]}" for t in sorted(states)).encode()).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.functions.text import blank_to_null, load_year
+from dosewise.functions.text import load_year
 from dosewise.sources.layouts import Layouts
 
 # Parsed columns that come before the named fields.
@@ -70,21 +70,14 @@ def parse_claims(claim_lines: DataFrame, layouts: Layouts,
         "claim_year", "part_file", "line", "_fields",
         F.size("_fields").alias("field_count"),
         layouts.width(year).alias("expected_count"),
+        layouts.positions(names, year).alias("_places"),
     ).withColumn("accepted", F.col("field_count") == F.col("expected_count"))
-    named = [blank_to_null(layouts.field(n, F.col("_fields"), year)).alias(n) for n in names]
+    named = [F.nullif(F.get("_fields", F.get("_places", F.lit(i))), F.lit("")).alias(n) for i, n in enumerate(names)]
     tagged = counted.select(
         "claim_year", "part_file", "line", "field_count", "expected_count", "accepted", *named)
     return ParsedClaims(tagged=tagged, names=names)
 
 
-def fully_rejected_files(parsed: ParsedClaims) -> DataFrame:
-    """Part files whose every line was rejected, such as truncated exports."""
-    return (parsed.tagged.groupBy("claim_year", "part_file")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(~F.col("accepted")).alias("rejected"))
-            .where(F.col("lines") == F.col("rejected")))
-
-
 def part_inventory(claim_lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Lines, bytes and wrong-width lines per raw claim file (stray copies included)."""
     year = load_year("part_file")

@@ -31,8 +31,3 @@ def ledger_codes(ledger_lines: DataFrame) -> DataFrame:
         F.col("ndc").rlike(r"^[0-9]+$") & (F.length("ndc") < 11), F.lpad("ndc", 11, "0")
     ).otherwise(F.col("ndc"))
     return cleaned.select(padded.alias("ndc")).distinct()
-
-
-def diagnosis_code_list(diagnosis_codes: DataFrame) -> DataFrame:
-    """Distinct listed outcome codes exactly as stored (the category is not used)."""
-    return diagnosis_codes.select("ICD_Code").where(F.col("ICD_Code").isNotNull()).distinct()

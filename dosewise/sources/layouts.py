@@ -2,12 +2,13 @@
 
 Each load year's header file names the pipe-delimited fields by position. A year
 without a header file uses the fallback layout below. The layout table is tiny
-(one row per year and field), so it is turned into column expressions once and
-every claim line is parsed in a single pass, with no join.
+(one row per year and field), so it becomes one array of field positions per layout.
+Every claim line looks its array up once and is parsed in a single pass, with no join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -128,15 +129,13 @@ class Layouts:
         fb = F.lit(len(self.fallback))
         return fb if expr is None else expr.otherwise(fb)
 
-    def field(self, name: str, fields: Column, year: Column) -> Column:
-        """Value of a named field for the line's own year layout, or null."""
-        null = F.lit(None).cast("string")
-        expr = None
+    def positions(self, names: Sequence[str], year: Column) -> Column:
+        """Where the line's own year layout has each of ``names``: an array of indexes from 0,
+        null for a name that the layout lacks. It is chosen once per line."""
+        def places(layout: tuple[str, ...]) -> Column:
+            return F.array(*[F.lit(layout.index(n) if n in layout else None).cast("int") for n in names])
+
+        chosen = places(self.fallback)
         for layout, years in self._groups:
-            value = (F.try_element_at(fields, F.lit(layout.index(name) + 1))
-                     if name in layout else null)
-            cond = year.isin(years)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        fallback = (F.try_element_at(fields, F.lit(self.fallback.index(name) + 1))
-                    if name in self.fallback else null)
-        return fallback if expr is None else expr.otherwise(fallback)
+            chosen = F.when(year.isin(years), places(layout)).otherwise(chosen)
+        return chosen
