@@ -163,7 +163,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     for more in (unnamed, more_calls, more_results):
         linked = linked.unionByName(more, allowMissingColumns=True)
 
-    parsed = F.try_parse_json("arguments")
+    linked = linked.withColumn("parsed", F.try_parse_json("arguments"))  # once per call, not per check
+    parsed = F.col("parsed")
     wrong = _problems(F.col("tool"), parsed, schemas)
     found = F.when(F.col("repeated") == "repeated result", F.array("repeated"))
     found = found.when(F.col("repeated") == "repeated call", F.concat(wrong, F.array("repeated")))
