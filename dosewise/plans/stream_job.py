@@ -8,6 +8,7 @@ from dosewise.operators.doses import DOSE_COLUMNS
 from dosewise.session import job_folder
 from dosewise.sources.tables import ClaimSources
 from dosewise.streaming.claim_stream import run_dose_stream, run_late_dose_streams, run_rejected_stream
+from dosewise.streaming.late_headers import run_late_header_stream
 
 
 def claim_stream_doses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +33,12 @@ def claim_stream_doses_late(spark: SparkSession, data_dir: str) -> DataFrame:
     doses = run_late_dose_streams(spark, ClaimSources(spark, data_dir), f"{base}/claim_lines.parquet*",
                                   job_folder(spark, "late_stream", data_dir), base_path=base)
     return doses.select(*DOSE_COLUMNS, "handling")
+
+
+def claim_stream_late_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses from streams of claim lines and of header files, whichever come first."""
+    base = data_dir.rstrip("/")
+    doses = run_late_header_stream(
+        spark, ClaimSources(spark, data_dir), f"{base}/claim_lines.parquet*", f"{base}/claim_headers.parquet*",
+        job_folder(spark, "late_headers", data_dir), base_path=base)
+    return doses.select(*DOSE_COLUMNS)

@@ -8,6 +8,7 @@ from dosewise.operators import doses as dose_ops
 from dosewise.plans import feature_job
 from dosewise.sources.tables import ClaimSources
 from dosewise.streaming.claim_stream import load_handling, run_dose_stream, run_late_dose_streams
+from dosewise.streaming.late_headers import current_quarantine, run_late_header_stream
 from tests.conftest import as_bag
 
 
@@ -43,3 +44,24 @@ def test_late_fills_are_told_apart_by_their_own_dates(spark):
              "2020-02-30": "left_to_batch", None: "left_to_batch"}
     df = spark.createDataFrame([(2020, d) for d in cases], "claim_year int, to_dt string")
     assert {r["to_dt"]: r["h"] for r in df.withColumn("h", load_handling()).collect()} == cases
+
+
+def test_headers_may_arrive_in_any_order(spark, odd_dir, scratch):
+    sources = ClaimSources(spark, odd_dir)
+    cols = list(dose_ops.DOSE_COLUMNS)
+    want = as_bag(feature_job.doses_table(spark, odd_dir).select(*cols).collect())
+    rejected = sorted(r["line"] for r in feature_job.quarantine_table(spark, odd_dir).collect())
+    root = os.path.join(scratch, "late_headers")
+    lines, headers = sources.claim_lines, sources.claim_headers
+    late = "header_file LIKE '%2012%' OR header_file LIKE '%2018%'"
+    early = "crc32(line) % 2 = 0"
+    steps = [(lines.where(early), headers.limit(0)), (lines.limit(0), headers.where(f"NOT ({late})")),
+             (lines.where(f"NOT ({early})"), headers.limit(0)), (lines.limit(0), headers.where(late))]
+    results = []
+    for some_lines, some_headers in steps:
+        some_lines.coalesce(1).write.mode("append").parquet(f"{root}/in/lines")
+        some_headers.coalesce(1).write.mode("append").parquet(f"{root}/in/headers")
+        doses = run_late_header_stream(spark, sources, f"{root}/in/lines", f"{root}/in/headers", f"{root}/job")
+        results.append(as_bag(doses.select(*cols).collect()))
+    assert results[-1] == want and all(r != want for r in results[:-1])
+    assert sorted(r["line"] for r in current_quarantine(spark, f"{root}/job").collect()) == rejected
