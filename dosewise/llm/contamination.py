@@ -3,7 +3,9 @@
 Of every ``WINDOW`` neighbouring word k-grams the one with the smallest hash is kept as a
 fingerprint, in documents and benchmark items alike. Any shared run of
 ``WINDOW + GRAM - 1`` words then shares a fingerprint, so joining the fingerprints misses no
-such run; each joined pair is extended word by word to the run's true bounds.
+such run. Each joined fingerprint is extended to the runs of ``RUN`` words around it, which
+are compared word by word. Equal runs of the benchmark are kept once, with the items that hold
+them, so the work grows with the length of a text, however often it repeats itself.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -33,14 +36,12 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(ALPHANUMERIC).split() if text else []
 
 
-def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` neighbouring word values."""
-    n = len(values) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+def gram_hashes(values: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each run of ``size`` neighbouring word values, or of those at ``starts``."""
+    n = max(0, len(values) - size + 1) if starts is None else len(starts)
     out = np.zeros(n, np.uint64)
-    for i in range(size):
-        out = (out ^ values[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+    for i in range(size if n else 0):
+        out = (out ^ (values[i:i + n] if starts is None else values[starts + i])) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
 
@@ -57,8 +58,28 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
+def among(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return places, keys[places] == wanted
+
+
+@dataclass
+class RunTable:
+    """Distinct runs of ``run`` words of some benchmark items."""
+
+    run: int
+    gram: int
+    window: int
+    prints: np.ndarray  # sorted fingerprints
+    keys: np.ndarray    # sorted hashes of the runs
+    places: np.ndarray  # where each run begins in the benchmark's words
+    groups: np.ndarray  # number of the set of items that hold each run
+    items: list[np.ndarray]
+
+
 class BenchmarkIndex:
-    """Fingerprints of benchmark items, and the items' words to extend matches over.
+    """Fingerprints and runs of benchmark items.
 
     Items of fewer than ``RUN`` words match as a whole; they are indexed by one gram of
     their own length.
@@ -67,57 +88,60 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[str | None, bytes | None]]) -> None:
         self.vocabulary: dict[bytes, int] = {}
         self.names: list[str | None] = []
-        self.words: list[np.ndarray] = []
+        texts = []
         for name, text in items:
             if words := words_of(text):
                 self.names.append(name)
-                self.words.append(np.array(
-                    [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32))
+                texts.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32))
+        self.words = np.concatenate([*texts, np.empty(0, np.int32)])
         rng = np.random.default_rng(7)
         self.values = rng.integers(1, 2**63, len(self.vocabulary) + 1, dtype=np.uint64)
-        by_run = defaultdict(list)
-        for item, words in enumerate(self.words):
-            by_run[min(RUN, len(words))].append(item)
-        self.tables = []
-        for run, chosen in sorted(by_run.items()):
-            gram, window = (GRAM, WINDOW) if run == RUN else (run, 1)
-            keys, owners, places = [], [], []
-            for item in chosen:
-                hashes = gram_hashes(self.values[self.words[item]], gram)
-                at = winnow(hashes, window)
-                keys.append(hashes[at])
-                owners.append(np.full(len(at), item))
-                places.append(at)
-            keys, owners, places = map(np.concatenate, (keys, owners, places))
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((run, gram, window, keys[order], owners[order], places[order]))
-
-    def runs(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, end, item) of every longest shared run, in a sequence of word numbers."""
+        marks = rng.integers(1, 2**63, len(texts) + 1, dtype=np.uint64)
+        by_run, begin = defaultdict(list), 0
+        for item, words in enumerate(texts):
+            by_run[min(RUN, len(words))].append((item, begin, words))
+            begin += len(words)
+        self.tables = [self._table(run, chosen, marks) for run, chosen in sorted(by_run.items())]
+
+    def _table(self, run: int, chosen: list[tuple[int, int, np.ndarray]], marks: np.ndarray) -> RunTable:
+        gram, window = (GRAM, WINDOW) if run == RUN else (run, 1)
+        prints, keys, owners, places = [], [], [], []
+        for item, begin, words in chosen:
+            values = self.values[words]
+            grams = gram_hashes(values, gram)
+            prints.append(np.unique(grams[winnow(grams, window)]))
+            distinct, first = np.unique(gram_hashes(values, run), return_index=True)
+            keys.append(distinct)
+            owners.append(np.full(len(distinct), item))
+            places.append(begin + first)
+        keys, owners, places = map(np.concatenate, (keys, owners, places))
+        order = np.argsort(keys, kind="stable")
+        owners, places = owners[order], places[order]
+        keys, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
+        # Runs of one passage are mostly held by the same items, so each such set is kept once.
+        _, first, groups = np.unique(np.add.reduceat(marks[owners], starts), return_index=True, return_inverse=True)
+        items = [owners[starts[i]:starts[i] + sizes[i]] for i in first]
+        return RunTable(run, gram, window, np.unique(np.concatenate(prints)), keys, places[starts], groups, items)
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[RunTable, np.ndarray, np.ndarray]]:
+        """For each table, where its runs begin in a sequence of word numbers, and the numbers
+        of the sets of items that hold them."""
         values = self.values[words]
-        for run, gram, window, keys, owners, places in self.tables:
-            hashes = gram_hashes(values, gram)
-            at = winnow(hashes, window)
-            low = np.searchsorted(keys, hashes[at])
-            hit = keys[np.minimum(low, len(keys) - 1)] == hashes[at]
-            at, low = at[hit], low[hit]
-            if not len(at):
-                continue
-            counts = np.searchsorted(keys, hashes[at], side="right") - low
-            entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            shifts = np.repeat(at, counts) - places[entry]
-            for item, shift in np.unique(np.stack([owners[entry], shifts], 1), axis=0):
-                yield from self._extend(words, int(item), int(shift), run)
-
-    def _extend(self, words: np.ndarray, item: int, shift: int, run: int) -> Iterator[tuple[int, int, int]]:
-        """Shared runs of ``run`` or more words where item word i lies at document word i + shift."""
-        first, last = max(0, shift), min(len(words), shift + len(self.words[item]))
-        same = np.zeros(last - first + 2, np.int8)
-        same[1:-1] = words[first:last] == self.words[item][first - shift:last - shift]
-        edges = np.flatnonzero(np.diff(same)) + first
-        for start, end in zip(edges[::2], edges[1::2]):
-            if end - start >= run:
-                yield int(start), int(end), item
+        for table in self.tables:
+            grams = gram_hashes(values, table.gram)
+            at = winnow(grams, table.window)
+            at = at[among(table.prints, grams[at])[1]]
+            near = np.zeros(max(0, len(words) - table.run + 1), bool)
+            for back in range(table.window):  # every run that has the fingerprint among its grams
+                starts = at - back
+                near[starts[(starts >= 0) & (starts < len(near))]] = True
+            starts = np.flatnonzero(near)
+            slots, same = among(table.keys, gram_hashes(values, table.run, starts))
+            starts, slots = starts[same], slots[same]
+            same = np.ones(len(starts), bool)
+            for i in range(table.run):
+                same &= words[starts + i] == self.words[table.places[slots] + i]
+            yield table, starts[same], table.groups[slots[same]]
 
 
 def _scan(docs: DataFrame, index) -> DataFrame:
@@ -134,15 +158,20 @@ def _scan(docs: DataFrame, index) -> DataFrame:
             starts = np.concatenate([[0], ends[:-1] + 1])
             runs = [[] for _ in ends]
             items = [set() for _ in ends]
-            for start, end, item in known.runs(np.array(numbers, np.int32)):
+            depth = np.zeros(len(numbers) + 1, np.int32)
+            for table, begins, groups in known.hits(np.array(numbers, np.int32)):
+                depth[begins] += 1
+                depth[begins + table.run] -= 1
+                for doc, group in np.unique(np.stack([np.searchsorted(ends, begins), groups], 1), axis=0):
+                    items[doc].update(known.names[i] for i in table.items[group])
+            edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+            for start, end in zip(edges[::2], edges[1::2]):
                 doc = int(np.searchsorted(ends, start))
-                runs[doc].append({"start": start - int(starts[doc]), "end": end - int(starts[doc])})
-                if known.names[item] is not None:
-                    items[doc].add(known.names[item])
+                runs[doc].append({"start": int(start - starts[doc]), "end": int(end - starts[doc])})
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id").cast(pa.int64()), pa.array(ends - starts, pa.int64()),
                  pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
+                 pa.array([sorted(i - {None}) for i in items], pa.list_(pa.string()))],
                 ["row", "doc_id", "n_words", "runs", "items"])
 
     return docs.mapInArrow(
@@ -151,7 +180,7 @@ def _scan(docs: DataFrame, index) -> DataFrame:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: doc_id, n_words, n_hit (words inside shared runs), runs
-    (start and end in words), items (identifiers as sorted text) and contaminated.
+    (start and end, in words, of each stretch of such words), items (identifiers as sorted text) and contaminated.
 
     A shared run has at least ``RUN`` words, or all words of a shorter benchmark item. A null
     or empty text has no words, an item without words matches nothing, and an item without

@@ -138,6 +138,21 @@ def test_contamination_of_short_items_overlaps_and_parts(spark):
     assert contamination.find_contamination(frame, bench.limit(0)).filter("contaminated").count() == 0
 
 
+def test_contamination_of_texts_that_repeat_themselves(spark):
+    items = [(1, "ha " * 300), (2, "ha ho " * 200), (3, "ho ha ha " * 9), (4, "ha"), (5, "x ha ha"), (None, "hi " * 12)]
+    docs = [(1, "ha " * 500 + "ho ha " * 70), (2, "ho " * 40), (3, "hi " * 40 + "ho ha ha " * 20), (4, "ha ho ha ha " * 30)]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    got = {r["doc_id"]: (r["n_hit"], r["items"]) for r in found.collect()}
+    assert got == {1: (640, ["1", "2", "4"]), 2: (0, []), 3: (100, ["3", "4"]), 4: (90, ["4"])}
+
+
+def test_contamination_grows_with_the_length_of_repetitive_texts():
+    index = contamination.BenchmarkIndex([("a", b"ha " * 5_000)])
+    (table, starts, groups), = index.hits(np.ones(1_000_000, np.int32))
+    assert len(table.keys) == 1 and len(starts) == 999_991 and set(groups) == {0}
+
+
 def test_contamination_of_rows_without_an_id_of_their_own(spark):
     bench = spark.createDataFrame([(1, "first benchmark item"), (2, "the second one"), (3, "a third")], "item_id long, text string")
     docs = [(None, "has the first benchmark item"), (None, "clean"), (4, "the second one and a third"), (4, "clean too"), (4, "clean too")]
