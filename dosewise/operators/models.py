@@ -24,6 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dosewise.functions.sampling import seeded_hash
 from dosewise.operators.ranking import seeded_ranks
 from dosewise.operators.features import FEATURES
 
@@ -33,6 +34,10 @@ SEED = 42
 VECTOR = "_x"
 WEIGHT = "_w"
 
+# Trees without a depth limit grow with their rows and are held in the driver's memory, so
+# they are fitted on at most about this many training rows. They score all rows.
+DEEP_FOREST_ROWS = 200_000
+
 
 def stored_for_fit(df: DataFrame) -> DataFrame:
     """The rows, written to the checkpoint folder in partitions of a size that Spark picks.
@@ -44,6 +49,15 @@ def stored_for_fit(df: DataFrame) -> DataFrame:
     return df.hint("rebalance").checkpoint()
 
 
+def bounded_sample(train: DataFrame, max_rows: int) -> DataFrame:
+    """All rows, or about ``max_rows`` of them, drawn by a seeded hash of the patient."""
+    share = max_rows / max(train.count(), 1)
+    if share >= 1:
+        return train
+    steps = 1_000_000_000
+    return train.where(F.pmod(seeded_hash(SEED, KEY), F.lit(steps)) < int(share * steps))
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fits a pipeline of transformers and one estimator, over stored input of the latter."""
     *transformers, estimator = pipeline.getStages()

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from dosewise.operators.features import FEATURES
 from dosewise.operators.joins import broadcast_if_small
-from dosewise.operators.quantiles import exact_quantiles
+from dosewise.operators.quantiles import exact_quantiles, group_quantiles
 
 LABEL = "oud_label"
 QUARTILES = (0.25, 0.5, 0.75)
@@ -32,20 +32,18 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
 def describe_columns_by_year(df: DataFrame, columns: Sequence[str],
                              by: str = "claim_year") -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per year and column."""
-    long = long_values(df, columns, [by])
-    quart = F.percentile("value", list(QUARTILES))
-    stats = long.groupBy(by, "column").agg(
+    stats = long_values(df, columns, [by]).groupBy(by, "column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quart.alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    quartiles = group_quantiles(df, [by], columns, QUARTILES).withColumnsRenamed({by: "_by", "column": "_column"})
+    joined = stats.join(quartiles, F.col(by).eqNullSafe(F.col("_by")) & (F.col("column") == F.col("_column")), "left")
+    return joined.select(
         F.col(by).cast("int").alias(by), "column", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max")
+        *[F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max")
 
 
 def approx_quantiles_by_year(df: DataFrame, column: str = "daily_MME",

@@ -1,50 +1,71 @@
-"""Exact quantiles of whole columns without bringing a column to one task."""
+"""Exact quantiles of columns, whole or per group, without bringing a group to one task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
+from dosewise.operators.joins import broadcast_if_small
 
+# Half the share of a group's values that is looked at one by one around each quantile.
+MARGIN = 0.001
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
-    """Interpolated quantiles of each column's non-null values, null for an empty column.
 
-    A mergeable sketch first gives bounds that surely hold each quantile: its ranks are off
-    by at most ``rows / ACCURACY``. Only values between the bounds are then counted one by
-    one; those below count as one value.
+def group_quantiles(df: DataFrame, by: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """``(by..., column, quantiles)``: interpolated quantiles of each column's non-null values
+    per group. Null is a group of its own; a column without values in a group has no row.
+
+    A mergeable sketch cuts each group's values closely below and above every quantile. The
+    ranges between the cuts are counted exactly, and only values of the ranges that hold a
+    wanted position are put in order. The sketch decides how few these are, never the result.
     """
-    sizes = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    filled = [c for c in columns if sizes[c]]
-    found: dict[str, list[float | None]] = {c: [None] * len(shares) for c in columns}
-    if not filled:
-        return found
-
-    def around(column: str) -> list[float]:
-        slack = 2 / ACCURACY + 2 / sizes[column]
-        return [edge for q in shares for edge in (max(0.0, q - slack), min(1.0, q + slack))]
-
-    bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), around(c), ACCURACY).alias(c) for c in filled]).first()
-    wanted, pieces = [], []
-    for number, (column, i) in enumerate((c, i) for c in filled for i in range(len(shares))):
-        low, high = bounds[column][2 * i:2 * i + 2]
-        value = F.col(column).cast("double")
-        pieces.append(F.struct(F.lit(number).alias("key"),
-                               F.when(value < low, float("-inf")).when(value <= high, value).alias("value")))
-        position = shares[i] * (sizes[column] - 1)
-        wanted.append((number, math.floor(position), math.ceil(position), position - math.floor(position)))
-    counts = (df.select(F.explode(F.array(*pieces)).alias("x")).select("x.*").where(F.col("value").isNotNull())
-              .groupBy("key", "value").agg(F.count(F.lit(1)).alias("n")))
-    reached = counts.withColumn("reached", F.sum("n").over(Window.partitionBy("key").orderBy("value")))
-    targets = df.sparkSession.createDataFrame(wanted, "key int, below long, above long, part double")
-    picked = (reached.join(F.broadcast(targets), "key").groupBy("key", "part")
-              .agg(F.min(F.when(F.col("reached") > F.col("below"), F.col("value"))).alias("lower"),
-                   F.min(F.when(F.col("reached") > F.col("above"), F.col("value"))).alias("upper")))
-    for row in picked.collect():
-        column, i = filled[row["key"] // len(shares)], row["key"] % len(shares)
-        found[column][i] = (1 - row["part"]) * row["lower"] + row["part"] * row["upper"]
-    return found
+    keys = [*by, "column"]
+    values = (df.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
+              .unpivot(list(by), list(columns), "column", "value").where(F.col("value").isNotNull()))
+    edges = sorted({edge for q in shares for edge in (max(0.0, q - MARGIN), min(1.0, q + MARGIN))})
+    cuts = values.groupBy(*keys).agg(F.percentile_approx("value", edges, math.ceil(10 / MARGIN)).alias("_cuts")).checkpoint()
+    number = sum((F.col("value") > F.get("_cuts", F.lit(i))).cast("int") for i in range(len(edges)))
+    placed = _join_groups(values, cuts, keys).withColumn("_range", number).drop("_cuts")
+
+    # One row per group and range: these windows stay small.
+    sizes = placed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy("_range"))
+    targets = F.flatten(F.array(*[_positions(i, q, F.col("_total")) for i, q in enumerate(shares)]))
+    wanted = (sizes.withColumn("_total", F.sum("_n").over(group)).withColumn("_before", upto - F.col("_n"))
+              .withColumn("_targets", F.filter(targets, lambda t: (t["weight"] > 0) & (t["position"] >= F.col("_before"))
+                                               & (t["position"] < F.col("_before") + F.col("_n"))))
+              .where(F.size("_targets") > 0).select(*keys, "_range", "_before", "_targets").checkpoint())
+
+    near = _join_groups(placed, wanted, [*keys, "_range"]).groupBy(*keys, "_range", "_before", "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_targets").alias("_targets"))
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("value"))
+    hit = F.filter("_targets", lambda t: (t["position"] < F.col("_last")) & (t["position"] >= F.col("_last") - F.col("_n")))
+    picked = near.withColumn("_last", last).select(*keys, "value", F.explode(hit).alias("t"))
+    return (picked.groupBy(*keys, "t.number").agg(F.sum(F.col("t.weight") * F.col("value")).alias("q"))
+            .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("number", "q"))).alias("_q"))
+            .select(*keys, F.col("_q.q").alias("quantiles")))
+
+
+def _positions(number: int, share: float, total: Column) -> Column:
+    """The two neighbouring places, counted from 0, that a quantile lies between, and their weights."""
+    place = F.lit(float(share)) * (total - 1)
+    below, part = F.floor(place), place - F.floor(place)
+    return F.array(*[F.struct(F.lit(number).alias("number"), position.alias("position"), weight.alias("weight"))
+                     for position, weight in ((below, 1 - part), (below + 1, part))])
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of their group, where null keys are equal."""
+    renamed = groups.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return rows.join(broadcast_if_small(renamed), same).drop(*[f"_key_{k}" for k in keys])
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each whole column, null for an empty one."""
+    found = {r["column"]: r["quantiles"] for r in group_quantiles(df, [], columns, shares).collect()}
+    return {c: found.get(c, [None] * len(shares)) for c in columns}

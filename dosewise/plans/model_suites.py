@@ -135,8 +135,9 @@ def forest_balanced(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
     return models.scored_rows(model.transform(_test(weighted)), "forest_balanced"), model
 
 
-def forest_plain(imputed: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    model = models.fit(models.forest("plain"), _train(imputed))
+def forest_plain(imputed: DataFrame, max_rows: int = models.DEEP_FOREST_ROWS) -> tuple[DataFrame, PipelineModel]:
+    """Unweighted deep trees, fitted on at most about ``max_rows`` training rows."""
+    model = models.fit(models.forest("plain"), models.bounded_sample(_train(imputed), max_rows))
     return models.scored_rows(model.transform(_test(imputed)), "forest_plain"), model
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from dosewise.plans import feature_job, label_job, reports, stream_job
+from dosewise.plans import course_job, feature_job, label_job, reports, stream_job
 from dosewise.plans.sql import oracle_queries
 from tests.conftest import as_bag, assert_same_rows
 
@@ -47,6 +47,9 @@ QUERIES = {
     "validate_dataset": label_job.validation_table,
     "events_by_category": label_job.category_events_table,
     "code_match_modes": label_job.match_modes_table,
+    "claim_gaps_by_patient": course_job.claim_gaps_table,
+    "prescriber_overlap": course_job.prescriber_overlap_table,
+    "claims_to_outcome_curve": course_job.outcome_curve_table,
 }
 SQL = oracle_queries()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from dosewise.operators.quantiles import exact_quantiles
+from dosewise.operators.quantiles import exact_quantiles, group_quantiles
 
 SHARES = [0.0, 0.25, 0.5, 0.75, 0.995, 1.0]
 
@@ -20,3 +20,14 @@ def test_quantiles_match_numpy(spark, rows):
     assert got["plain"] == pytest.approx(np.quantile(plain, SHARES).tolist())
     assert got["tied"] == pytest.approx(np.quantile(tied, SHARES).tolist())
     assert got["empty"] == [None] * len(SHARES)
+
+
+def test_quantiles_per_group_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {2006: rng.normal(size=50_000), 2007: np.floor(rng.exponential(3.0, size=5_001)), 2008: np.array([4.0]), None: rng.normal(size=7)}
+    rows = [(g, float(v), None) for g, values in groups.items() for v in values] + [(2009, None, None), (2006, None, None)]
+    df = spark.createDataFrame(rows, "year int, x double, empty double").repartition(6)
+    got = {(r["year"], r["column"]): r["quantiles"] for r in group_quantiles(df, ["year"], ["x", "empty"], SHARES).collect()}
+    assert set(got) == {(g, "x") for g in groups}
+    for g, values in groups.items():
+        assert got[g, "x"] == pytest.approx(np.quantile(values, SHARES).tolist())
