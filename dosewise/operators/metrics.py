@@ -96,25 +96,28 @@ def score_steps(scored: DataFrame, label: str = LABEL, ranges: int = SCORE_RANGE
                     "P", "N"))
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL) -> DataFrame:
-    """Probability that a case outscores a control, ties counting one half."""
-    s = score_steps(scored, label)
+def ranking_metrics(scored: DataFrame, label: str = LABEL) -> DataFrame:
+    """``roc_auc`` and ``average_precision`` per model, from one pass over the score steps.
+
+    The first is the probability that a case outscores a control, ties counting one half;
+    the second sums the recall step times the precision over descending distinct scores.
+    """
     above = F.col("cum_pos") - F.col("pos")
-    part = F.col("neg") * (above + F.col("pos") / 2.0)
-    agg = s.groupBy("model").agg(F.sum(part).alias("_a"), F.first("P").alias("P"),
-                                 F.first("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
-                 F.col("_a") / (F.col("P").cast("double") * F.col("N")))
-    return agg.select("model", auc.alias("roc_auc"))
+    area = F.col("neg") * (above + F.col("pos") / 2.0)
+    step = (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+    sums = score_steps(scored, label).groupBy("model").agg(
+        F.sum(area).alias("_a"), F.sum(F.when(F.col("P") > 0, step)).alias("_ap"), F.first("P").alias("P"), F.first("N").alias("N"))
+    cases, controls = F.col("P"), F.col("N")
+    auc = F.when((cases > 0) & (controls > 0), F.col("_a") / (cases.cast("double") * controls))
+    return sums.select("model", auc.alias("roc_auc"), F.when(cases > 0, F.col("_ap")).alias("average_precision"))
+
+
+def roc_auc(scored: DataFrame, label: str = LABEL) -> DataFrame:
+    return ranking_metrics(scored, label).select("model", "roc_auc")
 
 
 def average_precision(scored: DataFrame, label: str = LABEL) -> DataFrame:
-    """Sum over descending distinct scores of the recall step times the precision."""
-    s = score_steps(scored, label)
-    step = (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
-    agg = s.groupBy("model").agg(F.sum(F.when(F.col("P") > 0, step)).alias("_ap"),
-                                 F.first("P").alias("P"))
-    return agg.select("model", F.when(F.col("P") > 0, F.col("_ap")).alias("average_precision"))
+    return ranking_metrics(scored, label).select("model", "average_precision")
 
 
 def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:
@@ -188,8 +191,7 @@ def model_summary(scored: DataFrame, cv: DataFrame | None = None,
     """Headline metrics per model; ``cv`` rows ``(model, mean, std)`` add the
     cross-validated AUC and its text."""
     out = (threshold_metrics(scored, threshold, label)
-           .join(roc_auc(scored, label), "model", "left")
-           .join(average_precision(scored, label), "model", "left"))
+           .join(ranking_metrics(scored, label), "model", "left"))
     if cv is None:
         out = out.withColumn("cv_auc_mean", F.lit(None).cast("double")).withColumn(
             "cv_auc_std", F.lit(None).cast("double"))

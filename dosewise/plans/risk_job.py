@@ -69,7 +69,7 @@ def score_patients(spark: SparkSession, panel: DataFrame, current: DataFrame, fo
     ranked = spark.read.parquet(f"{folder}/ranked")
 
     check = ranked.where("split = 'check'").withColumn("model", F.lit("logistic_balanced"))
-    write_table(metrics.roc_auc(check).join(metrics.average_precision(check), "model"), f"{folder}/check_metrics")
+    write_table(metrics.ranking_metrics(check), f"{folder}/check_metrics")
     write_table(check.groupBy("risk_tenth").agg(F.count(F.lit(1)).alias("rows"), F.avg("oud_label").alias("outcome_share")),
                 f"{folder}/check_tenths")
     for row in spark.read.parquet(f"{folder}/check_metrics").collect():
