@@ -1,7 +1,8 @@
 """Cleans a corpus of documents for training, stage by stage.
 
 Each stage takes a session, the documents its predecessor kept, and the folder of the
-corpus tables. ``run`` stores the result of every stage, so a failed run costs one stage.
+corpus tables. ``run`` stores the result of every stage, so a lost executor costs
+no more than the stage it was in. A new run starts from the first stage.
 """
 
 from __future__ import annotations
