@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions.dates import iso_date
-from dosewise.operators.features import EXACT_DOSE
+from dosewise.operators.features import patient_days
 
 
-def opioid_episodes(doses: DataFrame) -> DataFrame:
+def opioid_episodes(doses: DataFrame, per_day: DataFrame | None = None) -> DataFrame:
     """One row per patient and episode, with its length, fills, prescribers and dose.
 
     A fill covers its days of supply from its date on. Fills belong together while no
@@ -17,14 +17,11 @@ def opioid_episodes(doses: DataFrame) -> DataFrame:
     without a patient or a valid date are left out.
 
     Fills are first combined per patient and day, so a patient with very many fills still
-    has at most one row per day where episodes are told apart.
+    has at most one row per day where episodes are told apart. ``per_day`` are the stored
+    rows of ``patient_days``, if there are any.
     """
-    fills = (doses.select("pat_id", iso_date("to_dt").alias("d"), F.col("dayssup").cast("int").alias("supply"),
-                          "prscbr_id", F.col("MME").cast(EXACT_DOSE).alias("mme"))
-             .where(F.col("pat_id").isNotNull() & F.col("d").isNotNull()))
-    days = fills.groupBy("pat_id", "d").agg(
-        F.max(F.date_add("d", F.col("supply") - 1)).alias("last"), F.count(F.lit(1)).alias("fills"),
-        F.sum("mme").alias("mme"))
+    days = (patient_days(doses) if per_day is None else per_day).where(F.col("d").isNotNull()).select(
+        "pat_id", "d", F.col("supplied_to").alias("last"), "fills", F.col("all_mme").alias("mme"))
     by_day = Window.partitionBy("pat_id").orderBy("d")
     covered = F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     starts = days.withColumn("_covered", covered).withColumn(
@@ -33,7 +30,7 @@ def opioid_episodes(doses: DataFrame) -> DataFrame:
         by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     episodes = placed.groupBy("pat_id", "episode_start").agg(
         F.max("last").alias("episode_end"), F.sum("fills").alias("fills"), F.sum("mme").cast("double").alias("MME"))
-    prescribers = (fills.where(F.col("prscbr_id").isNotNull()).select("pat_id", "d", "prscbr_id").distinct()
+    prescribers = (doses.where(F.col("prscbr_id").isNotNull()).select("pat_id", iso_date("to_dt").alias("d"), "prscbr_id").distinct()
                    .join(placed.select("pat_id", "d", "episode_start"), ["pat_id", "d"])
                    .select("pat_id", "episode_start", "prscbr_id").distinct()
                    .groupBy("pat_id", "episode_start").agg(F.count(F.lit(1)).alias("prescribers")))

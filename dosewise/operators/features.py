@@ -64,6 +64,35 @@ def daily_doses(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
     return rows.groupBy("pat_id", "d").agg(F.sum("MME").alias("mme"), F.count_if("high").alias("high"))
 
 
+def patient_days(doses: DataFrame, max_daily: float = MAX_FEATURE_DAILY_MME,
+                 high_daily: float = HIGH_DAILY_MME) -> DataFrame:
+    """One row per patient and day ``d`` (null for invalid dates), for every job that looks at days.
+
+    ``mme`` and ``high`` are those of ``daily_doses``, over the ``counted`` fills up to
+    ``max_daily``. ``fills``, ``all_mme`` and the last day ``supplied_to`` are over all fills.
+    """
+    d, counted = iso_date("to_dt"), F.col("daily_MME") <= max_daily
+    rows = (doses.where(F.col("pat_id").isNotNull())
+            .select("pat_id", d.alias("d"), F.col("MME").cast(EXACT_DOSE).alias("MME"), counted.alias("_counts"),
+                    (counted & (F.col("daily_MME") > high_daily)).alias("_high"),
+                    F.date_add(d, F.col("dayssup").cast("int") - 1).alias("_last")))
+    return rows.groupBy("pat_id", "d").agg(
+        F.sum(F.when(F.col("_counts"), F.col("MME"))).alias("mme"), F.count_if("_high").alias("high"),
+        F.count_if("_counts").alias("counted"), F.count(F.lit(1)).alias("fills"), F.sum("MME").alias("all_mme"),
+        F.max("_last").alias("supplied_to"))
+
+
+def counted_days(days: DataFrame) -> DataFrame:
+    """The rows of ``daily_doses``, from ``patient_days``."""
+    return days.where(F.col("counted") > 0).select("pat_id", "d", "mme", "high")
+
+
+def prescriber_years(doses: DataFrame) -> DataFrame:
+    """The latest day ``d`` of each patient, prescriber and calendar year."""
+    return (doses.where(F.col("pat_id").isNotNull()).select("pat_id", "prscbr_id", iso_date("to_dt").alias("d"))
+            .groupBy("pat_id", "prscbr_id", F.year("d").alias("_year")).agg(F.max("d").alias("d")).drop("_year"))
+
+
 def dose_windows(per_day: DataFrame, by: Sequence[str] = ("pat_id",)) -> DataFrame:
     """Dose features of each group of daily doses, back from the group's latest day."""
     anchored = per_day.withColumn("a", F.max("d").over(Window.partitionBy(*by)))
@@ -156,12 +185,16 @@ def merge_patient_features(dose: DataFrame, prescriber: DataFrame) -> DataFrame:
     The dose anchor ignores doses above the dose-feature limit while the
     prescriber anchor does not, so a patient whose latest fills are only such
     doses has two anchors and is left out on purpose.
+
+    The tables are joined by patient alone and the anchors compared afterwards, so tables
+    that are stored in buckets by patient need no shuffle.
     """
     p = prescriber.select(
         F.col("pat_id").alias("_p_pat"), F.col("most_recent_date").alias("_p_date"),
         *PRESCRIBER_FEATURE_COLUMNS[2:])
-    cond = (F.col("pat_id") == F.col("_p_pat")) & F.col("most_recent_date").eqNullSafe(
-        F.col("_p_date"))
+    days_apart = F.coalesce(F.datediff("most_recent_date", "_p_date"),
+                            (F.col("most_recent_date").isNotNull() | F.col("_p_date").isNotNull()).cast("int"))
+    cond = (F.col("pat_id") == F.col("_p_pat")) & (days_apart == 0)
     return dose.join(p, cond, "inner").select(*PATIENT_FEATURE_COLUMNS)
 
 

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosewise.functions.dates import iso_date
 from dosewise.operators.features import (
-    DOSE_FEATURE_COLUMNS, PATIENT_FEATURE_COLUMNS, daily_doses, dose_windows, prescriber_windows,
+    DOSE_FEATURE_COLUMNS, PATIENT_FEATURE_COLUMNS, daily_doses, dose_windows, prescriber_windows, prescriber_years,
 )
 
 OUTCOME_DAYS = 365
@@ -34,10 +33,13 @@ def risk_panel(doses: DataFrame, events: DataFrame, years: Sequence[int]) -> Dat
     Doses are combined per patient and day, and prescribers per patient and year, before
     they are repeated for the index years.
     """
+    return panel_of_days(daily_doses(doses), prescriber_years(doses), events, years)
+
+
+def panel_of_days(days: DataFrame, visits: DataFrame, events: DataFrame, years: Sequence[int]) -> DataFrame:
+    """``risk_panel`` from the rows of ``daily_doses`` and ``prescriber_years``."""
     keys = ["index_year", "pat_id"]
-    dose = dose_windows(_per_index_year(daily_doses(doses), years), keys)
-    visits = (doses.where(F.col("pat_id").isNotNull()).select("pat_id", "prscbr_id", iso_date("to_dt").alias("d"))
-              .groupBy("pat_id", "prscbr_id", F.year("d").alias("_year")).agg(F.max("d").alias("d")).drop("_year"))
+    dose = dose_windows(_per_index_year(days, years), keys)
     prescribers = prescriber_windows(_per_index_year(visits, years), keys)
     features = dose.select("index_year", *DOSE_FEATURE_COLUMNS).join(prescribers, [*keys, "most_recent_date"])
     first = (events.where(F.col("service_date").isNotNull()).groupBy("pat_id")

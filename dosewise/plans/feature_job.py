@@ -8,7 +8,9 @@ sessions take what is stored, and a killed run goes on where it stopped (``sourc
 2. deduplicate fills per year, join drug strengths and compute MME (per year),
    and update the ledger of codes missing from the strength table;
 3. combine all years into the doses table;
-4. dose and prescriber features, their merge, a copy with placeholder labels
+4. combine the doses per patient and day, and per patient, prescriber and year, in
+   buckets by patient, so that no later step shuffles them by patient again;
+5. dose and prescriber features, their merge, a copy with placeholder labels
    and a report of the patients the merge drops.
 """
 
@@ -32,7 +34,7 @@ from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, p
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
 from dosewise.sources.stages import Stage, StageStore
-from dosewise.sources.tables import ClaimSources, VersionedTable, append_new_keys, read_if_exists
+from dosewise.sources.tables import Buckets, ClaimSources, VersionedTable, append_new_keys, read_if_exists
 
 log = logging.getLogger(__name__)
 
@@ -148,9 +150,16 @@ def _stages(result: FeatureJobResult, sources: ClaimSources, years: list[int] |
     yield converted
     doses = store.run("doses", [converted], lambda: dose_ops.clean_doses(result.converted))
     yield doses
-    by_dose = store.run("dose_features", [doses], lambda: feature_ops.dose_features(result.doses))
+    by_patient = Buckets.for_session(sources.spark, "pat_id")
+    days = store.run("patient_days", [doses], lambda: feature_ops.patient_days(result.doses), buckets=by_patient)
+    yield days
+    visits = store.run("prescriber_years", [doses], lambda: feature_ops.prescriber_years(result.doses), buckets=by_patient)
+    yield visits
+    by_dose = store.run("dose_features", [days], buckets=by_patient, build=lambda: feature_ops.dose_windows(
+        feature_ops.counted_days(result.read("patient_days"))).select(*feature_ops.DOSE_FEATURE_COLUMNS))
     yield by_dose
-    by_prescriber = store.run("prescriber_features", [doses], lambda: feature_ops.prescriber_features(result.doses))
+    by_prescriber = store.run("prescriber_features", [visits], buckets=by_patient, build=lambda: feature_ops.prescriber_windows(
+        result.read("prescriber_years")).select(*feature_ops.PRESCRIBER_FEATURE_COLUMNS))
     yield by_prescriber
     merged = store.run("patient_features", [by_dose, by_prescriber], lambda: feature_ops.merge_patient_features(
         result.read("dose_features"), result.read("prescriber_features")))
@@ -333,4 +342,5 @@ def refresh_patient_features(table: VersionedTable, doses: DataFrame, new_years:
 
 def opioid_episodes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous treatment episodes per patient."""
-    return opioid_episodes(feature_job(spark, data_dir).doses)
+    result = feature_job(spark, data_dir)
+    return opioid_episodes(result.doses, result.read("patient_days"))

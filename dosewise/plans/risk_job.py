@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.operators import metrics, models
-from dosewise.operators.features import FEATURES
+from dosewise.operators.features import FEATURES, counted_days
 from dosewise.operators.ranking import stored_ranks
-from dosewise.operators.risk_panel import panel_report, risk_panel
+from dosewise.operators.risk_panel import panel_of_days, panel_report
 from dosewise.plans.feature_job import feature_job
 from dosewise.plans.label_job import diagnosis_events_table
 from dosewise.plans.model_suites import fit_balanced_logistic, require_two_classes
@@ -24,6 +25,12 @@ CHECK_YEAR = 2021    # earlier index years train the model
 SCORED_YEAR = 2022   # its outcomes are not known yet
 
 
+def _panel(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
+    job = feature_job(spark, data_dir)
+    return panel_of_days(counted_days(job.read("patient_days")), job.read("prescriber_years"),
+                         diagnosis_events_table(spark, data_dir), years)
+
+
 _PANELS: dict[tuple[str, str], str] = {}
 
 
@@ -33,7 +40,7 @@ def yearly_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, f"risk-{input_state(spark, data_dir)}", data_dir)
     key = (spark.sparkContext.applicationId, folder)
     if key not in _PANELS:
-        panel = risk_panel(feature_job(spark, data_dir).doses, diagnosis_events_table(spark, data_dir), PANEL_YEARS)
+        panel = _panel(spark, data_dir, PANEL_YEARS)
         write_table(panel, f"{folder}/panel")
         write_table(panel_report(spark.read.parquet(f"{folder}/panel")), f"{folder}/panel_report")
         for row in spark.read.parquet(f"{folder}/panel_report").orderBy("index_year").collect():
@@ -82,5 +89,5 @@ def score_patients(spark: SparkSession, panel: DataFrame, current: DataFrame, fo
 def current_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome risk in the year ahead of every patient with a fill in the latest year."""
     folder = job_folder(spark, f"risk-{input_state(spark, data_dir)}/scoring", data_dir)
-    current = risk_panel(feature_job(spark, data_dir).doses, diagnosis_events_table(spark, data_dir), [SCORED_YEAR])
+    current = _panel(spark, data_dir, [SCORED_YEAR])
     return score_patients(spark, yearly_risk_panel(spark, data_dir), current, folder)

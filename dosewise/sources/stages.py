@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosewise.sources.tables import VersionedTable
+from dosewise.sources.tables import Buckets, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ class Stage:
     key: str
     path: str
     reused: bool
+    buckets: Buckets | None = None
 
 
 def stage_key(name: str, made_from: Sequence[str]) -> str:
@@ -45,23 +46,26 @@ class StageStore:
     done: dict[str, Stage] = field(default_factory=dict)
 
     def run(self, name: str, made_from: Sequence[str | Stage], build: Callable[[], DataFrame],
-            partition_by: list[str] | None = None) -> Stage:
+            partition_by: list[str] | None = None, buckets: Buckets | None = None) -> Stage:
         """The stage's stored result; ``build`` is called only if there is none yet.
 
         ``made_from`` names all that the rows depend on. If two sessions run the same stage at
-        once, both results are whole and later readers take the newer one.
+        once, both results are whole and later readers take the newer one. A result in
+        ``buckets`` is kept apart from the same result in other buckets, but has the same key.
         """
         key = stage_key(name, [x.key if isinstance(x, Stage) else x for x in made_from])
-        table = VersionedTable(self.spark, f"{self.root}/{name}/{key}")
+        base = f"{self.root}/{name}/{key}"
+        table = VersionedTable(self.spark, f"{base}-{buckets.count}" if buckets else base)
         path = table.current_path()
         reused = path is not None
         if not reused:
             start = time.perf_counter()
-            path = table.write(build(), partition_by)
+            path = table.write(build(), partition_by, buckets)
             log.info("stage %s took %.1f s", name, time.perf_counter() - start)
-        self.done[name] = Stage(name, key, path, reused)
+        self.done[name] = Stage(name, key, path, reused, buckets)
         return self.done[name]
 
     def read(self, name: str) -> DataFrame:
         """The table of a stage that this store has run or found."""
-        return self.spark.read.parquet(self.done[name].path)
+        stage = self.done[name]
+        return stage.buckets.read(self.spark, stage.path) if stage.buckets else self.spark.read.parquet(stage.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass
@@ -120,6 +121,41 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     return path
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Parquet tables whose rows lie in ``count`` buckets by the hash of ``column``.
+
+    Grouping by the column, windows over it and joins of two such tables on it need no
+    shuffle. Spark knows of buckets only through its catalog, so each folder is also a table
+    there, named after its path; a session whose catalog lacks it adds it before reading.
+    A bucket is written by one task: store only rows that are few for every value.
+    """
+
+    column: str
+    count: int
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, column: str) -> Buckets:
+        """As many buckets as the session has shuffle partitions."""
+        return cls(column, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    @staticmethod
+    def table_name(path: str) -> str:
+        return f"stored_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+
+    def write(self, df: DataFrame, path: str) -> None:
+        (df.repartition(self.count, self.column).write.format("parquet").option("path", path)
+         .bucketBy(self.count, self.column).sortBy(self.column).saveAsTable(self.table_name(path)))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        name, location = self.table_name(path), path.replace("'", "\\'")
+        if not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{self.column}`) "
+                      f"SORTED BY (`{self.column}`) INTO {self.count} BUCKETS LOCATION '{location}'")
+        return spark.table(name)
+
+
 class VersionedTable:
     """A table replaced by writing a new version and then switching to it.
 
@@ -146,9 +182,13 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.format(self.fmt).load(path)
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, buckets: Buckets | None = None) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         path = f"{self.base}/{version}"
+        if buckets:
+            buckets.write(df, path)
+            self._switch(version)
+            return path
         writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
