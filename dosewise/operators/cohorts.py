@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dosewise.functions.sampling import seeded_hash
 from dosewise.functions.text import blank_to_null, strip_ws
-from dosewise.operators.ranking import seeded_ranks, seeded_sample, top_per_group
+from dosewise.operators.ranking import seeded_sample, top_per_group
 
 BANDS = ("Low", "Medium", "High", "Very High")
 
@@ -144,9 +144,8 @@ def prevalence_sample(labeled: DataFrame, n: int = 1000, seed: int = 42, label:
     m = min(n, rows)
     k = min(int(m * (pos / rows)) if rows else 0, pos)
     controls = min(m - k, neg)
-    ranked = seeded_ranks(labeled.where(F.col(label).isin(0, 1)), key, [label], seed)
-    take = F.when(F.col(label) == 1, F.col("_rank") <= k).otherwise(F.col("_rank") <= controls)
-    return shuffle_rows(ranked.where(take).drop("_rank", "_group_rows"), key, seed)
+    drawn = [seeded_sample(labeled.where(F.col(label) == value), key, size, seed) for value, size in ((1, k), (0, controls))]
+    return shuffle_rows(drawn[0].unionByName(drawn[1]), key, seed)
 
 
 def shuffle_rows(df: DataFrame, key: str = "pat_id", seed: int = 42) -> DataFrame:

@@ -19,6 +19,9 @@ from dosewise.functions.sampling import seeded_hash
 from dosewise.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKETS = 1024
+# Spark limits the rows of a window group within each task up to this row number (its default
+# spark.sql.window.group.limit.threshold).
+MAX_TASK_LIMIT = 1000
 
 
 def seeded_ranks(df: DataFrame, key: str, by: Sequence[str] = (), seed: int = 42,
@@ -51,9 +54,16 @@ def seeded_ranks(df: DataFrame, key: str, by: Sequence[str] = (), seed: int = 42
 
 
 def top_per_group(df: DataFrame, key: str, n: int, by: Sequence[str] = (), seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, group size)`` pseudo-random rows of every group, unchanged."""
-    ranked = seeded_ranks(df, key, by, seed)
-    return ranked.where(F.col("_rank") <= n).drop("_rank", "_group_rows")
+    """Exactly ``min(n, group size)`` pseudo-random rows of every group, unchanged.
+
+    For a small ``n``, each task keeps only its first ``n`` rows of a group before any row is
+    moved. A larger sample takes exact ranks over all rows.
+    """
+    if n > MAX_TASK_LIMIT:
+        return seeded_ranks(df, key, by, seed).where(F.col("_rank") <= n).drop("_rank", "_group_rows")
+    order = Window.partitionBy(*by).orderBy("_h", key)
+    return (df.withColumn("_h", seeded_hash(seed, key)).withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= n).drop("_h", "_rank"))
 
 
 def seeded_sample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:

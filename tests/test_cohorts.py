@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dosewise.operators import cohorts
 from dosewise.operators.profile import approx_quantiles_by_year
+from dosewise.operators.ranking import top_per_group
 
 FEATURE_SCHEMA = ("pat_id string, MME_last_365_days double, MME_prior_1_year double, "
                   "MME_120_2_years bigint, prscbr_last_2_years bigint, oud_label int")
@@ -64,6 +65,25 @@ def test_high_risk_and_pattern_cohorts_are_eligible(spark):
             assert r["MME_last_365_days"] > 120 and r["prscbr_last_2_years"] == 1
 
 
+def test_large_groups_are_cut_within_each_task(spark):
+    df = spark.range(5000).selectExpr("id", "if(id % 50 = 0, null, id % 2) AS grp")
+    sample = top_per_group(df.repartition(7), "id", 20, ["grp"])
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+    rows = sorted(sample.collect(), key=str)
+    assert rows == sorted(top_per_group(df.repartition(3), "id", 20, ["grp"]).collect(), key=str)
+    for n, want in ((20, [20, 20, 20]), (1500, [100, 1500, 1500])):
+        sizes = top_per_group(df, "id", n, ["grp"]).groupBy("grp").count().collect()
+        assert sorted(r["count"] for r in sizes) == want
+
+
+def test_shuffled_rows_are_the_same_rows_in_a_seeded_order(spark):
+    df = spark.range(300).selectExpr("cast(id AS string) AS pat_id")
+    one, again = ([r[0] for r in cohorts.shuffle_rows(df.repartition(n), seed=3).collect()] for n in (2, 9))
+    other = [r[0] for r in cohorts.shuffle_rows(df, seed=4).collect()]
+    assert one == again and one != other != sorted(one) and sorted(one) == sorted(other) == sorted(map(str, range(300)))
+
+
 def test_prevalence_sample_keeps_the_share(spark):
     df = _features(spark).dropDuplicates(["pat_id"])
     rows = df.count()
