@@ -29,7 +29,7 @@ from dosewise.operators import features as feature_ops
 from dosewise.operators.episodes import opioid_episodes
 from dosewise.operators.joins import broadcast_if_small
 from dosewise.operators.profile import describe_columns_by_year
-from dosewise.session import input_state, job_folder, table_states
+from dosewise.session import in_parallel, input_state, job_folder, table_states
 from dosewise.sources.claims import LEAD_COLUMNS, is_claim_part, parse_claims, part_inventory
 from dosewise.sources.codes import ledger_codes, opioid_code_list
 from dosewise.sources.layouts import Layouts, year_layouts
@@ -165,20 +165,27 @@ def _stages(result: FeatureJobResult, sources: ClaimSources, years: list[int] |
         result.read("dose_features"), result.read("prescriber_features")))
     yield merged
 
-    yield store.run("placeholder_labeled", [merged], lambda: feature_ops.with_placeholder_labels(result.read("patient_features")))
-    yield store.run("merge_report", [merged], lambda: feature_ops.feature_merge_report(
-        *map(result.read, ("dose_features", "prescriber_features", "patient_features"))))
-    yield store.run("converted_profile", [converted], lambda: describe_columns_by_year(result.converted, DESCRIBED_DOSE_COLUMNS))
-    unmatched = store.run("unmatched_codes", [claims, *state("drug_strengths")],
-                          lambda: dose_ops.unmatched_codes(result.opioid_fills, sources.drug_strengths))
-    yield unmatched
-
-    def ledger() -> DataFrame:
+    def ledger_rows() -> DataFrame:
         table = VersionedTable(sources.spark, result.ledger_root)
         table.write(updated_ledger(sources.unmatched_ndc_ledger, result.read("unmatched_codes"), table.read()))
         return table.read()
 
-    yield store.run("code_ledger", [unmatched, *state("unmatched_ndc_ledger"), result.ledger_root], ledger)
+    def ledger() -> list[Stage]:
+        unmatched = store.run("unmatched_codes", [claims, *state("drug_strengths")],
+                              lambda: dose_ops.unmatched_codes(result.opioid_fills, sources.drug_strengths))
+        return [unmatched, store.run("code_ledger", [unmatched, *state("unmatched_ndc_ledger"), result.ledger_root], ledger_rows)]
+
+    # The rest reads only what is stored by now, so it runs side by side.
+    for stages in in_parallel([
+        lambda: [store.run("placeholder_labeled", [merged],
+                           lambda: feature_ops.with_placeholder_labels(result.read("patient_features")))],
+        lambda: [store.run("merge_report", [merged], lambda: feature_ops.feature_merge_report(
+            *map(result.read, ("dose_features", "prescriber_features", "patient_features"))))],
+        lambda: [store.run("converted_profile", [converted],
+                           lambda: describe_columns_by_year(result.converted, DESCRIBED_DOSE_COLUMNS))],
+        ledger,
+    ]):
+        yield from stages
 
 
 def run_feature_job(spark: SparkSession, sources: ClaimSources, out_dir: str, years: list[int] | None = None,

@@ -20,7 +20,6 @@ written as tables, so reports read stored rows instead of refitting.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,17 +30,13 @@ from pyspark.sql import functions as F
 from dosewise.operators import metrics, models, prepare
 from dosewise.operators.features import FEATURES
 from dosewise.plans.label_job import label_job
-from dosewise.session import input_state, job_folder
+from dosewise.session import in_parallel, input_state, job_folder
 from dosewise.sources.tables import load_or_build, read_if_exists, write_table
 
 LABEL = prepare.LABEL
 KEY = prepare.KEY
 FOLDS = 5
 SEED = 42
-# Independent fits (models of a suite, folds of a cross-validation, networks)
-# are submitted from this many driver threads at once, as CrossValidator's
-# ``parallelism`` does; each fit's own work is distributed by Spark.
-PARALLEL_FITS = 8
 
 # A fitter takes rows without missing features and with a ``split`` column ('train' rows
 # are fitted, 'test' rows scored) and returns the scored test rows and the fitted model.
@@ -197,7 +192,7 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
         raw = folded.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train")).drop("fold")
         return models.stored_for_fit(prepare.impute_median(raw)[0])
 
-    prepared = _in_parallel([lambda i=fold: fold_rows(i) for fold in range(k)])
+    prepared = in_parallel([lambda i=fold: fold_rows(i) for fold in range(k)])
 
     def fold_auc(name: str, fit: Fitter, fold: int) -> tuple:
         scored, _ = fit(prepared[fold])
@@ -206,7 +201,7 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
 
     calls = [lambda n=name, f=fit, i=fold: fold_auc(n, f, i)
              for name, fit in fitters.items() for fold in range(k)]
-    results = _in_parallel(calls)
+    results = in_parallel(calls)
     spark = train_rows.sparkSession
     per_fold = spark.createDataFrame(results, "model string, fold int, auc double")
     folded.unpersist()
@@ -219,14 +214,6 @@ def cross_validated_auc(train_rows: DataFrame, fitters: dict[str, Fitter], k: in
                                         F.lit(None).cast("double").alias("auc"), "mean", "std")))
 
 
-def _in_parallel(calls: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
-    """Run independent fits from several driver threads; results keep call order."""
-    if len(calls) <= 1 or workers <= 1:
-        return [c() for c in calls]
-    with ThreadPoolExecutor(max_workers=min(workers, len(calls))) as pool:
-        return [f.result() for f in [pool.submit(c) for c in calls]]
-
-
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -271,7 +258,7 @@ def fit_split_suite(spark: SparkSession, labeled: DataFrame, fitters: dict[str,
     write_table(rows, result.path("split"))
     rows = models.stored_for_fit(prepare.impute_median(result.read("split"))[0])
     scored_parts, importances, coefs = [], [], []
-    fits = _in_parallel([lambda f=fit: f(rows) for fit in fitters.values()])
+    fits = in_parallel([lambda f=fit: f(rows) for fit in fitters.values()])
     for name, (scored, model) in zip(fitters, fits):
         scored_parts.append(scored)
         if model is not None:
@@ -418,7 +405,7 @@ def neural_suite(spark: SparkSession, data_dir: str) -> SuiteResult:
     key = _run_key(spark, data_dir, "neural")
     if key not in _RUNS:
         _neural_rows(spark, data_dir)
-        _in_parallel([lambda n=name: network(spark, data_dir, n) for name in NETWORK_LAYERS])
+        in_parallel([lambda n=name: network(spark, data_dir, n) for name in NETWORK_LAYERS])
         runs = [network(spark, data_dir, name) for name in NEURAL_MODELS]
         result = SuiteResult(spark, job_folder(spark, f"suite_neural-{key[2]}", data_dir))
         write_table(_union([r.read("scored") for r in runs]), result.path("scored"))
@@ -550,7 +537,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc_table(spark: SparkSession, data_dir: str) -> DataFrame:
     label_job(spark, data_dir)  # both suites start from its tables
-    return _union(_in_parallel([lambda n=name: cross_validation(spark, data_dir, n) for name in SPLIT_SUITES]))
+    return _union(in_parallel([lambda n=name: cross_validation(spark, data_dir, n) for name in SPLIT_SUITES]))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,18 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Independent jobs (stages, models of a suite, folds of a cross-validation) are submitted from
+# this many driver threads at once; each job's own work is distributed by Spark.
+PARALLEL_JOBS = 8
+
+
+def in_parallel(calls: Sequence[Callable[[], object]], workers: int = PARALLEL_JOBS) -> list:
+    """Run independent jobs from several driver threads; results keep call order."""
+    if len(calls) <= 1 or workers <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(workers, len(calls))) as pool:
+        return [f.result() for f in [pool.submit(c) for c in calls]]
+
 
 def build_session(
     app: str = "dosewise",

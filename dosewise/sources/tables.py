@@ -57,10 +57,11 @@ class ClaimSources:
         return found
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
     """Read a stored table, or None when nothing is stored at ``path``."""
+    reader = spark.read.format(fmt)
     try:
-        df = spark.read.format(fmt).load(path)
+        df = (reader.schema(schema) if schema else reader).load(path)
         df.schema  # resolves the files now
         return df
     except AnalysisException as err:
@@ -172,7 +173,7 @@ class VersionedTable:
         self.fmt = fmt
 
     def current_path(self) -> str | None:
-        pointer = read_if_exists(self.spark, f"{self.base}/{self.POINTER}", fmt="json")
+        pointer = read_if_exists(self.spark, f"{self.base}/{self.POINTER}", "json", "version string")
         if pointer is None:
             return None
         newest = pointer.agg(F.max("version")).first()[0]
@@ -197,8 +198,8 @@ class VersionedTable:
         return path
 
     def _switch(self, version: str) -> None:
-        pointer = self.spark.createDataFrame([(version,)], "version string")
-        pointer.coalesce(1).write.mode("append").json(f"{self.base}/{self.POINTER}")
+        pointer = self.spark.range(1, numPartitions=1).select(F.lit(version).alias("version"))
+        pointer.write.mode("append").json(f"{self.base}/{self.POINTER}")
 
 
 def append_new_keys(spark: SparkSession, new_rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from dosewise.operators import metrics, models
 from dosewise.operators.features import FEATURES
 from dosewise.plans import model_suites
+from dosewise.session import in_parallel
 
 
 def _planted(spark, n=400, seed=3):
@@ -53,7 +54,7 @@ def test_tree_models_recover_planted_signal(spark):
     rows = models.stored_for_fit(_planted(spark, seed=11))
     fitters = [model_suites.forest_balanced, model_suites.forest_plain,
                model_suites.weighted_boosting, model_suites.default_boosting]
-    for scored, model in model_suites._in_parallel([lambda f=fit: f(rows) for fit in fitters]):
+    for scored, model in in_parallel([lambda f=fit: f(rows) for fit in fitters]):
         (auc,) = metrics.roc_auc(scored).collect()
         assert auc["roc_auc"] > 0.9, auc["model"]
         ranked = models.feature_importances(model, auc["model"], FEATURES)
