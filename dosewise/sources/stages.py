@@ -45,6 +45,10 @@ class StageStore:
     root: str
     done: dict[str, Stage] = field(default_factory=dict)
 
+    def folder(self, name: str, key: str, buckets: Buckets | None = None) -> str:
+        """Where the versions of a stage's result lie."""
+        return f"{self.root}/{name}/{key}" + (f"-{buckets.count}" if buckets else "")
+
     def run(self, name: str, made_from: Sequence[str | Stage], build: Callable[[], DataFrame],
             partition_by: list[str] | None = None, buckets: Buckets | None = None) -> Stage:
         """The stage's stored result; ``build`` is called only if there is none yet.
@@ -54,8 +58,7 @@ class StageStore:
         ``buckets`` is kept apart from the same result in other buckets, but has the same key.
         """
         key = stage_key(name, [x.key if isinstance(x, Stage) else x for x in made_from])
-        base = f"{self.root}/{name}/{key}"
-        table = VersionedTable(self.spark, f"{base}-{buckets.count}" if buckets else base)
+        table = VersionedTable(self.spark, self.folder(name, key, buckets))
         path = table.current_path()
         reused = path is not None
         if not reused:
