@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dosewise.functions.text import code_pattern_text
-from dosewise.operators.diagnoses import CodeMatcher, attach_labels, diagnosed_patients
+from dosewise.operators.diagnoses import CodeMatcher, attach_labels, diagnosed_patients, diagnosis_events
+from dosewise.plans.label_job import event_claims
 from dosewise.sources.codes import ledger_codes, opioid_code_list
+from dosewise.sources.tables import ClaimSources
 
 
 def test_code_list_file_parsing(spark):
@@ -57,3 +59,10 @@ def test_earliest_event_and_labels(spark):
     labeled = {r["pat_id"]: r for r in attach_labels(features, diagnosed).collect()}
     assert {k: v["oud_label"] for k, v in labeled.items()} == {"p1": 1, "p2": 0, "p3": 0}
     assert labeled["p2"]["first_oud_date"] is None
+
+
+def test_event_scan_splits_each_claim_line_once(spark, small_dir):
+    sources = ClaimSources(spark, small_dir)
+    events = diagnosis_events(event_claims(sources), CodeMatcher.from_table(sources.diagnosis_codes))
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
