@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 from dosewise.operators import metrics, models
 from dosewise.operators.features import FEATURES
@@ -73,3 +74,29 @@ def test_networks_recover_planted_signal(spark, tmp_path):
     # The earliest round of the lowest loss is the best one.
     assert min(rounds, key=lambda r: (r["val_loss"], r["round"]))["best"]
     assert sum(r["best"] for r in rounds) == 1
+
+
+def test_fitters_use_several_tasks_for_many_rows(spark):
+    rows = spark.range(100).selectExpr("cast(id as string) pat_id")
+    assert models.stored_for_fit(rows, rows_per_task=1000).rdd.getNumPartitions() == 1
+    spread = models.stored_for_fit(rows, rows_per_task=50)
+    assert spread.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    assert sorted(r[0] for r in spread.collect()) == sorted(r[0] for r in rows.collect())
+
+
+def test_logistic_query_fits_no_other_model(spark, small_dir, monkeypatch):
+    labeled = _planted(spark, seed=17).drop("split")
+    monkeypatch.setattr(model_suites, "label_job", lambda *_: SimpleNamespace(read=lambda name: labeled))
+    monkeypatch.setattr(model_suites, "_RUNS", {})
+    monkeypatch.setattr(model_suites, "_SPLITS", {}, raising=False)
+
+    def other(rows):
+        raise AssertionError("a model that the query does not return was fitted")
+
+    for suite in (model_suites.WEIGHTED_SUITE, model_suites.BASELINE_SUITE):
+        for name in suite:
+            if not name.startswith("logistic"):
+                monkeypatch.setitem(suite, name, other)
+    scored = model_suites.logistic_model(spark, small_dir)
+    assert {r["model"] for r in scored.select("model").distinct().collect()} == {"logistic_balanced", "logistic_plain"}
+    assert all(r["roc_auc"] > 0.9 for r in metrics.roc_auc(scored).collect())
