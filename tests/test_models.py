@@ -100,3 +100,22 @@ def test_logistic_query_fits_no_other_model(spark, small_dir, monkeypatch):
     scored = model_suites.logistic_model(spark, small_dir)
     assert {r["model"] for r in scored.select("model").distinct().collect()} == {"logistic_balanced", "logistic_plain"}
     assert all(r["roc_auc"] > 0.9 for r in metrics.roc_auc(scored).collect())
+
+
+def test_cross_validation_gives_the_area_of_every_fold(spark):
+    rows = _planted(spark, seed=19)
+    fitters = {"first": model_suites.logistic_balanced, "second": model_suites.logistic_balanced}
+    got = model_suites.cross_validated_auc(rows.where("split = 'train'"), fitters, k=3).collect()
+    for name in fitters:
+        folds = {r["fold"]: r["auc"] for r in got if r["model"] == name and r["fold"] is not None}
+        (total,) = [r for r in got if r["model"] == name and r["fold"] is None]
+        assert sorted(folds) == [0, 1, 2] and min(folds.values()) > 0.9
+        assert abs(total["mean"] - sum(folds.values()) / 3) < 1e-12
+
+
+def test_suite_stores_its_models_together(spark, tmp_path):
+    fitters = {"logistic_balanced": model_suites.logistic_balanced, "logistic_plain": model_suites.logistic_plain}
+    result = model_suites.fit_split_suite(spark, _planted(spark, seed=23).drop("split"), fitters, str(tmp_path / "suite"))
+    for table in ("summary", "scored", "coefficients", "screening_impact", "classification_report"):
+        assert {r["model"] for r in result.read(table).select("model").distinct().collect()} == set(fitters), table
+    assert result.read("feature_importances").count() == 0
