@@ -31,3 +31,23 @@ def test_quantiles_per_group_match_numpy(spark):
     assert set(got) == {(g, "x") for g in groups}
     for g, values in groups.items():
         assert got[g, "x"] == pytest.approx(np.quantile(values, SHARES).tolist())
+
+
+def test_quantiles_of_whole_columns_take_few_jobs(spark):
+    df = spark.range(5_000).selectExpr("double(id) AS x", "double(id % 7) AS y")
+    spark.sparkContext.setJobGroup("whole-columns", "quantiles of whole columns")
+    try:
+        got = exact_quantiles(df, ["x", "y"], [0.25, 0.5])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {"x": [1249.75, 2499.5], "y": [1.0, 3.0]}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("whole-columns")) <= 8
+
+
+def test_whole_columns_and_one_group_have_the_same_quantiles(spark):
+    nan, inf = float("nan"), float("inf")
+    df = spark.createDataFrame([(v, float(i % 3)) for i, v in enumerate([-0.0, 0.0, 1.5, None, nan, inf, -inf, 2.5, nan])],
+                               "x double, y double")
+    whole = exact_quantiles(df, ["x", "y"], SHARES)
+    group = {r["column"]: r["quantiles"] for r in group_quantiles(df, [], ["x", "y"], SHARES).collect()}
+    assert str(whole) == str({c: group[c] for c in whole})
